@@ -17,6 +17,10 @@ from ledgerlens.sources.billing import load_billing_from
 # Invoice month a monthly job runs for when the caller passes none.
 DEFAULT_MONTH = "202506"
 
+# Export time at which ``cost_by_service_as_of`` looks back by default: the
+# close of DEFAULT_MONTH on an invoice clock eight hours behind UTC.
+DEFAULT_AS_OF = "2025-07-01 08:00:00"
+
 
 def _billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_billing_from(spark, tables_dir)
