@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import blocks, display, reports
-from ledgerlens.sources.billing import load_billing_from
+from ledgerlens.plans import analytics, blocks, display, reports
+from ledgerlens.sources.billing import load_billing_from, read_table
 
 # Invoice month a monthly job runs for when the caller passes none.
 DEFAULT_MONTH = "202506"
@@ -118,3 +118,120 @@ def costs_above_threshold(spark: SparkSession, tables_dir: str, month: str = DEF
 
 def top_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 10) -> DataFrame:
     return blocks.top_costs(_billing(spark, tables_dir), month, k)
+
+
+# Analyses across months and dimensions.
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sku_catalog")
+
+
+def gke_cost_split_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.gke_cost_split_by_month(_billing(spark, tables_dir))
+
+
+def credit_totals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.credit_totals_by_month(_billing(spark, tables_dir))
+
+
+def cost_by_billing_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cost_by_billing_account(_billing(spark, tables_dir))
+
+
+def cost_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cost_by_project(_billing(spark, tables_dir))
+
+
+def cost_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cost_by_region(_billing(spark, tables_dir))
+
+
+def negative_cost_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.negative_cost_lines(_billing(spark, tables_dir))
+
+
+def invoice_vs_usage_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.invoice_vs_usage_month(_billing(spark, tables_dir))
+
+
+def daily_cost_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_cost_by_service(_billing(spark, tables_dir))
+
+
+def late_cost_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.late_cost_by_month(_billing(spark, tables_dir))
+
+
+def effective_unit_price_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.effective_unit_price_by_sku(_billing(spark, tables_dir))
+
+
+def preemptible_share_of_compute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.preemptible_share_of_compute(_billing(spark, tables_dir))
+
+
+def unlabeled_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.unlabeled_cost_share(_billing(spark, tables_dir))
+
+
+def credit_coverage_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.credit_coverage_by_service(_billing(spark, tables_dir))
+
+
+def export_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.export_delay_profile(_billing(spark, tables_dir))
+
+
+def approx_distinct_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_resources(_billing(spark, tables_dir))
+
+
+def approx_line_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_line_cost_quantiles(_billing(spark, tables_dir))
+
+
+def approx_top_label_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_top_label_sets(_billing(spark, tables_dir))
+
+
+def month_over_month_service_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.month_over_month_service_change(_billing(spark, tables_dir))
+
+
+def label_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.label_key_inventory(_billing(spark, tables_dir))
+
+
+def project_top_skus(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 3) -> DataFrame:
+    return analytics.project_top_skus(_billing(spark, tables_dir), month, k)
+
+
+def top_resources_per_service(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 5) -> DataFrame:
+    return analytics.top_resources_per_service(_billing(spark, tables_dir), month, k)
+
+
+def month_to_date_cost(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return analytics.month_to_date_cost(_billing(spark, tables_dir), month)
+
+
+def cost_by_label_key_value(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return analytics.cost_by_label_key_value(_billing(spark, tables_dir), month)
+
+
+def true_net_non_preemptible(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return analytics.true_net_non_preemptible(_billing(spark, tables_dir), month)
+
+
+def cost_by_service_as_of(
+    spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    return analytics.cost_by_service_as_of(_billing(spark, tables_dir), month, as_of)
+
+
+def list_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.list_price_deviation(_billing(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def sku_catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sku_catalog_conformance(_billing(spark, tables_dir), _catalog(spark, tables_dir))
