@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, blocks, display, reports
+from ledgerlens.plans import analytics, blocks, display, exports, reports
 from ledgerlens.sources.billing import load_billing_from, read_table
 
 # Invoice month a monthly job runs for when the caller passes none.
@@ -235,3 +235,26 @@ def list_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.sku_catalog_conformance(_billing(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+# Raw export files.
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "export_records")
+
+
+def quarantine_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.quarantine_export_records(_records(spark, tables_dir))
+
+
+def ingest_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.ingest_export_records(_records(spark, tables_dir))
+
+
+def merge_export_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.merge_export_redeliveries(_records(spark, tables_dir))
+
+
+def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_file_summary(_records(spark, tables_dir))
