@@ -18,12 +18,15 @@ def first_crossing(
     amount_col: str,
     threshold: float,
     *,
+    start: DataFrame | None = None,
     block: str = "hour",
 ) -> DataFrame:
     """For each key, the earliest time at which the running total of ``amount_col`` exceeds ``threshold``.
 
     The running total at time t sums every row of the key with time <= t
-    (rows sharing a time enter together; NULL amounts count as 0). Returns
+    (rows sharing a time enter together; NULL amounts count as 0), plus the
+    key's ``_start`` total from ``start`` when given (totals carried over
+    from earlier data, e.g. earlier micro-batches). Returns
     ``keys``, ``crossed_at`` and ``total_at_crossing`` for keys that cross.
 
     A window over all rows of one key would put a hot key into one task, so
@@ -39,6 +42,9 @@ def first_crossing(
     per_block = per_time.groupBy(*keys, "_block").agg(F.sum("_amt").alias("_block_amt"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_block_amt").over(before), F.lit(0))).drop("_block_amt")
+    if start is not None:
+        offsets = null_safe_join(offsets, start.select(*keys, "_start"), list(keys), how="left")
+        offsets = offsets.withColumn("_offset", F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
     joined = null_safe_join(per_time, offsets, list(keys) + ["_block"])
     inside = Window.partitionBy(*keys, "_block").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
     running = joined.withColumn("_running", F.col("_offset") + F.sum("_amt").over(inside))

@@ -1,0 +1,64 @@
+"""A keyed table rewritten once per micro-batch, with a commit log that makes batches idempotent.
+
+Each version lives in its own folder, named after the micro-batch that
+produced it, and is listed in a small commit log only after its files are
+written. A batch replayed after a failure finds its version already
+committed and changes nothing; a version written but not committed is simply
+rewritten. Readers only ever see committed versions.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    """A table stored as numbered, committed versions under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.log = os.path.join(root, "_commits")
+
+    def _version_path(self, version: int) -> str:
+        return os.path.join(self.root, f"version={version:020d}")
+
+    def committed(self) -> list[int]:
+        """Committed version numbers (the log holds one small row per version)."""
+        try:
+            rows = self.spark.read.parquet(self.log).select("version").distinct().collect()
+        except AnalysisException:
+            return []
+        return sorted(r.version for r in rows)
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        versions = [v for v in self.committed() if below is None or v < below]
+        return versions[-1] if versions else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """A committed version (the latest by default), or None if there is none yet."""
+        v = self.latest_version() if version is None else version
+        return None if v is None else self.spark.read.parquet(self._version_path(v))
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` and log it; returns False if that version was already committed."""
+        if version in self.committed():
+            return False
+        df.write.mode("overwrite").parquet(self._version_path(version))
+        marker = self.spark.createDataFrame([(version,)], "version bigint")
+        marker.coalesce(1).write.mode("append").parquet(self.log)
+        return True
+
+
+def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose keys (NULL equal to NULL) are not in ``right``."""
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "left_anti")
