@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY, as_money, cents, money_sum, zero
 
-_MONTH = re.compile(r"^[0-9]{4}(0[1-9]|1[0-2])$")
+_MONTH = re.compile(r"[0-9]{4}(0[1-9]|1[0-2])")
+# The same pattern for Spark (Java regex); \z ends at the very end, where $ would also allow a final newline.
+_MONTH_JAVA = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 # Label keys that the Kubernetes engine puts on the nodes and volumes it creates.
 GKE_LABEL_KEYS = ("goog-gke-node", "goog-gke-volume")
@@ -27,7 +29,7 @@ PREEMPTIBLE_TEXT = "Preemptible"
 
 def validate_month(month: str) -> str:
     """Return ``month`` if it is an invoice month ``YYYYMM`` with MM 01 to 12, else raise."""
-    if not isinstance(month, str) or not _MONTH.match(month):
+    if not isinstance(month, str) or not _MONTH.fullmatch(month):
         raise ValueError(f"invoice month must be YYYYMM with MM 01 to 12, got {month!r}")
     return month
 
@@ -45,7 +47,7 @@ def resolve_month(month: str | None = None) -> str:
 def is_valid_month(col: Column | str) -> Column:
     """Whether a text column holds a well-formed invoice month ``YYYYMM``."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(_MONTH.pattern)
+    return c.rlike(_MONTH_JAVA)
 
 
 def invoice_month() -> Column:

@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, blocks, display, exports, reports
+from ledgerlens.plans import analytics, blocks, display, exports, reports, runs
 from ledgerlens.session import ensure_checkpoint_dir, new_work_dir
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
 from ledgerlens.streaming import cost_alerts, service_totals
@@ -289,3 +289,15 @@ def incremental_service_totals(spark: SparkSession, tables_dir: str) -> DataFram
 def streaming_cost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, "cost_lines")
     return cost_alerts.run_cost_alerts(spark, source, _work_dir(spark, "cost-alerts"))
+
+
+# Monthly runs.
+
+
+def run_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = read_table(spark, tables_dir, "report_requests")
+    return runs.run_report_requests(requests, _billing(spark, tables_dir))
+
+
+def backfill_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.backfill_monthly_reports(_billing(spark, tables_dir))
