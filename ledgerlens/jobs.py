@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, blocks, display, exports, reports, runs
+from ledgerlens.plans import analytics, blocks, display, exports, insights, reports, runs
 from ledgerlens.session import ensure_checkpoint_dir, new_work_dir
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
 from ledgerlens.streaming import cost_alerts, service_totals
@@ -301,3 +301,18 @@ def run_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.backfill_monthly_reports(_billing(spark, tables_dir))
+
+
+# Forecasts, anomalies and clusters.
+
+
+def monthly_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.monthly_cost_forecast(_billing(spark, tables_dir))
+
+
+def daily_cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.daily_cost_anomalies(_billing(spark, tables_dir))
+
+
+def resource_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.resource_usage_clusters(_billing(spark, tables_dir))
