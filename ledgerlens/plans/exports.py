@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.exports import billing_columns, checked_lines, latest_deliveries
+from ledgerlens.sources.exports import billing_columns, checked_lines, latest_checked, parsed_object
 
 
 def quarantine_export_records(records: DataFrame) -> DataFrame:
     """Latest-delivery lines that cannot become billing rows, each with the first reason it fails."""
-    checked = checked_lines(latest_deliveries(records))
-    bad = checked.where(F.col("reason").isNotNull())
+    bad = latest_checked(records).where(F.col("reason").isNotNull())
     return bad.select("file_name", "line_no", "received_at", "reason", "record")
 
 
@@ -22,9 +21,9 @@ def ingest_export_records(records: DataFrame) -> DataFrame:
     can be traced to its line; identical records on different lines stay
     separate rows.
     """
-    checked = checked_lines(latest_deliveries(records))
-    good = checked.where(F.col("reason").isNull())
-    return good.select("file_name", "line_no", "received_at", *billing_columns(F.col("_obj")))
+    good = latest_checked(records).where(F.col("reason").isNull())
+    parsed = good.select("file_name", "line_no", "received_at", parsed_object(F.col("record")).alias("_obj"))
+    return parsed.select("file_name", "line_no", "received_at", *billing_columns(F.col("_obj")))
 
 
 def write_billing_table(billing: DataFrame, path: str) -> None:

@@ -140,6 +140,26 @@ def latest_deliveries(records: DataFrame) -> DataFrame:
     return latest.select("file_name", "line_no", F.col("_last.received_at").alias("received_at"), F.col("_last.record").alias("record"))
 
 
+def latest_checked(records: DataFrame) -> DataFrame:
+    """The latest delivery of each line with its ``reason`` (NULL for a good line).
+
+    Every delivered line is checked once, and the latest delivery is then
+    chosen together with its reason. Choosing after checking keeps the
+    reason an aggregate output, so a filter on it cannot be pushed down and
+    inlined into the per-field JSON lookups (which would parse each line
+    once per field).
+    """
+    checked = checked_lines(records).drop("_obj")
+    latest = checked.groupBy("file_name", "line_no").agg(F.max(F.struct("received_at", "record", "reason")).alias("_last"))
+    return latest.select(
+        "file_name",
+        "line_no",
+        F.col("_last.received_at").alias("received_at"),
+        F.col("_last.record").alias("record"),
+        F.col("_last.reason").alias("reason"),
+    )
+
+
 def checked_lines(records: DataFrame) -> DataFrame:
     """Lines with their parsed object (``_obj``) and the first failing check (``reason``, NULL if good).
 
