@@ -316,3 +316,7 @@ def daily_cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resource_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.resource_usage_clusters(_billing(spark, tables_dir))
+
+
+def cost_by_sku_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cost_by_sku_category(_billing(spark, tables_dir), _catalog(spark, tables_dir))

@@ -503,3 +503,19 @@ def sku_catalog_conformance(billing: DataFrame, sku_catalog: DataFrame) -> DataF
         F.col("sku_description").alias("catalog_description"),
         F.coalesce(F.col("description") == F.col("sku_description"), F.lit(False)).alias("matches"),
     )
+
+
+def cost_by_sku_category(billing: DataFrame, sku_catalog: DataFrame) -> DataFrame:
+    """Gross and net cost per invoice month, catalog category and currency.
+
+    The category comes from the SKU catalog by SKU id; rows whose SKU is not
+    in the catalog, or whose catalog entry has no category, form the NULL
+    category, so the categories of a month add up to its whole bill.
+    """
+    catalog = _catalog(sku_catalog, ["sku_id", "category"])
+    rows = billing.select(_month_col(), F.col("sku.id").alias("sku_id"), "currency", "cost", "credits")
+    joined = join_small(rows, catalog, "sku_id", "left")
+    agg = joined.groupBy("invoice_month", "category", "currency").agg(
+        _rows(), gross_cost().alias("gross_cost"), net_cost().alias("net_cost")
+    )
+    return agg.select("invoice_month", "category", "currency", "rows", _d("gross_cost"), _d("net_cost"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.exports import billing_columns, checked_lines, latest_checked, parsed_object
+from ledgerlens.sources.exports import checked_lines, latest_checked
 
 
 def quarantine_export_records(records: DataFrame) -> DataFrame:
@@ -21,9 +21,8 @@ def ingest_export_records(records: DataFrame) -> DataFrame:
     can be traced to its line; identical records on different lines stay
     separate rows.
     """
-    good = latest_checked(records).where(F.col("reason").isNull())
-    parsed = good.select("file_name", "line_no", "received_at", parsed_object(F.col("record")).alias("_obj"))
-    return parsed.select("file_name", "line_no", "received_at", *billing_columns(F.col("_obj")))
+    good = latest_checked(records, with_billing=True).where(F.col("reason").isNull())
+    return good.select("file_name", "line_no", "received_at", "billing.*")
 
 
 def write_billing_table(billing: DataFrame, path: str) -> None:
@@ -90,24 +89,27 @@ def export_file_summary(records: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    # One row per file joined back to its lines; adaptive execution splits a file with very many lines.
-    tagged = records.join(files.select("file_name", "first_received_at", "last_received_at"), "file_name")
+    # Lines are spread by (file, line) so the JSON checks run in parallel and the
+    # per-line step below reuses that partitioning; the per-file table is one row
+    # per file, small next to the lines, and adaptive execution broadcasts it.
+    checked = checked_lines(records.repartition("file_name", "line_no")).drop("_obj")
+    tagged = checked.join(files.select("file_name", "first_received_at", "last_received_at"), "file_name")
     is_first = F.col("received_at") == F.col("first_received_at")
     is_last = F.col("received_at") == F.col("last_received_at")
-    edges = tagged.where(is_first | is_last)
-    latest = checked_lines(edges.where(is_last).select("file_name", "line_no", "record"))
-    latest_counts = latest.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.count("reason").alias("invalid_lines")
-    )
-    per_line = edges.groupBy("file_name", "line_no").agg(
+    per_line = tagged.where(is_first | is_last).groupBy("file_name", "line_no").agg(
         F.max(F.when(is_first, F.col("record"))).alias("_first"),
         F.max(F.when(is_last, F.col("record"))).alias("_last"),
         F.max(is_first.cast("int")).alias("_in_first"),
         F.max(is_last.cast("int")).alias("_in_last"),
+        F.max(F.when(is_last & F.col("reason").isNotNull(), F.lit(1))).alias("_invalid"),
     )
     differs = (F.col("_in_first") == 0) | (F.col("_in_last") == 0) | (F.col("_first") != F.col("_last"))
-    changed = per_line.groupBy("file_name").agg(F.count(F.when(differs, F.lit(1))).alias("changed_lines"))
-    out = files.join(latest_counts, "file_name", "left").join(changed, "file_name", "left")
+    per_file = per_line.groupBy("file_name").agg(
+        F.count(F.when(F.col("_in_last") == 1, F.lit(1))).alias("lines"),
+        F.count(F.when(F.col("_invalid") == 1, F.lit(1))).alias("invalid_lines"),
+        F.count(F.when(differs, F.lit(1))).alias("changed_lines"),
+    )
+    out = files.join(per_file, "file_name", "left")
     return out.select(
         "file_name",
         "deliveries",

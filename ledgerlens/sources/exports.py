@@ -140,24 +140,28 @@ def latest_deliveries(records: DataFrame) -> DataFrame:
     return latest.select("file_name", "line_no", F.col("_last.received_at").alias("received_at"), F.col("_last.record").alias("record"))
 
 
-def latest_checked(records: DataFrame) -> DataFrame:
+def latest_checked(records: DataFrame, with_billing: bool = False) -> DataFrame:
     """The latest delivery of each line with its ``reason`` (NULL for a good line).
 
-    Every delivered line is checked once, and the latest delivery is then
-    chosen together with its reason. Choosing after checking keeps the
-    reason an aggregate output, so a filter on it cannot be pushed down and
-    inlined into the per-field JSON lookups (which would parse each line
-    once per field).
+    Lines are first hash-partitioned by (file_name, line_no): the JSON checks
+    then run in parallel after that one shuffle, however the input files are
+    split, and choosing the latest delivery per line needs no second shuffle.
+    Checking before choosing also keeps ``reason`` an aggregate output, so a
+    later filter on it cannot be pushed down and inlined into the per-field
+    JSON lookups (which would parse each line once per field).
+
+    With ``with_billing`` the good lines' fields are parsed in the same pass
+    and returned as the struct ``billing`` (NULL for bad lines).
     """
-    checked = checked_lines(records).drop("_obj")
-    latest = checked.groupBy("file_name", "line_no").agg(F.max(F.struct("received_at", "record", "reason")).alias("_last"))
-    return latest.select(
-        "file_name",
-        "line_no",
-        F.col("_last.received_at").alias("received_at"),
-        F.col("_last.record").alias("record"),
-        F.col("_last.reason").alias("reason"),
-    )
+    spread = records.repartition("file_name", "line_no")
+    checked = checked_lines(spread)
+    parts = ["received_at", "record", "reason"]
+    if with_billing:
+        fields = F.struct(*billing_columns(F.col("_obj")))
+        checked = checked.withColumn("billing", F.when(F.col("reason").isNull(), fields))
+        parts.append("billing")
+    latest = checked.drop("_obj").groupBy("file_name", "line_no").agg(F.max(F.struct(*parts)).alias("_last"))
+    return latest.select("file_name", "line_no", *[F.col(f"_last.{p}").alias(p) for p in parts])
 
 
 def checked_lines(records: DataFrame) -> DataFrame:

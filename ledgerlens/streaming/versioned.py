@@ -62,3 +62,69 @@ def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
         term = left[k].eqNullSafe(r[f"_k_{k}"])
         cond = term if cond is None else cond & term
     return left.join(r, cond, "left_anti")
+
+
+class PartitionVersions:
+    """A table split by one column, where each micro-batch rewrites only the partitions it touches.
+
+    Layout: ``<root>/v=<version>/<column>=<value>/`` holds the rows of one
+    partition as of one version, and ``<root>/_commits`` lists, per
+    partition value, the versions committed for it with their row counts.
+    The current table is the latest committed version of every partition, so
+    a batch that touches three months rewrites three months, and a replayed
+    batch finds its version committed and does nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str, ddl: str):
+        self.spark = spark
+        self.root = root
+        self.column = column
+        self.ddl = ddl
+        self.log = os.path.join(root, "_commits")
+
+    def _log_rows(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.log)
+        except AnalysisException:
+            return None
+
+    def is_committed(self, version: int) -> bool:
+        log = self._log_rows()
+        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+
+    def current(self) -> list[tuple[str, int, int]]:
+        """(value, version, rows) of the latest committed version of each partition; one row per partition."""
+        log = self._log_rows()
+        if log is None:
+            return []
+        latest = log.groupBy("value").agg(F.max(F.struct("version", "rows")).alias("v"))
+        return [(r.value, r.v.version, r.v.rows) for r in latest.collect()]
+
+    def read(self) -> DataFrame:
+        """The current table (empty, with its schema, before the first commit)."""
+        paths = [
+            os.path.join(self.root, f"v={version:020d}", f"{self.column}={value}")
+            for value, version, rows in self.current()
+            if rows > 0
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], f"{self.ddl}, {self.column} STRING")
+        df = self.spark.read.schema(self.ddl).parquet(*paths)
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.column}=([^/]+)/", 1)
+        return df.withColumn(self.column, value)
+
+    def commit(self, df: DataFrame, version: int, values: list[str]) -> bool:
+        """Write the new contents of partitions ``values`` (``df`` holds exactly their rows) as ``version``."""
+        if self.is_committed(version):
+            return False
+        target = os.path.join(self.root, f"v={version:020d}")
+        df.write.mode("overwrite").partitionBy(self.column).parquet(target)
+        schema = f"{self.ddl}, {self.column} STRING"
+        written = self.spark.read.schema(schema).parquet(target).groupBy(self.column).count().collect() if values else []
+        # Partition values come back type-inferred (a month reads as a number), so compare them as text.
+        counts = {str(r[self.column]): r["count"] for r in written}
+        entries = [(str(v), version, int(counts.get(v, 0))) for v in values]
+        if entries:
+            marker = self.spark.createDataFrame(entries, "value string, version bigint, rows bigint")
+            marker.coalesce(1).write.mode("append").parquet(self.log)
+        return True
