@@ -22,6 +22,8 @@ def tables(data_root):
 
 @pytest.fixture(scope="module")
 def billing(spark, tables):
+    # Scan details are abbreviated in plan text beyond this length.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return load_billing(spark, path=os.path.join(tables, "cost_lines.parquet"))
 
 
