@@ -87,21 +87,22 @@ def cpu_and_memory() -> Column:
     return sku_matches(CPU_AND_MEMORY_TEXTS, (PREEMPTIBLE_TEXT,))
 
 
-def has_label_key(*keys: str) -> Column:
+def has_label_key(*keys: str, labels: Column | None = None) -> Column:
     """Three-valued flag: some label key is one of ``keys``.
 
     True on a match whatever the value; false when nothing matches and no key
     is NULL (empty and NULL lists included); NULL when nothing matches and some
-    key is NULL.
+    key is NULL. ``labels`` is the label list column (``labels`` by default).
     """
     if not keys:
         raise ValueError("has_label_key needs at least one key")
-    found = F.exists("labels", lambda label: label["key"].isin(*keys))
-    return F.when(F.col("labels").isNull(), F.lit(False)).otherwise(found)
+    col = F.col("labels") if labels is None else labels
+    found = F.exists(col, lambda label: label["key"].isin(*keys))
+    return F.when(col.isNull(), F.lit(False)).otherwise(found)
 
 
-def is_gke() -> Column:
-    return has_label_key(*GKE_LABEL_KEYS)
+def is_gke(labels: Column | None = None) -> Column:
+    return has_label_key(*GKE_LABEL_KEYS, labels=labels)
 
 
 def credit_total() -> Column:

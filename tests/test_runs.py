@@ -7,9 +7,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import reports, runs
 from ledgerlens.sources.billing import load_billing
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +80,13 @@ def test_backfill_store_resumes_with_months_not_written(spark, billing, scratch)
     stored = runs.read_reports(spark, scratch)
     for name, report in reports.REPORTS.items():
         assert stored[name].where("invoice_month = '202507'").count() == report(billing, "202507").count()
+
+
+def test_reports_by_month_equal_single_month_reports(spark, data_root):
+    odd = load_billing(spark, path=os.path.join(data_root, "odd", "cost_lines.parquet"))
+    months = ["202502", "202509"]
+    many = reports.reports_by_month(odd, months)
+    for name, report in reports.REPORTS.items():
+        for month in months:
+            got = many[name].where(F.col("invoice_month") == month).drop("invoice_month").collect()
+            assert_same_rows(got, report(odd, month).collect())
