@@ -66,25 +66,32 @@ def alert_batch(state: VersionedTable, alerts_root: str, threshold: float = DEFA
     """A ``foreachBatch`` function: alerts for one micro-batch and the carried-over totals."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.committed():
+        committed = state.committed()
+        if batch_id in committed:
             return
-        rows = resource_rows(batch)
-        previous = state.read(state.latest_version(below=batch_id))
-        start = None if previous is None else previous.select(*KEYS, F.col("total").alias("_start"))
-        crossings = first_crossing(rows, KEYS, "export_time", "cost", threshold, start=start)
-        if previous is not None:
-            crossings = null_safe_anti(crossings, previous.where("alerted"), KEYS)
-        alerts = _alert_view(crossings)
-        alerts.write.mode("overwrite").parquet(os.path.join(alerts_root, f"batch={batch_id:020d}"))
-        sums = rows.groupBy(*KEYS).agg(F.coalesce(F.sum("cost"), zero()).alias("total"), F.lit(False).alias("alerted"))
-        flagged = crossings.select(*KEYS, zero().alias("total"), F.lit(True).alias("alerted"))
-        parts = [sums, flagged] if previous is None else [previous.select(*KEYS, "total", "alerted"), sums, flagged]
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        # Grouping treats NULL keys as equal, which a join would not.
-        merged = merged.groupBy(*KEYS).agg(F.sum("total").cast(MONEY).alias("total"), F.bool_or("alerted").alias("alerted"))
-        state.commit(merged, batch_id)
+        earlier = [v for v in committed if v < batch_id]
+        previous = state.read(earlier[-1]) if earlier else None
+        # The batch's rows feed both the crossings and the new totals: read them once.
+        rows = resource_rows(batch).persist()
+        try:
+            start = None if previous is None else previous.select(*KEYS, F.col("total").alias("_start"))
+            crossings = first_crossing(rows, KEYS, "export_time", "cost", threshold, start=start)
+            if previous is not None:
+                crossings = null_safe_anti(crossings, previous.where("alerted"), KEYS)
+            crossings = crossings.persist()
+            _alert_view(crossings).write.mode("overwrite").parquet(os.path.join(alerts_root, f"batch={batch_id:020d}"))
+            sums = rows.groupBy(*KEYS).agg(F.coalesce(F.sum("cost"), zero()).alias("total"), F.lit(False).alias("alerted"))
+            flagged = crossings.select(*KEYS, zero().alias("total"), F.lit(True).alias("alerted"))
+            parts = [sums, flagged] if previous is None else [previous.select(*KEYS, "total", "alerted"), sums, flagged]
+            merged = parts[0]
+            for part in parts[1:]:
+                merged = merged.unionByName(part)
+            # Grouping treats NULL keys as equal, which a join would not.
+            merged = merged.groupBy(*KEYS).agg(F.sum("total").cast(MONEY).alias("total"), F.bool_or("alerted").alias("alerted"))
+            state.commit(merged, batch_id)
+            crossings.unpersist()
+        finally:
+            rows.unpersist()
 
     return apply
 
