@@ -31,6 +31,7 @@ from ledgerlens.functions.billing import (
     sku_contains,
     usage_amount,
 )
+from ledgerlens.functions.clock import utc_date, utc_instant, utc_midnight, utc_month_text
 from ledgerlens.functions.money import as_money, cents, money_sum, money_sum_or_zero, ratio, to_double, zero
 from ledgerlens.operators.joins import join_small, null_safe_join
 from ledgerlens.operators.labels import label_keys, label_pairs
@@ -52,11 +53,6 @@ def _month_col() -> Column:
     return invoice_month().alias("invoice_month")
 
 
-def _month_start(month: Column) -> Column:
-    """00:00 UTC on the first day of a ``YYYYMM`` month."""
-    return F.to_timestamp(F.concat(month, F.lit("01")), "yyyyMMdd")
-
-
 def _next_month(month: Column) -> Column:
     """The ``YYYYMM`` text of the calendar month after ``month``."""
     return F.date_format(F.add_months(F.to_date(F.concat(month, F.lit("01")), "yyyyMMdd"), 1), "yyyyMM")
@@ -128,7 +124,7 @@ def negative_cost_lines(billing: DataFrame) -> DataFrame:
 def invoice_vs_usage_month(billing: DataFrame) -> DataFrame:
     """Gross cost by invoice month against the UTC calendar month in which usage started."""
     agg = billing.groupBy(
-        _month_col(), F.date_format("usage_start_time", "yyyyMM").alias("usage_month"), "currency"
+        _month_col(), utc_month_text("usage_start_time").alias("usage_month"), "currency"
     ).agg(_rows(), gross_cost().alias("total_cost"))
     return agg.select("invoice_month", "usage_month", "currency", "rows", _d("total_cost"))
 
@@ -136,7 +132,7 @@ def invoice_vs_usage_month(billing: DataFrame) -> DataFrame:
 def daily_cost_by_service(billing: DataFrame) -> DataFrame:
     """Gross cost per UTC usage date, service and currency over the whole table."""
     agg = billing.groupBy(
-        F.to_date("usage_start_time").alias("usage_date"), F.col("service.description").alias("service"), "currency"
+        utc_date("usage_start_time").alias("usage_date"), F.col("service.description").alias("service"), "currency"
     ).agg(_rows(), gross_cost().alias("total_cost"))
     return agg.select("usage_date", "service", "currency", "rows", _d("total_cost"))
 
@@ -144,7 +140,8 @@ def daily_cost_by_service(billing: DataFrame) -> DataFrame:
 def late_cost_by_month(billing: DataFrame) -> DataFrame:
     """Cost exported on or after the first day of the month after its invoice month, per month and currency."""
     rows = billing.where(is_valid_month(invoice_month()))
-    late = F.col("export_time") >= F.add_months(_month_start(invoice_month()), 1)
+    next_month = F.add_months(F.to_date(F.concat(invoice_month(), F.lit("01")), "yyyyMMdd"), 1)
+    late = F.col("export_time") >= utc_midnight(next_month)
     agg = rows.groupBy(_month_col(), "currency").agg(
         _rows(),
         gross_cost().alias("total_cost"),
@@ -328,7 +325,7 @@ def month_to_date_cost(billing: DataFrame, month: str | None = None) -> DataFram
     """Running month-to-date gross cost per service and currency, day by day (UTC usage dates)."""
     daily = (
         billing.where(in_month(month))
-        .groupBy(F.col("service.description").alias("service"), "currency", F.to_date("usage_start_time").alias("usage_date"))
+        .groupBy(F.col("service.description").alias("service"), "currency", utc_date("usage_start_time").alias("usage_date"))
         .agg(money_sum_or_zero("cost").alias("day"))
     )
     # A series holds one row per day of the month, so each window partition stays small.
@@ -382,7 +379,11 @@ def cost_by_service_as_of(billing: DataFrame, month: str | None = None, as_of: s
     (the first of the next month, 08:00 UTC).
     """
     m = resolve_month(month)
-    cutoff = F.to_timestamp(F.lit(as_of)) if as_of is not None else _month_start(F.lit(m)) + F.expr("INTERVAL 1 MONTH 8 HOURS")
+    if as_of is not None:
+        cutoff = utc_instant(as_of)
+    else:
+        close = F.add_months(F.to_date(F.lit(m + "01"), "yyyyMMdd"), 1)
+        cutoff = utc_midnight(close) + F.expr("INTERVAL 8 HOURS")
     known = F.col("export_time") <= cutoff
     agg = billing.where(in_month(m)).groupBy(F.col("service.description").alias("description"), "currency").agg(
         cents(

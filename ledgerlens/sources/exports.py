@@ -28,7 +28,8 @@ REQUIRED_TEXT = (
 )
 TIME_FIELDS = ("$.usage_start_time", "$.usage_end_time", "$.export_time")
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+# The trailing Z is read as the zero offset, so parsing does not depend on the session time zone.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlens.plans import blocks, display, reports
 from tests.compare import assert_same_rows
-from tests.edge_rows import CE, JSON, L0, L1, billing_frame, row
+from tests.edge_rows import CE, JSON, L0, billing_frame, row
 
 M = "202401"
 
