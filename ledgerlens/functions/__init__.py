@@ -4,7 +4,9 @@ from ledgerlens.functions.billing import (
     CPU_AND_MEMORY_TEXTS,
     GKE_LABEL_KEYS,
     PREEMPTIBLE_TEXT,
+    cost_above,
     cpu_and_memory,
+    credit_amount,
     credit_sum,
     credit_total,
     current_month,
@@ -17,6 +19,7 @@ from ledgerlens.functions.billing import (
     label_set,
     labels_json,
     net_cost,
+    nonzero_cost,
     resolve_month,
     service_is,
     sku_contains,
@@ -33,7 +36,9 @@ __all__ = [
     "PREEMPTIBLE_TEXT",
     "as_money",
     "cents",
+    "cost_above",
     "cpu_and_memory",
+    "credit_amount",
     "credit_sum",
     "credit_total",
     "current_month",
@@ -48,6 +53,7 @@ __all__ = [
     "money_sum",
     "money_sum_or_zero",
     "net_cost",
+    "nonzero_cost",
     "ratio",
     "resolve_month",
     "rounded",

@@ -153,3 +153,18 @@ def usage_amount() -> Column:
 
 def amount_or_zero(col: Column | str) -> Column:
     return F.coalesce(as_money(col), zero())
+
+
+def credit_amount() -> Column:
+    """After exploding credits: rounded sum of the credit amounts, a missing amount counting as 0."""
+    return cents(F.sum(F.coalesce(as_money(F.col("credit.amount")), zero())))
+
+
+def nonzero_cost(col: str = "total_cost") -> Column:
+    """Group filter: the rounded total is not zero (a NULL total is dropped too)."""
+    return F.col(col) != 0
+
+
+def cost_above(min_cost: float = 100, col: str = "total_cost") -> Column:
+    """Group filter: the rounded total exceeds ``min_cost`` in its own currency."""
+    return F.col(col) > F.lit(min_cost)

@@ -1,5 +1,6 @@
 """Table operators the reports are composed of."""
 
+from ledgerlens.operators.aggregate import cost_breakdown
 from ledgerlens.operators.credits import credit_name_or_blank, explode_credits
 from ledgerlens.operators.joins import join_small, null_safe_join
 from ledgerlens.operators.labels import label_keys, label_pairs
@@ -8,6 +9,7 @@ from ledgerlens.operators.running import first_crossing
 
 __all__ = [
     "by_cost",
+    "cost_breakdown",
     "cost_order",
     "credit_name_or_blank",
     "explode_credits",

@@ -16,6 +16,8 @@ from ledgerlens.functions.billing import (
     CPU_AND_MEMORY_TEXTS,
     GKE_LABEL_KEYS,
     PREEMPTIBLE_TEXT,
+    cost_above,
+    credit_amount,
     credit_sum,
     credit_total,
     gross_cost,
@@ -24,12 +26,13 @@ from ledgerlens.functions.billing import (
     label_set,
     labels_json,
     net_cost,
+    nonzero_cost,
     service_is,
     sku_contains,
     sku_matches,
     usage_amount,
 )
-from ledgerlens.functions.money import as_money, cents, to_double, zero
+from ledgerlens.functions.money import cents, to_double
 from ledgerlens.operators.credits import credit_name_or_blank, explode_credits
 from ledgerlens.operators.ranking import cost_order, top_rows
 from ledgerlens.sources.billing import REPORT_FIELDS, require_fields
@@ -160,7 +163,7 @@ def credits_by_name(billing: DataFrame, month: str | None = None) -> DataFrame:
     exploded = explode_credits(billing.where(in_month(month)), keep=["currency"])
     agg = exploded.groupBy("currency", credit_name_or_blank().alias("credit_name")).agg(
         F.count(F.lit(1)).alias("entries"),
-        cents(F.sum(F.coalesce(as_money(F.col("credit.amount")), zero()))).alias("credit_amount"),
+        credit_amount().alias("credit_amount"),
     )
     return agg.select("currency", "credit_name", "entries", to_double(F.col("credit_amount")).alias("credit_amount"))
 
@@ -185,13 +188,13 @@ def _sku_totals(billing: DataFrame, month: str | None) -> DataFrame:
 
 def nonzero_costs(billing: DataFrame, month: str | None = None) -> DataFrame:
     """SKU totals of a month whose gross cost, rounded to cents, is not zero."""
-    kept = _sku_totals(billing, month).where(F.col("total_cost") != 0)
+    kept = _sku_totals(billing, month).where(nonzero_cost())
     return kept.select("sku", "currency", to_double(F.col("total_cost")).alias("total_cost"))
 
 
 def costs_above_threshold(billing: DataFrame, month: str | None = None, min_cost: float = 100) -> DataFrame:
     """SKU totals of a month whose gross cost, rounded to cents, exceeds ``min_cost``."""
-    kept = _sku_totals(billing, month).where(F.col("total_cost") > min_cost)
+    kept = _sku_totals(billing, month).where(cost_above(min_cost))
     return kept.select("sku", "currency", to_double(F.col("total_cost")).alias("total_cost"))
 
 
@@ -201,7 +204,7 @@ def top_costs(billing: DataFrame, month: str | None = None, k: int = 10) -> Data
         billing.where(in_month(month))
         .groupBy(F.col("sku.description").alias("sku"), "currency", label_set().alias("label_set"))
         .agg(gross_cost().alias("total_cost"))
-        .where(F.col("total_cost") != 0)
+        .where(nonzero_cost())
     )
     flat = agg.select("sku", "currency", labels_json("label_set").alias("labels"), to_double(F.col("total_cost")).alias("total_cost"))
     top = top_rows(flat, k, cost_order("total_cost", ("sku", "currency", "labels")), rank_col="rank")
