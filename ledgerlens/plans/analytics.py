@@ -280,7 +280,8 @@ def approx_top_label_sets(billing: DataFrame, min_share: float = 0.02) -> DataFr
     be allowed.
     """
     counts = billing.groupBy(_month_col(), label_set().alias("label_set")).agg(F.count(F.lit(1)).alias("approx_rows"))
-    totals = billing.groupBy(_month_col()).agg(F.count(F.lit(1)).alias("_n"))
+    # Month totals come from the counts themselves, so the table is read once.
+    totals = counts.groupBy("invoice_month").agg(F.sum("approx_rows").alias("_n"))
     joined = null_safe_join(counts, totals, ["invoice_month"])
     kept = joined.where(F.col("approx_rows") >= F.col("_n") * F.lit(min_share))
     return kept.select("invoice_month", labels_json("label_set").alias("labels"), "approx_rows")

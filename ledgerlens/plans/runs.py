@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.billing import current_month, invoice_month, is_valid_month
-from ledgerlens.plans.reports import REPORTS, reports_by_month
+from ledgerlens.plans.reports import REPORTS, cost_rollup, month_rows, reports_by_month
 
 # Short count-column names of the seven reports, in report order.
 COUNT_COLUMNS = {
@@ -77,10 +77,12 @@ def run_report_requests(
     """
     checked = request_status(requests, dataset, table, now_month)
     months = checked.where(F.col("status") == "ok").select(F.col("run_month").alias("invoice_month")).distinct()
-    reports = reports_by_month(billing, months)
     if output_root is not None:
-        store_reports(reports, output_root)
+        rollup = written_rollup(billing, months, os.path.join(output_root, "_rollup", "requests"))
+        store_reports(reports_by_month(billing, months, rollup), output_root)
         reports = read_reports(billing.sparkSession, output_root, months)
+    else:
+        reports = reports_by_month(billing, months)
     counts = report_row_counts(reports, months)
     joined = checked.join(counts, checked["run_month"] == counts["invoice_month"], "left")
     return joined.select(
@@ -91,6 +93,17 @@ def run_report_requests(
     )
 
 
+def written_rollup(billing: DataFrame, months: DataFrame | Sequence[str], path: str) -> DataFrame:
+    """Write the cost rollup of some months to ``path`` and read it back.
+
+    The seven reports are then stored one after another from this table
+    rather than each re-reading the billing rows, and their lineage starts
+    at a table that survives a lost executor.
+    """
+    cost_rollup(month_rows(billing, months)).write.mode("overwrite").parquet(path)
+    return billing.sparkSession.read.parquet(path)
+
+
 def store_reports(reports: dict[str, DataFrame], output_root: str) -> None:
     """Write each report to ``<output_root>/<report>``, partitioned by month, replacing only those months."""
     for name, df in reports.items():
@@ -106,7 +119,9 @@ def read_reports(spark: SparkSession, output_root: str, months: DataFrame | None
     """The stored reports, optionally limited to some months."""
     out = {}
     for name in REPORTS:
+        # The month comes back as a partition value, type-inferred as a number; keep it as text.
         df = spark.read.parquet(os.path.join(output_root, name))
+        df = df.withColumn("invoice_month", F.col("invoice_month").cast("string"))
         if months is not None:
             df = df.join(months.select("invoice_month").distinct(), "invoice_month", "left_semi")
         out[name] = df
@@ -161,6 +176,7 @@ def store_backfill(billing: DataFrame, output_root: str, months_per_run: int = 3
     pending = [m for m in wanted if m not in done]
     for i in range(0, len(pending), months_per_run):
         group = pending[i : i + months_per_run]
-        store_reports(reports_by_month(billing, group), output_root)
+        rollup = written_rollup(billing, group, os.path.join(output_root, "_rollup", f"from={group[0]}"))
+        store_reports(reports_by_month(billing, group, rollup), output_root)
         spark.createDataFrame([(m,) for m in group], "invoice_month string").coalesce(1).write.mode("append").parquet(log)
     return pending

@@ -90,3 +90,13 @@ def test_reports_by_month_equal_single_month_reports(spark, data_root):
         for month in months:
             got = many[name].where(F.col("invoice_month") == month).drop("invoice_month").collect()
             assert_same_rows(got, report(odd, month).collect())
+
+
+def test_stored_request_run_counts_match_and_rerun_replaces(spark, data_root, billing, scratch):
+    requests = spark.read.parquet(os.path.join(data_root, "sf0.01", "report_requests.parquet"))
+    plain = {r.request_id: r for r in runs.run_report_requests(requests, billing, now_month="202512").collect()}
+    for _ in range(2):
+        stored = {r.request_id: r for r in runs.run_report_requests(requests, billing, now_month="202512", output_root=scratch).collect()}
+        assert stored == plain
+    kept = runs.read_reports(spark, scratch)["compute_costs"].where("invoice_month = '202506'")
+    assert_same_rows(kept.drop("invoice_month").collect(), reports.compute_costs(billing, "202506").collect())
