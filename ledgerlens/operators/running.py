@@ -37,16 +37,25 @@ def first_crossing(
     """
     k = [F.col(c) for c in keys]
     amount = F.coalesce(F.col(amount_col), zero())
-    per_time = df.groupBy(*k, F.col(time_col).alias("_t")).agg(F.sum(amount).alias("_amt"))
-    per_time = per_time.withColumn("_block", F.date_trunc(block, "_t"))
-    per_block = per_time.groupBy(*keys, "_block").agg(F.sum("_amt").alias("_block_amt"))
+    rows = df.select(*k, F.col(time_col).alias("_t"), amount.alias("_amt"))
+    # A running total can only exceed the threshold if the key's start plus its positive
+    # amounts does; keys that cannot are dropped before any window runs.
+    reach = rows.groupBy(*keys).agg(F.sum(F.when(F.col("_amt") > 0, F.col("_amt")).otherwise(zero())).alias("_reach"))
+    if start is not None:
+        reach = null_safe_join(reach, start.select(*keys, "_start"), list(keys), how="left")
+        reach = reach.withColumn("_reach", F.col("_reach") + F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
+    possible = reach.where(F.col("_reach") > F.lit(threshold)).drop("_reach")
+    rows = null_safe_join(rows, possible, list(keys), how="left_semi")
+    rows = rows.withColumn("_block", F.date_trunc(block, "_t"))
+    per_block = rows.groupBy(*keys, "_block").agg(F.sum("_amt").alias("_block_amt"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_block_amt").over(before), F.lit(0))).drop("_block_amt")
     if start is not None:
         offsets = null_safe_join(offsets, start.select(*keys, "_start"), list(keys), how="left")
         offsets = offsets.withColumn("_offset", F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
-    joined = null_safe_join(per_time, offsets, list(keys) + ["_block"])
-    inside = Window.partitionBy(*keys, "_block").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    joined = null_safe_join(rows, offsets, list(keys) + ["_block"])
+    # A RANGE frame takes rows sharing an export time together, as one step of the total.
+    inside = Window.partitionBy(*keys, "_block").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
     running = joined.withColumn("_running", F.col("_offset") + F.sum("_amt").over(inside))
     crossed = running.where(F.col("_running") > F.lit(threshold))
     first = crossed.groupBy(*keys).agg(F.min_by(F.struct("_t", "_running"), "_t").alias("_first"))
