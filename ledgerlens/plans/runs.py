@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.billing import current_month, invoice_month, is_valid_month
 from ledgerlens.plans.reports import REPORTS, cost_rollup, month_rows, reports_by_month
+from ledgerlens.streaming.versioned import PartitionVersions
 
 # Short count-column names of the seven reports, in report order.
 COUNT_COLUMNS = {
@@ -79,7 +80,7 @@ def run_report_requests(
     months = checked.where(F.col("status") == "ok").select(F.col("run_month").alias("invoice_month")).distinct()
     if output_root is not None:
         rollup = written_rollup(billing, months, os.path.join(output_root, "_rollup", "requests"))
-        store_reports(reports_by_month(billing, months, rollup), output_root)
+        store_reports(reports_by_month(billing, months, rollup), output_root, months)
         reports = read_reports(billing.sparkSession, output_root, months)
     else:
         reports = reports_by_month(billing, months)
@@ -104,30 +105,44 @@ def written_rollup(billing: DataFrame, months: DataFrame | Sequence[str], path:
     return billing.sparkSession.read.parquet(path)
 
 
-def store_reports(reports: dict[str, DataFrame], output_root: str) -> None:
-    """Write each report to ``<output_root>/<report>``, partitioned by month, replacing only those months."""
+def _store(spark: SparkSession, output_root: str, name: str, schema) -> PartitionVersions:
+    return PartitionVersions(spark, os.path.join(output_root, name), "invoice_month", schema)
+
+
+def store_reports(reports: dict[str, DataFrame], output_root: str, months: Sequence[str] | DataFrame) -> None:
+    """Store each report under ``<output_root>/<report>`` as a new version of the given months.
+
+    Readers see the latest version of every month, so rerunning a month
+    replaces exactly that month's rows, also when the report is now empty
+    for it; other months keep theirs.
+    """
+    if isinstance(months, DataFrame):
+        months = [r[0] for r in months.select(months.columns[0]).distinct().collect()]
+    months = sorted(str(m) for m in months)
     for name, df in reports.items():
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("invoice_month")
-            .parquet(os.path.join(output_root, name))
-        )
+        table = _store(df.sparkSession, output_root, name, df.schema)
+        table.commit(df.withColumn("invoice_month", F.col("invoice_month").cast("string")), table.next_version(), months)
 
 
 def read_reports(spark: SparkSession, output_root: str, months: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The stored reports, optionally limited to some months."""
+    """The stored reports (latest version of each month), optionally limited to some months."""
     out = {}
-    for name in REPORTS:
-        # The month comes back as a partition value, type-inferred as a number; keep it as text.
-        df = spark.read.parquet(os.path.join(output_root, name))
-        df = df.withColumn("invoice_month", F.col("invoice_month").cast("string"))
+    for name, schema in _report_schemas(spark).items():
+        df = _store(spark, output_root, name, schema).read()
         if months is not None:
             df = df.join(months.select("invoice_month").distinct(), "invoice_month", "left_semi")
-        out[name] = df
+        out[name] = df.select("invoice_month", *[c for c in df.columns if c != "invoice_month"])
     return out
 
 
+def _report_schemas(spark: SparkSession) -> dict[str, object]:
+    """The stored schema of each report, taken from the plans themselves (no data is read)."""
+    from ledgerlens.sources.billing import BILLING_DDL
+
+    empty = spark.createDataFrame([], BILLING_DDL)
+    return {name: df.schema for name, df in reports_by_month(empty, []).items()}
+
+
 def table_months(billing: DataFrame) -> DataFrame:
     """Distinct well-formed invoice months of the billing table."""
     return billing.select(invoice_month().alias("invoice_month")).where(is_valid_month("invoice_month")).distinct()
@@ -177,6 +192,6 @@ def store_backfill(billing: DataFrame, output_root: str, months_per_run: int = 3
     for i in range(0, len(pending), months_per_run):
         group = pending[i : i + months_per_run]
         rollup = written_rollup(billing, group, os.path.join(output_root, "_rollup", f"from={group[0]}"))
-        store_reports(reports_by_month(billing, group, rollup), output_root)
+        store_reports(reports_by_month(billing, group, rollup), output_root, group)
         spark.createDataFrame([(m,) for m in group], "invoice_month string").coalesce(1).write.mode("append").parquet(log)
     return pending

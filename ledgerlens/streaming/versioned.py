@@ -14,6 +14,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 class VersionedTable:
@@ -75,11 +76,13 @@ class PartitionVersions:
     batch finds its version committed and does nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, column: str, ddl: str):
+    def __init__(self, spark: SparkSession, root: str, column: str, schema: str | StructType):
         self.spark = spark
         self.root = root
         self.column = column
-        self.ddl = ddl
+        data = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.data_schema = StructType([f for f in data.fields if f.name != column])
+        self.full_schema = StructType([*self.data_schema.fields, StructField(column, StringType())])
         self.log = os.path.join(root, "_commits")
 
     def _log_rows(self) -> DataFrame | None:
@@ -88,6 +91,12 @@ class PartitionVersions:
         except AnalysisException:
             return None
 
+    def next_version(self) -> int:
+        """One more than the highest version committed so far."""
+        log = self._log_rows()
+        top = None if log is None else log.agg(F.max("version")).first()[0]
+        return 0 if top is None else top + 1
+
     def is_committed(self, version: int) -> bool:
         log = self._log_rows()
         return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
@@ -108,8 +117,8 @@ class PartitionVersions:
             if rows > 0
         ]
         if not paths:
-            return self.spark.createDataFrame([], f"{self.ddl}, {self.column} STRING")
-        df = self.spark.read.schema(self.ddl).parquet(*paths)
+            return self.spark.createDataFrame([], self.full_schema)
+        df = self.spark.read.schema(self.data_schema).parquet(*paths)
         value = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.column}=([^/]+)/", 1)
         return df.withColumn(self.column, value)
 
@@ -119,8 +128,7 @@ class PartitionVersions:
             return False
         target = os.path.join(self.root, f"v={version:020d}")
         df.write.mode("overwrite").partitionBy(self.column).parquet(target)
-        schema = f"{self.ddl}, {self.column} STRING"
-        written = self.spark.read.schema(schema).parquet(target).groupBy(self.column).count().collect() if values else []
+        written = self.spark.read.schema(self.full_schema).parquet(target).groupBy(self.column).count().collect() if values else []
         # Partition values come back type-inferred (a month reads as a number), so compare them as text.
         counts = {str(r[self.column]): r["count"] for r in written}
         entries = [(str(v), version, int(counts.get(v, 0))) for v in values]
