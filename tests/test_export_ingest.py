@@ -104,3 +104,17 @@ def test_jsonl_files_and_a_redelivery(spark, scratch):
     got = sorted((r.file_name, r.line_no, r.cost) for r in billing.collect())
     assert got == [(name, 1, 1.0), (name, 2, 2.5), (name, 3, 3.0)]
     assert quarantine.count() == 0
+
+
+def test_line_merge_stream_with_restart_equals_all_at_once(spark, records, scratch):
+    from ledgerlens.streaming import line_merge
+
+    landing = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "lines")
+    _land(records.where(F.col("received_at") >= "2025-06-01"), landing, 2)
+    line_merge.start_line_merge(spark, landing, work, buckets=8, max_files_per_trigger=1).awaitTermination()
+    _land(records.where(F.col("received_at") < "2025-06-01"), landing, 2)
+    line_merge.start_line_merge(spark, landing, work, buckets=8, max_files_per_trigger=1).awaitTermination()
+    got = line_merge.read_line_table(spark, work)
+    expected = exports.merge_export_redeliveries(records)
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
