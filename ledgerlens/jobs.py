@@ -320,3 +320,11 @@ def resource_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cost_by_sku_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.cost_by_sku_category(_billing(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def project_credit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.project_credit_coverage(_billing(spark, tables_dir))
+
+
+def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sku_price_changes(_billing(spark, tables_dir))

@@ -521,3 +521,66 @@ def cost_by_sku_category(billing: DataFrame, sku_catalog: DataFrame) -> DataFram
         _rows(), gross_cost().alias("gross_cost"), net_cost().alias("net_cost")
     )
     return agg.select("invoice_month", "category", "currency", "rows", _d("gross_cost"), _d("net_cost"))
+
+
+def project_credit_coverage(billing: DataFrame) -> DataFrame:
+    """Share of each project's monthly gross cost that credits cover (NULL project: account-level charges)."""
+    agg = billing.groupBy(_month_col(), F.col("project.id").alias("project_id"), "currency").agg(
+        money_sum("cost").alias("gross"), credit_sum().alias("credits")
+    )
+    return agg.select(
+        "invoice_month",
+        "project_id",
+        "currency",
+        to_double(cents(F.col("gross"))).alias("gross_cost"),
+        to_double(cents(F.col("credits"))).alias("credit_total"),
+        F.when(F.col("gross") > 0, ratio(-F.col("credits"), F.col("gross"))).alias("coverage"),
+    )
+
+
+def sku_price_changes(billing: DataFrame, min_change: float = 0.1) -> DataFrame:
+    """Each SKU's effective net price per pricing unit by month, against the calendar month before.
+
+    The price is (cost + credits) / usage over the month's rows of a SKU id,
+    currency and unit (NULL without usage or cost). ``change`` is the
+    relative move from the previous calendar month, and ``large_change``
+    flags moves of at least ``min_change`` either way. Prices are joined to
+    the previous month's by key, so no window spans a SKU's whole history.
+    """
+    monthly = (
+        billing.where(is_valid_month(invoice_month()))
+        .groupBy(_month_col(), F.col("sku.id").alias("sku_id"), "currency", F.col("usage.pricing_unit").alias("unit"))
+        .agg(
+            money_sum("usage.amount_in_pricing_units").alias("amount"),
+            money_sum("cost").alias("gross"),
+            credit_sum().alias("credits"),
+        )
+    )
+    priced = monthly.select(
+        "invoice_month",
+        "sku_id",
+        "currency",
+        "unit",
+        F.when((F.col("amount") != 0) & F.col("gross").isNotNull(), ratio(F.col("gross") + F.col("credits"), F.col("amount"))).alias(
+            "unit_price"
+        ),
+    )
+    previous = priced.select(
+        _next_month(F.col("invoice_month")).alias("invoice_month"),
+        "sku_id",
+        "currency",
+        "unit",
+        F.col("unit_price").alias("previous_unit_price"),
+    )
+    both = null_safe_join(priced, previous, ["invoice_month", "sku_id", "currency", "unit"], how="left")
+    change = F.when(F.col("previous_unit_price") != 0, (F.col("unit_price") - F.col("previous_unit_price")) / F.abs(F.col("previous_unit_price")))
+    return both.select(
+        "invoice_month",
+        "sku_id",
+        "currency",
+        "unit",
+        "unit_price",
+        "previous_unit_price",
+        change.alias("change"),
+        F.coalesce(F.abs(change) >= F.lit(min_change), F.lit(False)).alias("large_change"),
+    )
