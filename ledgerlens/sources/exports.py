@@ -131,16 +131,6 @@ def billing_columns(obj: Column) -> list[Column]:
     ]
 
 
-def latest_deliveries(records: DataFrame) -> DataFrame:
-    """The latest delivery (greatest ``received_at``) of each (file_name, line_no).
-
-    One small group per line, aggregated map-side first, so a file holding
-    many lines never lands in one task.
-    """
-    latest = records.groupBy("file_name", "line_no").agg(F.max(F.struct("received_at", "record")).alias("_last"))
-    return latest.select("file_name", "line_no", F.col("_last.received_at").alias("received_at"), F.col("_last.record").alias("record"))
-
-
 def latest_checked(records: DataFrame, with_billing: bool = False) -> DataFrame:
     """The latest delivery of each line with its ``reason`` (NULL for a good line).
 
