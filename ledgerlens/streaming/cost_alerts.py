@@ -66,11 +66,10 @@ def alert_batch(state: VersionedTable, alerts_root: str, threshold: float = DEFA
     """A ``foreachBatch`` function: alerts for one micro-batch and the carried-over totals."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        committed = state.committed()
-        if batch_id in committed:
+        if state.is_committed(batch_id):
             return
-        earlier = [v for v in committed if v < batch_id]
-        previous = state.read(earlier[-1]) if earlier else None
+        earlier = state.latest_version(below=batch_id)
+        previous = None if earlier is None else state.read(earlier)
         # The batch's rows feed both the crossings and the new totals: read them once.
         rows = resource_rows(batch).persist()
         try:
@@ -79,7 +78,8 @@ def alert_batch(state: VersionedTable, alerts_root: str, threshold: float = DEFA
             if previous is not None:
                 crossings = null_safe_anti(crossings, previous.where("alerted"), KEYS)
             crossings = crossings.persist()
-            _alert_view(crossings).write.mode("overwrite").parquet(os.path.join(alerts_root, f"batch={batch_id:020d}"))
+            # The folder name carries the batch id, read back as the ``batch`` column.
+            _alert_view(crossings).write.mode("overwrite").parquet(os.path.join(alerts_root, f"batch={batch_id}"))
             sums = rows.groupBy(*KEYS).agg(F.coalesce(F.sum("cost"), zero()).alias("total"), F.lit(False).alias("alerted"))
             flagged = crossings.select(*KEYS, zero().alias("total"), F.lit(True).alias("alerted"))
             parts = [sums, flagged] if previous is None else [previous.select(*KEYS, "total", "alerted"), sums, flagged]
@@ -123,14 +123,19 @@ ALERT_DDL = (
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Alerts of every committed batch."""
+    """Alerts of every committed batch.
+
+    A batch's alerts count only once its totals are committed; alerts
+    written by a batch that failed before committing are left out (its
+    replay rewrites them).
+    """
     state = VersionedTable(spark, os.path.join(work_dir, "resource_totals"))
-    batches = state.committed()
-    if not batches:
+    committed = state.committed_versions()
+    if committed is None:
         return spark.createDataFrame([], ALERT_DDL)
-    root = os.path.join(work_dir, "alerts")
-    paths = [os.path.join(root, f"batch={b:020d}") for b in batches]
-    return spark.read.schema(ALERT_DDL).parquet(*paths)
+    alerts = spark.read.schema(ALERT_DDL + ", batch BIGINT").parquet(os.path.join(work_dir, "alerts"))
+    kept = alerts.join(committed, alerts["batch"] == committed["version"], "left_semi")
+    return kept.drop("batch")
 
 
 def run_cost_alerts(spark: SparkSession, source_path: str, work_dir: str, **options) -> DataFrame:

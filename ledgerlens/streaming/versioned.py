@@ -28,17 +28,29 @@ class VersionedTable:
     def _version_path(self, version: int) -> str:
         return os.path.join(self.root, f"version={version:020d}")
 
-    def committed(self) -> list[int]:
-        """Committed version numbers (the log holds one small row per version)."""
+    def _log_rows(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(self.log).select("version").distinct().collect()
+            return self.spark.read.parquet(self.log)
         except AnalysisException:
-            return []
-        return sorted(r.version for r in rows)
+            return None
+
+    def committed_versions(self) -> DataFrame | None:
+        """The commit log as a DataFrame of ``version`` (None before the first commit)."""
+        log = self._log_rows()
+        return None if log is None else log.select("version").distinct()
+
+    def is_committed(self, version: int) -> bool:
+        log = self._log_rows()
+        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
 
     def latest_version(self, below: int | None = None) -> int | None:
-        versions = [v for v in self.committed() if below is None or v < below]
-        return versions[-1] if versions else None
+        """The highest committed version (below ``below`` when given); the log is aggregated, not collected."""
+        log = self._log_rows()
+        if log is None:
+            return None
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        return log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """A committed version (the latest by default), or None if there is none yet."""
@@ -47,7 +59,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` and log it; returns False if that version was already committed."""
-        if version in self.committed():
+        if self.is_committed(version):
             return False
         df.write.mode("overwrite").parquet(self._version_path(version))
         marker = self.spark.createDataFrame([(version,)], "version bigint")

@@ -52,7 +52,7 @@ def test_replayed_batch_changes_nothing(spark, odd_billing, scratch):
     apply = service_totals.upsert_batch(table)
     apply(state, 0)
     apply(state.limit(3), 0)
-    assert table.committed() == [0]
+    assert table.is_committed(0) and table.latest_version() == 0
     assert table.read().count() == state.count()
 
 
