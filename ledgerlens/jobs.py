@@ -34,34 +34,42 @@ def _billing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cost_by_service(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Net cost (after credits) of each service and currency in one invoice month."""
     return reports.cost_by_service(_billing(spark, tables_dir), month)
 
 
 def compute_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, min_cost: float = 100) -> DataFrame:
+    """Compute Engine resources (SKU and exact label list) costing over ``min_cost`` after credits."""
     return reports.compute_costs(_billing(spark, tables_dir), month, min_cost)
 
 
 def storage_top_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, limit: int = 10) -> DataFrame:
+    """The ``limit`` most expensive Cloud Storage resources of a month, before credits."""
     return reports.storage_top_costs(_billing(spark, tables_dir), month, limit)
 
 
 def gke_cost_split(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Compute Engine net cost of a month, Kubernetes nodes and volumes against the rest."""
     return reports.gke_cost_split(_billing(spark, tables_dir), month)
 
 
 def network_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, min_cost: float = 100) -> DataFrame:
+    """SKUs whose description contains ``Network``, in any service, costing over ``min_cost`` before credits."""
     return reports.network_costs(_billing(spark, tables_dir), month, min_cost)
 
 
 def preemptible_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, min_cost: float = 100) -> DataFrame:
+    """Preemptible resources, in any service, costing over ``min_cost`` before credits, with usage."""
     return reports.preemptible_costs(_billing(spark, tables_dir), month, min_cost)
 
 
 def non_preemptible_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, min_cost: float = 100) -> DataFrame:
+    """Regular CPU and memory cost of a month per credit name, before and after that credit."""
     return reports.non_preemptible_costs(_billing(spark, tables_dir), month, min_cost)
 
 
 def report_display_columns(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The CPU and memory report of a month with its printed text as columns."""
     return display.report_display_columns(_billing(spark, tables_dir), month)
 
 
@@ -69,58 +77,72 @@ def report_display_columns(spark: SparkSession, tables_dir: str, month: str = DE
 
 
 def billing_line_items(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """One invoice month of nested billing rows as plain, named columns."""
     return blocks.billing_line_items(_billing(spark, tables_dir), month)
 
 
 def service_filter(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, service: str = "Cloud Storage") -> DataFrame:
+    """Billing rows of a month whose service description equals ``service`` exactly."""
     return blocks.service_filter(_billing(spark, tables_dir), month, service)
 
 
 def sku_contains_filter(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, text: str = "Network") -> DataFrame:
+    """Billing rows of a month whose SKU description contains ``text`` (case-sensitive)."""
     return blocks.sku_contains_filter(_billing(spark, tables_dir), month, text)
 
 
 def sku_match_filter(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Billing rows of a month whose SKU contains one of ``any_of`` and none of ``none_of``."""
     return blocks.sku_match_filter(_billing(spark, tables_dir), month)
 
 
 def label_key_flag(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Each billing row of a month with a three-valued flag: does a label key equal one of ``keys``."""
     return blocks.label_key_flag(_billing(spark, tables_dir), month)
 
 
 def exploded_credits(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """One row per credit of each billing row of a month; rows without credits appear once."""
     return blocks.exploded_credits(_billing(spark, tables_dir), month)
 
 
 def row_credit_total(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Each billing row of a month with the exact, unrounded sum of its own credits."""
     return blocks.row_credit_total(_billing(spark, tables_dir), month)
 
 
 def gross_and_net_cost(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Gross, credit and net cost of each service, SKU and currency in a month."""
     return blocks.gross_and_net_cost(_billing(spark, tables_dir), month)
 
 
 def usage_by_unit(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Usage of each SKU in a month per pricing unit; units are never mixed."""
     return blocks.usage_by_unit(_billing(spark, tables_dir), month)
 
 
 def credits_by_name(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Total credit of a month per credit name and currency; rows without credits fall under ''."""
     return blocks.credits_by_name(_billing(spark, tables_dir), month)
 
 
 def cost_by_labels(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Gross cost of a month per exact label list (order matters) and currency."""
     return blocks.cost_by_labels(_billing(spark, tables_dir), month)
 
 
 def nonzero_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """SKU totals of a month whose gross cost, rounded to cents, is not zero."""
     return blocks.nonzero_costs(_billing(spark, tables_dir), month)
 
 
 def costs_above_threshold(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, min_cost: float = 100) -> DataFrame:
+    """SKU totals of a month whose gross cost, rounded to cents, exceeds ``min_cost``."""
     return blocks.costs_above_threshold(_billing(spark, tables_dir), month, min_cost)
 
 
 def top_costs(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 10) -> DataFrame:
+    """The ``k`` most expensive resources (SKU, currency, label list) of a month by gross cost, ranked."""
     return blocks.top_costs(_billing(spark, tables_dir), month, k)
 
 
@@ -132,112 +154,139 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gke_cost_split_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kubernetes against other Compute Engine net cost for every well-formed invoice month."""
     return analytics.gke_cost_split_by_month(_billing(spark, tables_dir))
 
 
 def credit_totals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credits granted per invoice month, credit name (NULL its own group) and currency."""
     return analytics.credit_totals_by_month(_billing(spark, tables_dir))
 
 
 def cost_by_billing_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross, credit and net cost per invoice month, billing account and currency."""
     return analytics.cost_by_billing_account(_billing(spark, tables_dir))
 
 
 def cost_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net cost per invoice month, project (NULL for account-level charges) and currency."""
     return analytics.cost_by_project(_billing(spark, tables_dir))
 
 
 def cost_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net cost per invoice month, region (NULL for global SKUs) and currency."""
     return analytics.cost_by_region(_billing(spark, tables_dir))
 
 
 def negative_cost_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds and adjustments: rows with negative cost per month, service, SKU and currency."""
     return analytics.negative_cost_lines(_billing(spark, tables_dir))
 
 
 def invoice_vs_usage_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross cost by invoice month against the UTC calendar month in which usage started."""
     return analytics.invoice_vs_usage_month(_billing(spark, tables_dir))
 
 
 def daily_cost_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross cost per UTC usage date, service and currency over the whole table."""
     return analytics.daily_cost_by_service(_billing(spark, tables_dir))
 
 
 def late_cost_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost exported on or after the first day of the month after its invoice month, per month and currency."""
     return analytics.late_cost_by_month(_billing(spark, tables_dir))
 
 
 def effective_unit_price_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net cost per pricing unit of each SKU, month, currency and unit."""
     return analytics.effective_unit_price_by_sku(_billing(spark, tables_dir))
 
 
 def preemptible_share_of_compute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of Compute Engine gross cost that is preemptible, per month and currency."""
     return analytics.preemptible_share_of_compute(_billing(spark, tables_dir))
 
 
 def unlabeled_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross cost without any labels, and its share, per month, service and currency."""
     return analytics.unlabeled_cost_share(_billing(spark, tables_dir))
 
 
 def credit_coverage_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each service's monthly gross cost that its credits cover."""
     return analytics.credit_coverage_by_service(_billing(spark, tables_dir))
 
 
 def export_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and cost per invoice month, currency and band of export delay after usage ended."""
     return analytics.export_delay_profile(_billing(spark, tables_dir))
 
 
 def approx_distinct_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct resources (SKU, exact label list, currency) per month and service."""
     return analytics.approx_distinct_resources(_billing(spark, tables_dir))
 
 
 def approx_line_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line cost per SKU and currency."""
     return analytics.approx_line_cost_quantiles(_billing(spark, tables_dir))
 
 
 def approx_top_label_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label lists carried by at least ``min_share`` of a month's rows, with their row counts."""
     return analytics.approx_top_label_sets(_billing(spark, tables_dir))
 
 
 def month_over_month_service_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service's net cost per month beside the previous calendar month, with the change."""
     return analytics.month_over_month_service_change(_billing(spark, tables_dir))
 
 
 def label_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exact label key in use, with row and value counts and its spelling variants."""
     return analytics.label_key_inventory(_billing(spark, tables_dir))
 
 
 def project_top_skus(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 3) -> DataFrame:
+    """The ``k`` SKUs with the highest net cost in each project for a month."""
     return analytics.project_top_skus(_billing(spark, tables_dir), month, k)
 
 
 def top_resources_per_service(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 5) -> DataFrame:
+    """The ``k`` resources with the highest gross cost in each service for a month."""
     return analytics.top_resources_per_service(_billing(spark, tables_dir), month, k)
 
 
 def month_to_date_cost(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Running month-to-date gross cost per service and currency, day by day (UTC usage dates)."""
     return analytics.month_to_date_cost(_billing(spark, tables_dir), month)
 
 
 def cost_by_label_key_value(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Gross cost of a month per single label (key, value) and currency; a row counts under each of its pairs."""
     return analytics.cost_by_label_key_value(_billing(spark, tables_dir), month)
 
 
 def true_net_non_preemptible(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Regular CPU and memory cost of a month counted once per row: gross, credits and net."""
     return analytics.true_net_non_preemptible(_billing(spark, tables_dir), month)
 
 
 def cost_by_service_as_of(
     spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Net cost per service of a month as known at export time ``as_of``, beside today's figure."""
     return analytics.cost_by_service_as_of(_billing(spark, tables_dir), month, as_of)
 
 
 def list_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed USD cost of each catalogued SKU per month against amount times list price."""
     return analytics.list_price_deviation(_billing(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def sku_catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (SKU id, description) billed, against the catalog: unknown ids and differing descriptions."""
     return analytics.sku_catalog_conformance(_billing(spark, tables_dir), _catalog(spark, tables_dir))
 
 
@@ -249,18 +298,22 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-delivery lines that cannot become billing rows, each with the first reason it fails."""
     return exports.quarantine_export_records(_records(spark, tables_dir))
 
 
 def ingest_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-delivery lines that pass every check, parsed into the billing layout."""
     return exports.ingest_export_records(_records(spark, tables_dir))
 
 
 def merge_export_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All deliveries applied at once to an empty line table."""
     return exports.merge_export_redeliveries(_records(spark, tables_dir))
 
 
 def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: deliveries, lines and invalid lines of the latest delivery, and lines changed since the first."""
     return exports.export_file_summary(_records(spark, tables_dir))
 
 
@@ -282,11 +335,13 @@ def _work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def incremental_service_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process everything available in ``source_path`` and return the resulting totals."""
     source = table_path(tables_dir, "cost_lines")
     return service_totals.run_service_totals(spark, source, _work_dir(spark, "service-totals"))
 
 
 def streaming_cost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process everything available in ``source_path`` and return every alert raised."""
     source = table_path(tables_dir, "cost_lines")
     return cost_alerts.run_cost_alerts(spark, source, _work_dir(spark, "cost-alerts"))
 
@@ -295,11 +350,13 @@ def streaming_cost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every request, run the seven reports once per runnable month, and count their rows."""
     requests = read_table(spark, tables_dir, "report_requests")
     return runs.run_report_requests(requests, _billing(spark, tables_dir))
 
 
 def backfill_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of all seven reports for every well-formed month of the table."""
     return runs.backfill_monthly_reports(_billing(spark, tables_dir))
 
 
@@ -307,24 +364,30 @@ def backfill_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's net cost per service and currency from a least-squares trend over past months."""
     return insights.monthly_cost_forecast(_billing(spark, tables_dir))
 
 
 def daily_cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day of each service and project with its learned normal range and an anomaly flag."""
     return insights.daily_cost_anomalies(_billing(spark, tables_dir))
 
 
 def resource_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group resources into ``k`` clusters by the shape of their daily cost and usage."""
     return insights.resource_usage_clusters(_billing(spark, tables_dir))
 
 
 def cost_by_sku_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net cost per invoice month, catalog category and currency."""
     return analytics.cost_by_sku_category(_billing(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def project_credit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each project's monthly gross cost that credits cover (NULL project: account-level charges)."""
     return analytics.project_credit_coverage(_billing(spark, tables_dir))
 
 
 def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each SKU's effective net price per pricing unit by month, against the calendar month before."""
     return analytics.sku_price_changes(_billing(spark, tables_dir))
