@@ -335,13 +335,13 @@ def _work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def incremental_service_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Process everything available in ``source_path`` and return the resulting totals."""
+    """Stream the billing table through the running service totals and return the totals it ends with."""
     source = table_path(tables_dir, "cost_lines")
     return service_totals.run_service_totals(spark, source, _work_dir(spark, "service-totals"))
 
 
 def streaming_cost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Process everything available in ``source_path`` and return every alert raised."""
+    """Stream the billing table through the cost alerts and return every alert raised."""
     source = table_path(tables_dir, "cost_lines")
     return cost_alerts.run_cost_alerts(spark, source, _work_dir(spark, "cost-alerts"))
 
