@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY, as_money, cents, money_sum, zero
@@ -59,6 +59,20 @@ def in_month(month: str | None = None) -> Column:
     return invoice_month() == F.lit(resolve_month(month))
 
 
+def month_slice(billing: DataFrame, month: str | None = None) -> DataFrame:
+    """The rows of one invoice month.
+
+    Where the table also carries a top-level ``invoice_month`` column (as the
+    billing table written by the ingest does, partitioned by it), that
+    column is filtered too, so only that month's files are read.
+    """
+    m = resolve_month(month)
+    rows = billing.where(in_month(m))
+    if "invoice_month" in billing.columns:
+        rows = rows.where(F.col("invoice_month").cast("string") == F.lit(m))
+    return rows
+
+
 def service_is(name: str) -> Column:
     """Exact match on the service description; NULL never matches."""
     return F.col("service.description") == F.lit(name)

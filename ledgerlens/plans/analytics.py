@@ -19,12 +19,12 @@ from ledgerlens.functions.billing import (
     credit_sum,
     credit_total,
     gross_cost,
-    in_month,
     invoice_month,
     is_gke,
     is_valid_month,
     label_set,
     labels_json,
+    month_slice,
     net_cost,
     resolve_month,
     service_is,
@@ -293,7 +293,7 @@ def approx_top_label_sets(billing: DataFrame, min_share: float = 0.02) -> DataFr
 def project_top_skus(billing: DataFrame, month: str | None = None, k: int = 3) -> DataFrame:
     """The ``k`` SKUs with the highest net cost in each project for a month."""
     agg = (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(F.col("project.id").alias("project_id"), F.col("sku.description").alias("sku"), "currency")
         .agg(net_cost().alias("net_cost"))
         .where(F.col("net_cost").isNotNull())
@@ -306,7 +306,7 @@ def project_top_skus(billing: DataFrame, month: str | None = None, k: int = 3) -
 def top_resources_per_service(billing: DataFrame, month: str | None = None, k: int = 5) -> DataFrame:
     """The ``k`` resources with the highest gross cost in each service for a month."""
     agg = (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(
             F.col("service.description").alias("service"),
             F.col("sku.description").alias("sku"),
@@ -325,7 +325,7 @@ def top_resources_per_service(billing: DataFrame, month: str | None = None, k: i
 def month_to_date_cost(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Running month-to-date gross cost per service and currency, day by day (UTC usage dates)."""
     daily = (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(F.col("service.description").alias("service"), "currency", utc_date("usage_start_time").alias("usage_date"))
         .agg(money_sum_or_zero("cost").alias("day"))
     )
@@ -342,7 +342,7 @@ def month_to_date_cost(billing: DataFrame, month: str | None = None) -> DataFram
 
 def cost_by_label_key_value(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Gross cost of a month per single label (key, value) and currency; a row counts under each of its pairs."""
-    pairs = label_pairs(billing.where(in_month(month)), keep=["currency", "cost"])
+    pairs = label_pairs(month_slice(billing, month), keep=["currency", "cost"])
     agg = pairs.groupBy("key", "value", "currency").agg(_rows(), gross_cost().alias("total_cost"))
     return agg.select("key", "value", "currency", "rows", _d("total_cost"))
 
@@ -350,7 +350,7 @@ def cost_by_label_key_value(billing: DataFrame, month: str | None = None) -> Dat
 def true_net_non_preemptible(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Regular CPU and memory cost of a month counted once per row: gross, credits and net."""
     agg = (
-        billing.where(in_month(month) & cpu_and_memory())
+        month_slice(billing, month).where(cpu_and_memory())
         .groupBy(
             label_set().alias("label_set"),
             F.col("sku.description").alias("sku"),
@@ -386,7 +386,7 @@ def cost_by_service_as_of(billing: DataFrame, month: str | None = None, as_of: s
         close = F.add_months(F.to_date(F.lit(m + "01"), "yyyyMMdd"), 1)
         cutoff = utc_midnight(close) + F.expr("INTERVAL 8 HOURS")
     known = F.col("export_time") <= cutoff
-    agg = billing.where(in_month(m)).groupBy(F.col("service.description").alias("description"), "currency").agg(
+    agg = month_slice(billing, m).groupBy(F.col("service.description").alias("description"), "currency").agg(
         cents(
             F.coalesce(F.sum(F.when(known, as_money("cost"))), zero())
             + F.coalesce(F.sum(F.when(known, credit_total())), zero())

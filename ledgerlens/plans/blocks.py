@@ -22,9 +22,9 @@ from ledgerlens.functions.billing import (
     credit_total,
     gross_cost,
     has_label_key,
-    in_month,
     label_set,
     labels_json,
+    month_slice,
     net_cost,
     nonzero_cost,
     service_is,
@@ -45,7 +45,7 @@ def billing_line_items(billing: DataFrame, month: str | None = None) -> DataFram
     unchanged and repeats are kept; ``labels`` becomes compact JSON and
     ``n_credits`` counts the credit entries (0 for NULL).
     """
-    rows = require_fields(billing, list(REPORT_FIELDS) + ["sku.id"]).where(in_month(month))
+    rows = month_slice(require_fields(billing, list(REPORT_FIELDS) + ["sku.id"]), month)
     return rows.select(
         F.col("service.description").alias("service"),
         F.col("sku.description").alias("sku"),
@@ -72,14 +72,14 @@ def _selected_rows(rows: DataFrame) -> DataFrame:
 
 def service_filter(billing: DataFrame, month: str | None = None, service: str = "Cloud Storage") -> DataFrame:
     """Billing rows of a month whose service description equals ``service`` exactly."""
-    return _selected_rows(billing.where(in_month(month) & service_is(service)))
+    return _selected_rows(month_slice(billing, month).where(service_is(service)))
 
 
 def sku_contains_filter(billing: DataFrame, month: str | None = None, text: str = "Network") -> DataFrame:
     """Billing rows of a month whose SKU description contains ``text`` (case-sensitive)."""
     if not text:
         raise ValueError("text must not be empty")
-    return _selected_rows(billing.where(in_month(month) & sku_contains(text)))
+    return _selected_rows(month_slice(billing, month).where(sku_contains(text)))
 
 
 def sku_match_filter(
@@ -89,12 +89,12 @@ def sku_match_filter(
     none_of: Sequence[str] = (PREEMPTIBLE_TEXT,),
 ) -> DataFrame:
     """Billing rows of a month whose SKU contains one of ``any_of`` and none of ``none_of``."""
-    return _selected_rows(billing.where(in_month(month) & sku_matches(tuple(any_of), tuple(none_of))))
+    return _selected_rows(month_slice(billing, month).where(sku_matches(tuple(any_of), tuple(none_of))))
 
 
 def label_key_flag(billing: DataFrame, month: str | None = None, keys: Sequence[str] = GKE_LABEL_KEYS) -> DataFrame:
     """Each billing row of a month with a three-valued flag: does a label key equal one of ``keys``."""
-    return billing.where(in_month(month)).select(
+    return month_slice(billing, month).select(
         F.col("sku.id").alias("sku_id"),
         "cost",
         labels_json("labels").alias("labels"),
@@ -104,7 +104,7 @@ def label_key_flag(billing: DataFrame, month: str | None = None, keys: Sequence[
 
 def exploded_credits(billing: DataFrame, month: str | None = None) -> DataFrame:
     """One row per credit of each billing row of a month; rows without credits appear once."""
-    rows = billing.where(in_month(month))
+    rows = month_slice(billing, month)
     exploded = explode_credits(rows, keep=["sku", "cost", "currency"])
     return exploded.select(
         F.col("sku.id").alias("sku_id"),
@@ -118,7 +118,7 @@ def exploded_credits(billing: DataFrame, month: str | None = None) -> DataFrame:
 
 def row_credit_total(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Each billing row of a month with the exact, unrounded sum of its own credits."""
-    return billing.where(in_month(month)).select(
+    return month_slice(billing, month).select(
         F.col("sku.id").alias("sku_id"),
         "cost",
         to_double(credit_total()).alias("credit_total"),
@@ -128,7 +128,7 @@ def row_credit_total(billing: DataFrame, month: str | None = None) -> DataFrame:
 def gross_and_net_cost(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Gross, credit and net cost of each service, SKU and currency in a month."""
     agg = (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(F.col("service.description").alias("service"), F.col("sku.description").alias("sku"), "currency")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -151,7 +151,7 @@ def gross_and_net_cost(billing: DataFrame, month: str | None = None) -> DataFram
 def usage_by_unit(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Usage of each SKU in a month per pricing unit; units are never mixed."""
     agg = (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(F.col("sku.description").alias("sku"), F.col("usage.pricing_unit").alias("unit"))
         .agg(F.count(F.lit(1)).alias("rows"), usage_amount().alias("amount"))
     )
@@ -160,7 +160,7 @@ def usage_by_unit(billing: DataFrame, month: str | None = None) -> DataFrame:
 
 def credits_by_name(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Total credit of a month per credit name and currency; rows without credits fall under ''."""
-    exploded = explode_credits(billing.where(in_month(month)), keep=["currency"])
+    exploded = explode_credits(month_slice(billing, month), keep=["currency"])
     agg = exploded.groupBy("currency", credit_name_or_blank().alias("credit_name")).agg(
         F.count(F.lit(1)).alias("entries"),
         credit_amount().alias("credit_amount"),
@@ -171,7 +171,7 @@ def credits_by_name(billing: DataFrame, month: str | None = None) -> DataFrame:
 def cost_by_labels(billing: DataFrame, month: str | None = None) -> DataFrame:
     """Gross cost of a month per exact label list (order matters) and currency."""
     agg = (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(label_set().alias("label_set"), "currency")
         .agg(F.count(F.lit(1)).alias("rows"), gross_cost().alias("total_cost"))
     )
@@ -180,7 +180,7 @@ def cost_by_labels(billing: DataFrame, month: str | None = None) -> DataFrame:
 
 def _sku_totals(billing: DataFrame, month: str | None) -> DataFrame:
     return (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(F.col("sku.description").alias("sku"), "currency")
         .agg(gross_cost().alias("total_cost"))
     )
@@ -201,7 +201,7 @@ def costs_above_threshold(billing: DataFrame, month: str | None = None, min_cost
 def top_costs(billing: DataFrame, month: str | None = None, k: int = 10) -> DataFrame:
     """The ``k`` most expensive resources (SKU, currency, label list) of a month by gross cost, ranked."""
     agg = (
-        billing.where(in_month(month))
+        month_slice(billing, month)
         .groupBy(F.col("sku.description").alias("sku"), "currency", label_set().alias("label_set"))
         .agg(gross_cost().alias("total_cost"))
         .where(nonzero_cost())
