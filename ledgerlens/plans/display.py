@@ -46,7 +46,10 @@ def with_display_columns(report: DataFrame) -> DataFrame:
         out = out.withColumn("cost_text", F.concat(number_text("total_cost"), F.lit(" "), F.col("currency")))
     if {"amount", "unit"} <= cols:
         out = out.withColumn(
-            "usage_text", F.concat(number_text("amount"), F.lit(" "), F.coalesce(F.col("unit"), F.lit("null")), F.lit("s"))
+            "usage_text",
+            F.concat(
+                F.coalesce(number_text("amount"), F.lit("null")), F.lit(" "), F.coalesce(F.col("unit"), F.lit("null")), F.lit("s")
+            ),
         )
     if {"credit_name", "credit_amount", "currency"} <= cols:
         out = out.withColumn(

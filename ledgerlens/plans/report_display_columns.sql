@@ -24,7 +24,7 @@ SELECT labels, description, currency, unit, credit_name,
        array_to_string(list_transform(from_json(labels, '[{"key":"VARCHAR","value":"VARCHAR"}]'),
                                       lambda l: COALESCE(l.key, 'null') || ': ' || COALESCE(l.value, 'null') || chr(10)), '') AS labels_text,
        regexp_replace(regexp_replace(CAST(total_cost AS VARCHAR), '0+$', ''), '\.$', '') || ' ' || currency AS cost_text,
-       regexp_replace(regexp_replace(CAST(amount AS VARCHAR), '0+$', ''), '\.$', '') || ' ' || COALESCE(unit, 'null') || 's' AS usage_text,
+       COALESCE(regexp_replace(regexp_replace(CAST(amount AS VARCHAR), '0+$', ''), '\.$', ''), 'null') || ' ' || COALESCE(unit, 'null') || 's' AS usage_text,
        credit_name || chr(10) || regexp_replace(regexp_replace(CAST(credit_amount AS VARCHAR), '0+$', ''), '\.$', '') || ' ' || currency AS credit_text,
        CAST(cost_after_credit AS VARCHAR) || ' ' || currency AS cost_after_credit_text
 FROM r
