@@ -158,3 +158,15 @@ def test_missing_field_fails_early(spark):
     df = billing_frame(spark).drop("credits")
     with pytest.raises(ValueError, match="credits"):
         require_fields(df)
+
+
+def test_preemptible_and_regular_reports_share_no_sku(spark, data_root):
+    import os
+
+    from ledgerlens.sources.billing import load_billing
+
+    table = load_billing(spark, path=os.path.join(data_root, "sf0.01", "cost_lines.parquet"))
+    for month in ("202503", "202506", "202511"):
+        pre = {r.description for r in reports.preemptible_costs(table, month, min_cost=0).collect()}
+        regular = {r.description for r in reports.non_preemptible_costs(table, month, min_cost=0).collect()}
+        assert pre and regular and not (pre & regular)
