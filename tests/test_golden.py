@@ -170,3 +170,20 @@ def test_preemptible_and_regular_reports_share_no_sku(spark, data_root):
         pre = {r.description for r in reports.preemptible_costs(table, month, min_cost=0).collect()}
         regular = {r.description for r in reports.non_preemptible_costs(table, month, min_cost=0).collect()}
         assert pre and regular and not (pre & regular)
+
+
+def test_monthly_reports_from_a_rollup_equal_direct_ones(spark, data_root):
+    import os
+
+    from ledgerlens.functions.billing import month_slice
+    from ledgerlens.sources.billing import load_billing
+
+    table = load_billing(spark, path=os.path.join(data_root, "odd", "cost_lines.parquet"))
+    rollup = reports.cost_rollup(month_slice(table, "202506")).persist()
+    try:
+        shared = reports.monthly_reports(table, "202506", rollup=rollup)
+        direct = reports.monthly_reports(table, "202506")
+        for name in reports.REPORTS:
+            assert_same_rows(shared[name].collect(), direct[name].collect(), ordered=name == "storage_top_costs")
+    finally:
+        rollup.unpersist()
