@@ -18,6 +18,7 @@ from ledgerlens.functions.billing import (
     is_valid_month,
     label_set,
     labels_json,
+    month_slice,
     net_cost,
     nonzero_cost,
     resolve_month,
@@ -51,6 +52,7 @@ __all__ = [
     "label_set",
     "labels_json",
     "money_sum",
+    "month_slice",
     "money_sum_or_zero",
     "net_cost",
     "nonzero_cost",
