@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans.exports import line_table, merge_deliveries
-from ledgerlens.streaming.export_ingest import record_stream
+from ledgerlens.streaming.export_ingest import jsonl_stream, record_stream
 from ledgerlens.streaming.versioned import PartitionVersions
 
 STATE_DDL = (
@@ -59,12 +59,14 @@ def start_line_merge(
     landing: str,
     work_dir: str,
     *,
+    jsonl: bool = False,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start merging deliveries landing in ``landing`` into the line table under ``work_dir``."""
-    stream = record_stream(spark, landing, max_files_per_trigger)
+    """Start merging deliveries landing in ``landing`` (JSON-lines files, or Parquet line batches) into the line table."""
+    source = jsonl_stream if jsonl else record_stream
+    stream = source(spark, landing, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge_batch(line_state(spark, work_dir), buckets)).option(
         "checkpointLocation", os.path.join(work_dir, "checkpoint")
     )

@@ -118,3 +118,24 @@ def test_line_merge_stream_with_restart_equals_all_at_once(spark, records, scrat
     got = line_merge.read_line_table(spark, work)
     expected = exports.merge_export_redeliveries(records)
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_line_merge_reads_jsonl_redeliveries(spark, scratch):
+    from ledgerlens.streaming import line_merge
+
+    # Made-up export files: a delivery and a later redelivery of the same file under another folder.
+    landing = os.path.join(scratch, "landing")
+    name = "billing-export/A/2025-02-01/chunk-000-00002.jsonl"
+    first = os.path.join(landing, "d1", name)
+    os.makedirs(os.path.dirname(first))
+    with open(first, "w") as f:
+        f.write('{"a": 1}\n{"a": 2}\n')
+    os.utime(first, (time.time() - 3600, time.time() - 3600))
+    second = os.path.join(landing, "d2", name)
+    os.makedirs(os.path.dirname(second))
+    with open(second, "w") as f:
+        f.write('{"a": 1}\n{"a": 3}\n')
+    work = os.path.join(scratch, "lines")
+    line_merge.start_line_merge(spark, landing, work, jsonl=True, buckets=4).awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.record, r.deliveries, r.changed) for r in line_merge.read_line_table(spark, work).collect())
+    assert got == [(name, 1, '{"a": 1}', 2, False), (name, 2, '{"a": 3}', 2, True)]
