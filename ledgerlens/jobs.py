@@ -9,12 +9,10 @@ the query's parameters; without them a monthly job runs for
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import analytics, blocks, display, exports, insights, reports, runs
-from ledgerlens.session import ensure_checkpoint_dir, new_work_dir
+from ledgerlens.session import new_work_dir
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
 from ledgerlens.streaming import cost_alerts, service_totals
 
@@ -320,30 +318,16 @@ def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming jobs: each run processes what is available and returns the resulting table.
 
 
-def _work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's checkpoint and tables, under the session's checkpoint folder.
-
-    A local session without ``spark.checkpoint.dir`` gets a private temporary
-    folder; on a cluster the setting is required, since state must live
-    where every executor and a restarted driver can reach it.
-    """
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)):
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="ledgerlens-"))
-    return new_work_dir(spark, purpose)
-
-
 def incremental_service_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the billing table through the running service totals and return the totals it ends with."""
     source = table_path(tables_dir, "cost_lines")
-    return service_totals.run_service_totals(spark, source, _work_dir(spark, "service-totals"))
+    return service_totals.run_service_totals(spark, source, new_work_dir(spark, "service-totals"))
 
 
 def streaming_cost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the billing table through the cost alerts and return every alert raised."""
     source = table_path(tables_dir, "cost_lines")
-    return cost_alerts.run_cost_alerts(spark, source, _work_dir(spark, "cost-alerts"))
+    return cost_alerts.run_cost_alerts(spark, source, new_work_dir(spark, "cost-alerts"))
 
 
 # Monthly runs.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on. Timestamps in the export are UTC instants,
 # so the session clock is pinned to UTC; adaptive execution re-plans joins and
@@ -19,6 +19,9 @@ SESSION_CONF = {
 }
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlens", **conf: str) -> SparkSession:
     """Get or create a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
@@ -36,21 +39,24 @@ def apply_session_conf(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _setting(spark: SparkSession, key: str) -> str | None:
+    return spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that the driver and every executor can reach.
 
-    Streaming checkpoints, versioned state tables and lineage cuts all live
-    under it, so a lost executor or a restarted job finds them again.
+    This is ``spark.checkpoint.dir``, or a folder of the warehouse where that
+    is unset. Streaming checkpoints, versioned state tables and stored
+    intermediate tables all live under it, so a lost executor or a restarted
+    job finds them again.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    return value
+    return _setting(spark, "spark.checkpoint.dir") or os.path.join(_setting(spark, "spark.sql.warehouse.dir"), "ledgerlens-work")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Use the configured checkpoint folder, or ``default`` where none is configured."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    value = _setting(spark, "spark.checkpoint.dir")
     if not value:
         value = default
         spark.conf.set("spark.checkpoint.dir", value)
@@ -59,5 +65,26 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of one job."""
+    """A fresh folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared folder once and return it as read from there.
+
+    Use it for an intermediate result that several later steps read, or whose
+    rows must not be computed twice: a lost executor then costs a re-read, not
+    a new run of everything before. The shuffle files that made it are freed
+    at once, and Spark deletes the folder when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    freed = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, freed)
+    return spark.read.schema(df.schema).parquet(path)
