@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, language, licences, packing, personal, quality, sharding, simhash, spots, toxicity
-from ledgerlens.session import stored
 from ledgerlens.sources.billing import read_table
 
 N_SHARDS = 24
@@ -40,15 +39,24 @@ def identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(documents, known).withColumn("held_out", _held_out(4, 2)).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _following(ids: DataFrame) -> DataFrame:
-    """For each ``doc_id`` the next smaller one, and for the smallest the largest, as ``next_id``."""
-    ranged = stored(ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()), "document-order")
-    by_id = Window.orderBy("doc_id")
-    edges = ranged.groupBy("range").agg(F.max("doc_id").alias("last"))
-    largest = edges.agg(F.max("last")).first()[0]
-    edges = edges.select("range", F.coalesce(F.lag("last").over(Window.orderBy("range")), F.lit(largest)).alias("before"))
-    near = ranged.withColumn("next_id", F.lag("doc_id").over(by_id.partitionBy("range")))
-    return near.join(F.broadcast(edges), "range").withColumn("next_id", F.coalesce("next_id", "before")).drop("range", "before")
+def _with_next(documents: DataFrame) -> DataFrame:
+    """Add ``next_text``, the text of the next smaller ``doc_id``; the smallest gets that of the largest.
+
+    Ids are cut into ranges, a few per shuffle partition, and each text is sent
+    once to its range. The last document of a range also goes to the range
+    after it, whose first document needs it.
+    """
+    spark = documents.sparkSession
+    n_ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least, most = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+    least, width = least or 0, ((most or 0) - (least or 0)) // n_ranges + 1
+    own = F.floor((F.col("doc_id") - least) / width)
+    edges = documents.groupBy(own.alias("range")).agg(F.max("doc_id").alias("doc_id"))
+    after = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.lit(0).cast("long"))
+    guests = edges.select("doc_id", after.alias("after"))
+    places = F.array_compact(F.array(F.struct(own.alias("range"), F.lit(0).alias("home")), F.when(F.col("after").isNotNull(), F.struct(F.col("after").alias("range"), F.lit(-1).alias("home")))))
+    sent = documents.join(F.broadcast(guests), "doc_id", "left").select(*documents.columns, F.explode(places).alias("place")).select(*documents.columns, "place.*")
+    return sent.withColumn("next_text", F.lag("text").over(Window.partitionBy("range").orderBy("home", "doc_id"))).where("home = 0").drop("range", "home")
 
 
 def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,27 +64,30 @@ def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The last third of each text is replaced by the beginning of the next
     document (by descending id), and the fingerprint is compared with that of
-    the edited text and with that of the next document.
+    the edited text and with that of the next document. Rows without an id have
+    no place in that order and are left out.
     """
     text = F.coalesce("text", F.lit(""))
-    documents = _documents(spark, tables_dir).where("doc_id is not null").select("doc_id", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
-    order = _following(documents.select("doc_id", "n_chars"))
-    replaced = F.floor(F.col("n_chars") / 3).cast("int")
-
-    marked = documents.withColumn("spots", spots.spots("text")).repartition("doc_id")
-    wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("edited_id"), replaced.alias("taken"))
-    tails = marked.join(wanted, "doc_id").select(F.col("edited_id").alias("doc_id"), F.expr("substring(text, 1, taken)").alias("tail"), F.col("spots").alias("next_spots"))
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - replaced), F.col("tail"))
-    both = marked.join(tails, "doc_id").select("doc_id", "n_chars", "spots", "next_spots", edited.alias("edited"))
-    both = both.select("*", F.sha2("edited", 256).alias("edited_sha256"), spots.spots("edited").alias("edited_spots"))
-    return both.select(
+    documents = _documents(spark, tables_dir).where("doc_id is not null").select("doc_id", text.alias("text"))
+    replaced = "floor(char_length(text) / 3)"
+    edited = F.expr(f"concat(left(text, char_length(text) - {replaced}), left(next_text, {replaced}))")
+    both = _with_next(documents).withColumn("edited", edited)
+    made = both.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        spots.spots("text").alias("own"),
+        spots.spots("edited").alias("edited"),
+        spots.spots("next_text").alias("next"),
+    )
+    return made.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        spots.as_text("spots").alias("fingerprint"),
-        spots.as_text("edited_spots").alias("edited_fingerprint"),
-        spots.likeness("spots", "edited_spots").alias("near_edited"),
-        spots.likeness("spots", "next_spots").alias("near_next"),
+        spots.as_text("own").alias("fingerprint"),
+        spots.as_text("edited").alias("edited_fingerprint"),
+        spots.likeness("own", "edited").alias("near_edited"),
+        spots.likeness("own", "next").alias("near_next"),
     )
 
 
