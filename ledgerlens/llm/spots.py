@@ -21,7 +21,7 @@ SIMILARITY = 0.8
 
 # The most frequent function words of English, German, French and Spanish.
 ANCHORS = (
-    "the of and to in is that for it was on be with as by at this from or an are "
+    "the of and to a in is that for it was on be with as by at this from or an are "
     "der die das und den von zu mit sich des auf für ist im dem nicht ein eine "
     "le la les du de et en un une que qui par pour sur dans avec au "
     "el los las del se con una su para es al y"
