@@ -3,7 +3,7 @@
 Costs, credits and usage arrive as doubles. A sum of doubles depends on the
 order of addition, and so on how the data happens to be partitioned. Every
 sum here is taken over decimals instead: each value is cast to ``MONEY``
-(nine fractional digits, fifteen integral ones), summed exactly, rounded half
+(fifteen fractional digits, twelve integral ones), summed exactly, rounded half
 away from zero to two places and only then turned back into a double.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(24, 9)
+MONEY = DecimalType(27, 15)
 
 
 def zero() -> Column:

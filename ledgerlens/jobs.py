@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, blocks, display, exports, insights, reports, runs
-from ledgerlens.session import new_work_dir
+from ledgerlens.plans import accounts, analytics, blocks, display, exports, insights, reports, runs
+from ledgerlens.session import apply_session_conf, new_work_dir
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
 from ledgerlens.streaming import cost_alerts, service_totals
 
@@ -292,7 +292,7 @@ def sku_catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "export_records")
+    return read_table(apply_session_conf(spark), tables_dir, "export_records")
 
 
 def quarantine_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,14 +334,42 @@ def streaming_cost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check every request, run the seven reports once per runnable month, and count their rows."""
+    """Check every request, run and store the seven reports once per runnable month, and count their rows."""
     requests = read_table(spark, tables_dir, "report_requests")
-    return runs.run_report_requests(requests, _billing(spark, tables_dir))
+    return runs.run_report_requests(requests, _billing(spark, tables_dir), output_root=new_work_dir(spark, "requested-reports"))
 
 
 def backfill_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of all seven reports for every well-formed month of the table."""
-    return runs.backfill_monthly_reports(_billing(spark, tables_dir))
+    """Store all seven reports for every well-formed month of the table and count their rows."""
+    return runs.backfill_monthly_reports(_billing(spark, tables_dir), new_work_dir(spark, "monthly-reports"))
+
+
+def monthly_reports(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Run and store the seven reports of one month and return every row with its printed text."""
+    return accounts.stored_monthly_reports(_billing(spark, tables_dir), month, new_work_dir(spark, "monthly-reports"))
+
+
+# Cleaning and allocating the bill.
+
+
+def remove_reexported_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the billing table without repeated rows, and show per month what the repeats had added."""
+    return accounts.remove_reexported_rows(_billing(spark, tables_dir), new_work_dir(spark, "clean-cost-lines"))
+
+
+def project_chargeback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's own net cost and its share of the account-level charges, per month."""
+    return accounts.project_chargeback(_billing(spark, tables_dir))
+
+
+def preemptible_savings(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """What each regular resource of a month would save on the preemptible SKU of its kind."""
+    return accounts.preemptible_savings(_billing(spark, tables_dir), _catalog(spark, tables_dir), month)
+
+
+def credit_expiry_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each credit's monthly use falls in the month's last seven days."""
+    return accounts.credit_expiry_exposure(_billing(spark, tables_dir))
 
 
 # Forecasts, anomalies and clusters.

@@ -191,7 +191,7 @@ def preemptible_share_of_compute(billing: DataFrame) -> DataFrame:
 
 def unlabeled_cost_share(billing: DataFrame) -> DataFrame:
     """Gross cost without any labels, and its share, per month, service and currency."""
-    unlabeled = F.coalesce(F.size("labels"), F.lit(0)) == 0
+    unlabeled = F.coalesce(F.array_size("labels"), F.lit(0)) == 0
     agg = billing.groupBy(_month_col(), F.col("service.description").alias("service"), "currency").agg(
         money_sum("cost").alias("total"),
         F.coalesce(F.sum(F.when(unlabeled, as_money("cost"))), zero()).alias("unlabeled"),
@@ -460,8 +460,7 @@ def label_key_inventory(billing: DataFrame) -> DataFrame:
 
 # Against the SKU catalog.
 
-_AMOUNT = DecimalType(22, 9)
-_PRICE = DecimalType(15, 6)
+_PRICE = DecimalType(18, 12)
 
 
 def _catalog(sku_catalog: DataFrame, cols: list[str]) -> DataFrame:
@@ -476,7 +475,7 @@ def list_price_deviation(billing: DataFrame, sku_catalog: DataFrame) -> DataFram
         money_sum_or_zero("usage.amount_in_pricing_units").alias("amount"), money_sum_or_zero("cost").alias("billed")
     )
     priced = join_small(agg, catalog, "sku_id")
-    list_cost = F.col("amount").cast(_AMOUNT) * F.col("list_price_usd").cast(_PRICE)
+    list_cost = F.col("amount") * F.col("list_price_usd").cast(_PRICE)
     priced = priced.withColumn("list_cost", list_cost)
     return priced.select(
         "invoice_month",

@@ -55,7 +55,7 @@ def billing_line_items(billing: DataFrame, month: str | None = None) -> DataFram
         F.col("usage.amount_in_pricing_units").alias("amount"),
         F.col("usage.pricing_unit").alias("unit"),
         labels_json("labels").alias("labels"),
-        F.coalesce(F.size("credits"), F.lit(0)).cast("int").alias("n_credits"),
+        F.coalesce(F.array_size("credits"), F.lit(0)).cast("int").alias("n_credits"),
         F.col("invoice.month").alias("invoice_month"),
     )
 

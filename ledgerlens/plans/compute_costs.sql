@@ -2,8 +2,8 @@
 SELECT CAST(total_cost AS DOUBLE) AS total_cost, currency, description, labels, CAST(amount AS DOUBLE) AS amount, unit
 FROM (
   SELECT currency, sku.description AS description, COALESCE(CAST(to_json(labels) AS VARCHAR), '[]') AS labels, usage.pricing_unit AS unit,
-         ROUND(SUM(CAST(cost AS DECIMAL(24,9))) + SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(24,9)))), 0)), 2) AS total_cost,
-         ROUND(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(24,9))), 2) AS amount
+         ROUND(SUM(CAST(cost AS DECIMAL(27,15))) + SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(27,15)))), 0)), 2) AS total_cost,
+         ROUND(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(27,15))), 2) AS amount
   FROM cost_lines
   WHERE invoice.month = '@month' AND service.description = 'Compute Engine'
   GROUP BY 1, 2, 3, 4

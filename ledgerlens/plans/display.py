@@ -43,7 +43,7 @@ def with_display_columns(report: DataFrame) -> DataFrame:
     if "labels" in cols:
         out = out.withColumn("labels_text", labels_text("labels"))
     if {"total_cost", "currency"} <= cols:
-        out = out.withColumn("cost_text", F.concat(number_text("total_cost"), F.lit(" "), F.col("currency")))
+        out = out.withColumn("cost_text", F.concat(F.coalesce(number_text("total_cost"), F.lit("null")), F.lit(" "), F.coalesce("currency", F.lit("null"))))
     if {"amount", "unit"} <= cols:
         out = out.withColumn(
             "usage_text",

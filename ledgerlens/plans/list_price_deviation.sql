@@ -4,10 +4,10 @@ SELECT invoice_month, sku_id, CAST(ROUND(amount, 2) AS DOUBLE) AS amount, CAST(R
        CASE WHEN list_cost <> 0 THEN CAST(billed AS DOUBLE) / CAST(list_cost AS DOUBLE) END AS ratio
 FROM (
   SELECT b.invoice_month, b.sku_id, b.amount, b.billed,
-         CAST(b.amount AS DECIMAL(22,9)) * CAST(c.list_price_usd AS DECIMAL(15,6)) AS list_cost
+         CAST(b.amount AS DECIMAL(22,10)) * CAST(c.list_price_usd AS DECIMAL(16,10)) AS list_cost
   FROM (
     SELECT invoice.month AS invoice_month, sku.id AS sku_id,
-           COALESCE(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(24,9))), 0) AS amount, COALESCE(SUM(CAST(cost AS DECIMAL(24,9))), 0) AS billed
+           COALESCE(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(27,15))), 0) AS amount, COALESCE(SUM(CAST(cost AS DECIMAL(27,15))), 0) AS billed
     FROM cost_lines WHERE currency = 'USD' GROUP BY 1, 2
   ) b
   JOIN sku_catalog c ON b.sku_id = c.sku_id

@@ -5,9 +5,9 @@ SELECT labels, CAST(total_cost AS DOUBLE) AS total_cost, currency, description,
 FROM (
   SELECT COALESCE(CAST(to_json(labels) AS VARCHAR), '[]') AS labels, sku.description AS description, currency, usage.pricing_unit AS unit,
          COALESCE(credit.name, '') AS credit_name,
-         ROUND(SUM(CAST(cost AS DECIMAL(24,9))), 2) AS total_cost,
-         ROUND(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(24,9))), 2) AS amount,
-         ROUND(SUM(COALESCE(CAST(credit.amount AS DECIMAL(24,9)), 0)), 2) AS credit_amount
+         ROUND(SUM(CAST(cost AS DECIMAL(27,15))), 2) AS total_cost,
+         ROUND(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(27,15))), 2) AS amount,
+         ROUND(SUM(COALESCE(CAST(credit.amount AS DECIMAL(27,15)), 0)), 2) AS credit_amount
   FROM (
     SELECT labels, sku, currency, usage, cost, UNNEST(CASE WHEN len(credits) > 0 THEN credits ELSE [NULL::STRUCT(name VARCHAR, amount DOUBLE)] END) AS credit
     FROM cost_lines

@@ -163,10 +163,17 @@ def monthly_row_counts(reports: dict[str, DataFrame], months: DataFrame) -> Data
     return out
 
 
-def backfill_monthly_reports(billing: DataFrame) -> DataFrame:
-    """Row counts of all seven reports for every well-formed month of the table."""
+def backfill_monthly_reports(billing: DataFrame, output_root: str | None = None) -> DataFrame:
+    """Row counts of all seven reports for every well-formed month of the table.
+
+    With ``output_root`` the reports are stored there by month first
+    (``store_backfill``), and the stored rows are counted.
+    """
     months = table_months(billing)
-    return monthly_row_counts(reports_by_month(billing, months), months)
+    if output_root is None:
+        return monthly_row_counts(reports_by_month(billing, months), months)
+    store_backfill(billing, output_root, months_per_run=12)
+    return monthly_row_counts(read_reports(billing.sparkSession, output_root), months)
 
 
 def _done_months(spark: SparkSession, log: str) -> set[str]:
@@ -181,13 +188,14 @@ def store_backfill(billing: DataFrame, output_root: str, months_per_run: int = 3
 
     Months are processed a few at a time; once all seven reports of a group
     are written, its months are added to a log, so a restarted backfill
-    continues with the months not yet written. The month list itself is
+    continues with the months not yet written. Months that are named are
+    always written anew. The month list itself is
     small (twelve per year) and is brought to the driver to plan the groups.
     """
     spark = billing.sparkSession
     log = os.path.join(output_root, "_done_months")
     wanted = sorted(months) if months is not None else sorted(r.invoice_month for r in table_months(billing).collect())
-    done = _done_months(spark, log)
+    done = _done_months(spark, log) if months is None else set()
     pending = [m for m in wanted if m not in done]
     for i in range(0, len(pending), months_per_run):
         group = pending[i : i + months_per_run]

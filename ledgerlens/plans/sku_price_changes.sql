@@ -1,8 +1,8 @@
 -- Effective net unit price per SKU, currency, unit and month against the calendar month before.
 WITH monthly AS (
   SELECT invoice.month AS invoice_month, sku.id AS sku_id, currency, usage.pricing_unit AS unit,
-         SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(24,9))) AS amount,
-         SUM(CAST(cost AS DECIMAL(24,9))) AS gross, SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(24,9)))), 0)) AS credits
+         SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(27,15))) AS amount,
+         SUM(CAST(cost AS DECIMAL(27,15))) AS gross, SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(27,15)))), 0)) AS credits
   FROM cost_lines
   WHERE regexp_full_match(invoice.month, '[0-9]{4}(0[1-9]|1[0-2])')
   GROUP BY 1, 2, 3, 4

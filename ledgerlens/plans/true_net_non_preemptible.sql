@@ -1,9 +1,9 @@
 -- Regular CPU and memory cost of a month once per row: gross, credits and net.
 SELECT COALESCE(CAST(to_json(labels) AS VARCHAR), '[]') AS labels, sku.description AS sku, currency, usage.pricing_unit AS unit,
-       CAST(ROUND(SUM(CAST(cost AS DECIMAL(24,9))), 2) AS DOUBLE) AS gross_cost,
-       CAST(ROUND(SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(24,9)))), 0)), 2) AS DOUBLE) AS credit_total,
-       CAST(ROUND(SUM(CAST(cost AS DECIMAL(24,9))) + SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(24,9)))), 0)), 2) AS DOUBLE) AS net_cost,
-       CAST(ROUND(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(24,9))), 2) AS DOUBLE) AS amount
+       CAST(ROUND(SUM(CAST(cost AS DECIMAL(27,15))), 2) AS DOUBLE) AS gross_cost,
+       CAST(ROUND(SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(27,15)))), 0)), 2) AS DOUBLE) AS credit_total,
+       CAST(ROUND(SUM(CAST(cost AS DECIMAL(27,15))) + SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(27,15)))), 0)), 2) AS DOUBLE) AS net_cost,
+       CAST(ROUND(SUM(CAST(usage.amount_in_pricing_units AS DECIMAL(27,15))), 2) AS DOUBLE) AS amount
 FROM cost_lines
 WHERE invoice.month = '@month'
   AND NOT contains(sku.description, 'Preemptible')

@@ -16,6 +16,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object that repeats a key is valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

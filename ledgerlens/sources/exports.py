@@ -57,15 +57,16 @@ def _array_or_null(t: Column) -> Column:
 def parsed_object(record: Column) -> Column:
     """The record as a VARIANT object, or NULL unless it is exactly one JSON object.
 
-    The line is wrapped as ``[line,0]`` before parsing: one object then gives
-    a two-element array ending in 0, while trailing text or a second object
-    either fails to parse or changes the element count.
+    The line is wrapped as ``[line,"digest of the line"]`` before parsing: one
+    object then gives an array of two that ends in the digest. Text after the
+    object can't imitate that, since it would have to hold its own digest.
     """
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), record, F.lit(",0]")))
+    digest = F.sha2(record, 256)
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), record, F.lit(',"'), digest, F.lit('"]')))
     first = _get(wrapped, "$[0]")
     ok = (
         F.call_function("schema_of_variant", first).startswith("OBJECT")
-        & (_typed(wrapped, "$[1]", "int") == 0)
+        & (_typed(wrapped, "$[1]", "string") == digest)
         & _get(wrapped, "$[2]").isNull()
     )
     return F.when(ok, first)

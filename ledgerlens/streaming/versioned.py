@@ -139,7 +139,8 @@ class PartitionVersions:
         if self.is_committed(version):
             return False
         target = os.path.join(self.root, f"v={version:020d}")
-        df.write.mode("overwrite").partitionBy(self.column).parquet(target)
+        # Static mode also clears partitions that a run left here when it stopped before its log entry.
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(self.column).parquet(target)
         written = self.spark.read.schema(self.full_schema).parquet(target).groupBy(self.column).count().collect() if values else []
         # Partition values come back type-inferred (a month reads as a number), so compare them as text.
         counts = {str(r[self.column]): r["count"] for r in written}
