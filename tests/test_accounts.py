@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import accounts, analytics, reports
+from ledgerlens.plans import accounts, analytics, insights, reports
 from ledgerlens.sources.billing import BILLING_DDL
 from ledgerlens.sources.exports import parsed_object
 from ledgerlens.streaming.versioned import PartitionVersions
@@ -109,3 +109,19 @@ def test_last_week_of_a_credit(bill):
         {"credits": [("c", -3.0)], "invoice": ("202513",)},
     )
     assert [tuple(r) for r in accounts.credit_expiry_exposure(rows).collect()] == [("202506", "c", "USD", 3, -4.0, -3.0, 0.75)]
+
+
+def test_forecast_is_for_the_month_after_the_table(bill):
+    line = [{"cost": 10.0 * m, "invoice": (f"2025{m:02d}",), "service": ("s", None)} for m in range(1, 5)]
+    old = {"cost": 7.0, "invoice": ("202502",), "currency": "EUR"}
+    found = {r.currency: r for r in insights.monthly_cost_forecast(bill(*line, old)).collect()}
+    usd, eur = found["USD"], found["EUR"]
+    assert (usd.forecast_month, usd.forecast_net_cost, usd.held_out_forecast, usd.held_out_error) == ("202505", 50.0, 40.0, 0.0)
+    assert (eur.forecast_month, eur.last_month, eur.forecast_net_cost, eur.held_out_forecast) == ("202505", "202502", 7.0, None)
+
+
+def test_a_jump_after_flat_days_is_an_anomaly(bill):
+    days = [{"cost": 10.0, "usage_start_time": datetime(2025, 6, day)} for day in range(1, 29)]
+    rows = bill(*days, {"cost": 100_000.0, "usage_start_time": datetime(2025, 6, 29)})
+    flagged = insights.daily_cost_anomalies(rows).where("is_anomaly").collect()
+    assert {(r.dimension, r.usage_date.day) for r in flagged} == {("service", 29), ("project", 29)}
