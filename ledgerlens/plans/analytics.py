@@ -483,7 +483,8 @@ def list_price_deviation(billing: DataFrame, sku_catalog: DataFrame) -> DataFram
         to_double(cents(F.col("amount"))).alias("amount"),
         to_double(cents(F.col("billed"))).alias("billed_cost"),
         to_double(cents(F.col("list_cost"))).alias("list_cost"),
-        ratio(F.col("billed"), F.col("list_cost")).alias("ratio"),
+        # Spark cuts the exact product to eight decimals, too few for the ratio of small costs.
+        ratio(F.col("billed"), to_double(F.col("amount")) * F.col("list_price_usd")).alias("ratio"),
     )
 
 

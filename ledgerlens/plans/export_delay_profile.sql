@@ -1,6 +1,6 @@
 -- Rows and cost per month, currency and export delay band.
 SELECT invoice_month, currency, band, COUNT(*) AS rows,
-       CAST(ROUND(COALESCE(SUM(CAST(cost AS DECIMAL(27,15))), 0), 2) AS DOUBLE) AS total_cost
+       CAST(ROUND(COALESCE(SUM(CAST(CAST(cost AS VARCHAR) AS DECIMAL(27,15))), 0), 2) AS DOUBLE) AS total_cost
 FROM (
   SELECT invoice.month AS invoice_month, currency, cost,
          CASE WHEN d >= 720 * 3600000000 THEN '30d_or_more'

@@ -4,7 +4,7 @@ FROM (
   SELECT service, sku, labels, currency, CAST(total AS DOUBLE) AS total_cost,
          ROW_NUMBER() OVER (PARTITION BY service ORDER BY total DESC, sku ASC NULLS FIRST, labels ASC NULLS FIRST, currency ASC NULLS FIRST) AS rank
   FROM (
-    SELECT service.description AS service, sku.description AS sku, COALESCE(CAST(to_json(labels) AS VARCHAR), '[]') AS labels, currency, ROUND(SUM(CAST(cost AS DECIMAL(27,15))), 2) AS total
+    SELECT service.description AS service, sku.description AS sku, COALESCE(CAST(to_json(labels) AS VARCHAR), '[]') AS labels, currency, ROUND(SUM(CAST(CAST(cost AS VARCHAR) AS DECIMAL(27,15))), 2) AS total
     FROM cost_lines WHERE invoice.month = '@month' GROUP BY 1, 2, 3, 4
   )
   WHERE total <> 0
