@@ -1,33 +1,10 @@
-"""Joins whose small side is checked before it is broadcast."""
+"""Joins on keys that may be NULL."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows shipped to every executor as a broadcast side.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` to a side expected to be small.
-
-    The small side is counted first; it is broadcast only when it holds at
-    most ``max_rows`` rows, and otherwise joined by a shuffle like any other
-    table, so an unexpectedly large dimension cannot exhaust executor memory.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on=on, how=how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals over time that stay distributed when one key is very large."""
+"""Running totals over time."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import zero
-from ledgerlens.operators.joins import null_safe_join
 
 
 def first_crossing(
@@ -19,44 +18,26 @@ def first_crossing(
     threshold: float,
     *,
     start: DataFrame | None = None,
-    block: str = "hour",
 ) -> DataFrame:
     """For each key, the earliest time at which the running total of ``amount_col`` exceeds ``threshold``.
 
     The running total at time t sums every row of the key with time <= t
     (rows sharing a time enter together; NULL amounts count as 0), plus the
-    key's ``_start`` total from ``start`` when given (totals carried over
-    from earlier data, e.g. earlier micro-batches). Returns
-    ``keys``, ``crossed_at`` and ``total_at_crossing`` for keys that cross.
-
-    A window over all rows of one key would put a hot key into one task, so
-    the prefix sum is taken in two levels: time is cut into blocks
-    (``date_trunc(block)``), a window over each key's block totals gives the
-    total before each block, and a window within each (key, block) adds the
-    running part inside the block.
+    key's ``_start`` total from ``start`` when given. Rows without a time
+    belong to no total. Returns ``keys``, ``crossed_at`` and
+    ``total_at_crossing`` for keys that cross.
+
+    Rows are summed per key and time first, before and after the shuffle, so a
+    key brings one row per distinct time to its window however many rows it has.
     """
-    k = [F.col(c) for c in keys]
-    amount = F.coalesce(F.col(amount_col), zero())
-    rows = df.select(*k, F.col(time_col).alias("_t"), amount.alias("_amt"))
-    # A running total can only exceed the threshold if the key's start plus its positive
-    # amounts does; keys that cannot are dropped before any window runs.
-    reach = rows.groupBy(*keys).agg(F.sum(F.when(F.col("_amt") > 0, F.col("_amt")).otherwise(zero())).alias("_reach"))
-    if start is not None:
-        reach = null_safe_join(reach, start.select(*keys, "_start"), list(keys), how="left")
-        reach = reach.withColumn("_reach", F.col("_reach") + F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
-    possible = reach.where(F.col("_reach") > F.lit(threshold)).drop("_reach")
-    rows = null_safe_join(rows, possible, list(keys), how="left_semi")
-    rows = rows.withColumn("_block", F.date_trunc(block, "_t"))
-    per_block = rows.groupBy(*keys, "_block").agg(F.sum("_amt").alias("_block_amt"))
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_block_amt").over(before), F.lit(0))).drop("_block_amt")
+    amount = F.coalesce(F.col(amount_col), zero()).alias("_amount")
+    rows = df.where(F.col(time_col).isNotNull()).select(*keys, F.col(time_col).alias("_t"), amount)
     if start is not None:
-        offsets = null_safe_join(offsets, start.select(*keys, "_start"), list(keys), how="left")
-        offsets = offsets.withColumn("_offset", F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
-    joined = null_safe_join(rows, offsets, list(keys) + ["_block"])
-    # A RANGE frame takes rows sharing an export time together, as one step of the total.
-    inside = Window.partitionBy(*keys, "_block").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
-    running = joined.withColumn("_running", F.col("_offset") + F.sum("_amt").over(inside))
-    crossed = running.where(F.col("_running") > F.lit(threshold))
-    first = crossed.groupBy(*keys).agg(F.min_by(F.struct("_t", "_running"), "_t").alias("_first"))
+        # A NULL time sorts first, so the start total is part of every later one.
+        before = F.lit(None).cast(rows.schema["_t"].dataType).alias("_t")
+        rows = rows.unionByName(start.select(*keys, before, F.col("_start").alias("_amount")))
+    steps = rows.groupBy(*keys, "_t").agg(F.sum("_amount").alias("_amount"))
+    running = steps.withColumn("_running", F.sum("_amount").over(Window.partitionBy(*keys).orderBy("_t")))
+    crossed = running.where(F.col("_t").isNotNull() & (F.col("_running") > F.lit(threshold)))
+    first = crossed.groupBy(*keys).agg(F.min(F.struct("_t", "_running")).alias("_first"))
     return first.select(*keys, F.col("_first._t").alias("crossed_at"), F.col("_first._running").alias("total_at_crossing"))

@@ -33,7 +33,7 @@ from ledgerlens.functions.billing import (
 )
 from ledgerlens.functions.clock import utc_date, utc_instant, utc_midnight, utc_month_text
 from ledgerlens.functions.money import as_money, cents, money_sum, money_sum_or_zero, ratio, to_double, zero
-from ledgerlens.operators.joins import join_small, null_safe_join
+from ledgerlens.operators.joins import null_safe_join
 from ledgerlens.operators.labels import label_keys, label_pairs
 from ledgerlens.operators.ranking import cost_order, top_k_per_group
 
@@ -474,7 +474,7 @@ def list_price_deviation(billing: DataFrame, sku_catalog: DataFrame) -> DataFram
     agg = usd.groupBy("invoice_month", "sku_id").agg(
         money_sum_or_zero("usage.amount_in_pricing_units").alias("amount"), money_sum_or_zero("cost").alias("billed")
     )
-    priced = join_small(agg, catalog, "sku_id")
+    priced = agg.join(catalog, "sku_id")
     list_cost = F.col("amount") * F.col("list_price_usd").cast(_PRICE)
     priced = priced.withColumn("list_cost", list_cost)
     return priced.select(
@@ -494,7 +494,7 @@ def sku_catalog_conformance(billing: DataFrame, sku_catalog: DataFrame) -> DataF
         _rows(), F.min("usage_start_time").alias("first_usage"), F.max("usage_start_time").alias("last_usage")
     )
     catalog = _catalog(sku_catalog, ["sku_id", "sku_description"]).withColumn("_known", F.lit(True))
-    joined = join_small(pairs, catalog, "sku_id", "left")
+    joined = pairs.join(catalog, "sku_id", "left")
     return joined.select(
         "sku_id",
         "description",
@@ -515,10 +515,12 @@ def cost_by_sku_category(billing: DataFrame, sku_catalog: DataFrame) -> DataFram
     category, so the categories of a month add up to its whole bill.
     """
     catalog = _catalog(sku_catalog, ["sku_id", "category"])
-    rows = billing.select(_month_col(), F.col("sku.id").alias("sku_id"), "currency", "cost", "credits")
-    joined = join_small(rows, catalog, "sku_id", "left")
-    agg = joined.groupBy("invoice_month", "category", "currency").agg(
-        _rows(), gross_cost().alias("gross_cost"), net_cost().alias("net_cost")
+    by_sku = billing.groupBy(_month_col(), F.col("sku.id").alias("sku_id"), "currency").agg(
+        _rows(), money_sum("cost").alias("cost"), credit_sum().alias("credits")
+    )
+    cost, credits = F.sum("cost"), F.sum("credits")
+    agg = by_sku.join(catalog, "sku_id", "left").groupBy("invoice_month", "category", "currency").agg(
+        F.sum("rows").alias("rows"), cents(cost).alias("gross_cost"), cents(cost + credits).alias("net_cost")
     )
     return agg.select("invoice_month", "category", "currency", "rows", _d("gross_cost"), _d("net_cost"))
 

@@ -6,33 +6,40 @@ or before t (credits ignored). The alert carries the first export time at
 which the total exceeds the threshold and the total at that moment; a later
 fall below the threshold neither withdraws nor repeats it.
 
-As a stream (rows arriving in export-time order), each micro-batch computes
-crossings from the totals carried over from earlier batches, appends new
-alerts, and commits the updated totals and alerted flags to a versioned
-state table. Alerts of a batch are written to that batch's own partition,
-so a replayed batch rewrites the same alerts instead of adding copies.
+As a stream, the state keeps what each quiet resource cost per export time, so
+rows that arrive late take their place in time: an alert not yet raised is the
+same as over the whole table at once. A resource that has alerted keeps one row.
+The state is split by month, and a micro-batch rewrites only the months it
+touches. A batch's alerts are written to a folder of its own from the
+committed state, so a replayed batch rewrites the same alerts.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.billing import invoice_month, label_set, labels_json
-from ledgerlens.functions.money import MONEY, as_money, cents, to_double, zero
+from ledgerlens.functions.billing import invoice_month, is_valid_month, label_set, labels_json
+from ledgerlens.functions.money import as_money, cents, to_double
 from ledgerlens.operators.running import first_crossing
 from ledgerlens.streaming.source import billing_stream
-from ledgerlens.streaming.versioned import VersionedTable, null_safe_anti
+from ledgerlens.streaming.versioned import PartitionVersions
 
 KEYS = ["invoice_month", "service", "sku", "label_set", "currency"]
 DEFAULT_THRESHOLD = 100
 
+STATE_DDL = (
+    "part STRING, invoice_month STRING, service STRING, sku STRING, label_set ARRAY<STRUCT<key: STRING, value: STRING>>, "
+    "currency STRING, export_time TIMESTAMP, cost DECIMAL(38,15), crossed_at TIMESTAMP, total_at_crossing DECIMAL(38,15), batch BIGINT"
+)
+
 
-def resource_rows(billing: DataFrame) -> DataFrame:
-    """Billing rows reduced to the resource key, export time and exact cost."""
+def resource_rows(billing: DataFrame, *more: Column) -> DataFrame:
+    """Billing rows reduced to the resource key, export time and exact cost, and any ``more`` columns."""
     return billing.select(
         invoice_month().alias("invoice_month"),
         F.col("service.description").alias("service"),
@@ -41,6 +48,7 @@ def resource_rows(billing: DataFrame) -> DataFrame:
         "currency",
         "export_time",
         as_money("cost").alias("cost"),
+        *more,
     )
 
 
@@ -62,36 +70,45 @@ def cost_alerts(billing: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     return _alert_view(crossings)
 
 
-def alert_batch(state: VersionedTable, alerts_root: str, threshold: float = DEFAULT_THRESHOLD):
-    """A ``foreachBatch`` function: alerts for one micro-batch and the carried-over totals."""
+def _part() -> Column:
+    """The part of the state a row belongs to: its month, with all malformed months together."""
+    return F.when(is_valid_month(invoice_month()), invoice_month()).otherwise("other")
+
+
+def followed(before: DataFrame, billing: DataFrame, threshold: float, batch_id: int) -> DataFrame:
+    """The state after some more billing rows: new alerts carry ``batch_id``, resources that have alerted keep one row."""
+    quiet = [F.lit(None).cast(before.schema[name].dataType).alias(name) for name in ("crossed_at", "total_at_crossing", "batch")]
+    arrived = resource_rows(billing.where("export_time is not null"), _part().alias("part")).select("*", *quiet)
+    alert = [F.max(name).alias(name) for name in ("crossed_at", "total_at_crossing", "batch")]
+    steps = before.unionByName(arrived).groupBy("part", *KEYS, "export_time").agg(F.sum("cost").cast("decimal(38,15)").alias("cost"), *alert)
+    resource = Window.partitionBy("part", *KEYS)
+    running = steps.withColumn("total", F.sum("cost").over(resource.orderBy("export_time")))
+    crossing = F.min(F.when(F.col("total") > threshold, F.col("export_time"))).over(resource)
+    known = running.withColumn("crossed_at", F.coalesce(F.max("crossed_at").over(resource), crossing))
+    kept = known.where("crossed_at is null or export_time = crossed_at")
+    raised = F.col("crossed_at").isNotNull()
+    return kept.select(
+        "part",
+        *KEYS,
+        "export_time",
+        "cost",
+        "crossed_at",
+        F.coalesce("total_at_crossing", F.when(raised, F.col("total"))).cast("decimal(38,15)").alias("total_at_crossing"),
+        F.coalesce("batch", F.when(raised, F.lit(batch_id))).cast("bigint").alias("batch"),
+    )
+
+
+def alert_batch(state: PartitionVersions, alerts_root: str, threshold: float = DEFAULT_THRESHOLD):
+    """A ``foreachBatch`` function: takes one micro-batch into the state and writes the alerts it raises."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(batch_id):
-            return
-        earlier = state.latest_version(below=batch_id)
-        previous = None if earlier is None else state.read(earlier)
-        # The batch's rows feed both the crossings and the new totals: read them once.
-        rows = resource_rows(batch).persist()
-        try:
-            start = None if previous is None else previous.select(*KEYS, F.col("total").alias("_start"))
-            crossings = first_crossing(rows, KEYS, "export_time", "cost", threshold, start=start)
-            if previous is not None:
-                crossings = null_safe_anti(crossings, previous.where("alerted"), KEYS)
-            crossings = crossings.persist()
-            # The folder name carries the batch id, read back as the ``batch`` column.
-            _alert_view(crossings).write.mode("overwrite").parquet(os.path.join(alerts_root, f"batch={batch_id}"))
-            sums = rows.groupBy(*KEYS).agg(F.coalesce(F.sum("cost"), zero()).alias("total"), F.lit(False).alias("alerted"))
-            flagged = crossings.select(*KEYS, zero().alias("total"), F.lit(True).alias("alerted"))
-            parts = [sums, flagged] if previous is None else [previous.select(*KEYS, "total", "alerted"), sums, flagged]
-            merged = parts[0]
-            for part in parts[1:]:
-                merged = merged.unionByName(part)
-            # Grouping treats NULL keys as equal, which a join would not.
-            merged = merged.groupBy(*KEYS).agg(F.sum("total").cast(MONEY).alias("total"), F.bool_or("alerted").alias("alerted"))
-            state.commit(merged, batch_id)
-            crossings.unpersist()
-        finally:
-            rows.unpersist()
+        if not state.is_committed(batch_id):
+            # A few months at most, however many rows the batch has.
+            months = [row[0] for row in batch.select(_part()).distinct().collect()]
+            state.commit(followed(state.read(values=months), batch, threshold, batch_id), batch_id, months)
+        raised = state.read(version=batch_id).where(F.col("batch") == batch_id)
+        # The folder name carries the batch id, so a replay writes the same folder again.
+        _alert_view(raised).write.mode("overwrite").parquet(os.path.join(alerts_root, f"batch={batch_id}"))
 
     return apply
 
@@ -106,7 +123,7 @@ def start_cost_alerts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the alert stream from ``source_path``; state and alerts live under ``work_dir``."""
-    state = VersionedTable(spark, os.path.join(work_dir, "resource_totals"))
+    state = PartitionVersions(spark, os.path.join(work_dir, "resource_costs"), "part", STATE_DDL, keep_replaced=False)
     alerts_root = os.path.join(work_dir, "alerts")
     stream = billing_stream(spark, source_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(alert_batch(state, alerts_root, threshold)).option(
@@ -123,19 +140,11 @@ ALERT_DDL = (
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Alerts of every committed batch.
-
-    A batch's alerts count only once its totals are committed; alerts
-    written by a batch that failed before committing are left out (its
-    replay rewrites them).
-    """
-    state = VersionedTable(spark, os.path.join(work_dir, "resource_totals"))
-    committed = state.committed_versions()
-    if committed is None:
+    """Every alert raised so far; none before the first batch."""
+    try:
+        return spark.read.schema(ALERT_DDL).parquet(os.path.join(work_dir, "alerts")).select(*[column.split()[0] for column in ALERT_DDL.split(", ")])
+    except AnalysisException:
         return spark.createDataFrame([], ALERT_DDL)
-    alerts = spark.read.schema(ALERT_DDL + ", batch BIGINT").parquet(os.path.join(work_dir, "alerts"))
-    kept = alerts.join(committed, alerts["batch"] == committed["version"], "left_semi")
-    return kept.drop("batch")
 
 
 def run_cost_alerts(spark: SparkSession, source_path: str, work_dir: str, **options) -> DataFrame:

@@ -86,9 +86,12 @@ class PartitionVersions:
     The current table is the latest committed version of every partition, so
     a batch that touches three months rewrites three months, and a replayed
     batch finds its version committed and does nothing.
+
+    With ``keep_replaced=False`` a commit deletes the files that it replaces, if
+    this object wrote them. Use it for state that only its own stream reads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, column: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, root: str, column: str, schema: str | StructType, *, keep_replaced: bool = True):
         self.spark = spark
         self.root = root
         self.column = column
@@ -96,6 +99,8 @@ class PartitionVersions:
         self.data_schema = StructType([f for f in data.fields if f.name != column])
         self.full_schema = StructType([*self.data_schema.fields, StructField(column, StringType())])
         self.log = os.path.join(root, "_commits")
+        self.keep_replaced = keep_replaced
+        self._written: dict[str, str] = {}
 
     def _log_rows(self) -> DataFrame | None:
         try:
@@ -121,12 +126,15 @@ class PartitionVersions:
         latest = log.groupBy("value").agg(F.max(F.struct("version", "rows")).alias("v"))
         return [(r.value, r.v.version, r.v.rows) for r in latest.collect()]
 
-    def read(self) -> DataFrame:
-        """The current table (empty, with its schema, before the first commit)."""
+    def _path(self, version: int, value: str) -> str:
+        return os.path.join(self.root, f"v={version:020d}", f"{self.column}={value}")
+
+    def read(self, values: list[str] | None = None, version: int | None = None) -> DataFrame:
+        """The current table, or its partitions ``values`` or those last written by ``version`` (empty, with its schema, if there are none)."""
         paths = [
-            os.path.join(self.root, f"v={version:020d}", f"{self.column}={value}")
-            for value, version, rows in self.current()
-            if rows > 0
+            self._path(latest, value)
+            for value, latest, rows in self.current()
+            if rows > 0 and (values is None or value in values) and version in (None, latest)
         ]
         if not paths:
             return self.spark.createDataFrame([], self.full_schema)
@@ -148,4 +156,13 @@ class PartitionVersions:
         if entries:
             marker = self.spark.createDataFrame(entries, "value string, version bigint, rows bigint")
             marker.coalesce(1).write.mode("append").parquet(self.log)
+        if not self.keep_replaced:
+            self._drop_replaced({value: self._path(version, value) for value, _, _ in entries})
         return True
+
+    def _drop_replaced(self, new: dict[str, str]) -> None:
+        """Delete the partition folders that this object wrote earlier and has now replaced."""
+        for value in new.keys() & self._written.keys():
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._written[value])
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written |= new

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.billing import labels_json
 from ledgerlens.sources.billing import load_billing
 from ledgerlens.streaming import cost_alerts, service_totals
+from ledgerlens.streaming.versioned import PartitionVersions
 from tests.compare import assert_same_rows
 
 
@@ -98,3 +99,26 @@ def test_alert_stream_matches_batch_across_batches_and_restart(spark, odd_billin
     _land_in_export_order(late, src, 2)
     got = cost_alerts.run_cost_alerts(spark, src, work, max_files_per_trigger=1)
     assert_same_rows(got.collect(), cost_alerts.cost_alerts(months).collect())
+
+
+def test_late_files_take_their_place_in_time(spark, scratch):
+    """Two quiet batches, the second exported earlier than the first, cross the threshold only together."""
+    from tests.edge_rows import CE, L0, billing_frame, row
+
+    def land(cost, day):
+        rows = billing_frame(spark, [row("202501", CE, "N1 Core", cost, "USD", 1.0, "hour", L0, [])])
+        rows.withColumn("export_time", F.lit(f"2025-01-{day} 00:00:00").cast("timestamp")).write.mode("append").parquet(os.path.join(scratch, "landing"))
+
+    for cost, day, alerts in ((60.0, 10, 0), (50.0, "05", 1), (500.0, "01", 1)):
+        land(cost, day)
+        got = cost_alerts.run_cost_alerts(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "work")).collect()
+        assert len(got) == alerts
+    assert (str(got[0].alert_time), got[0].total_at_alert) == ("2025-01-10 00:00:00", 110.0)
+
+
+def test_replaced_state_is_deleted(spark, scratch):
+    table = PartitionVersions(spark, scratch, "month", "n int, month string", keep_replaced=False)
+    for n in range(3):
+        table.commit(spark.createDataFrame([(n, "202501")], "n int, month string"), n, ["202501"])
+    assert [tuple(r) for r in table.read().collect()] == [(2, "202501")]
+    assert [n for n in range(3) if os.path.exists(os.path.join(scratch, f"v={n:020d}", "month=202501"))] == [2]
