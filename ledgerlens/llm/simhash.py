@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import components
@@ -59,15 +59,21 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<i8")[0])
 
 
+def _text_key() -> Column:
+    """Tells rows apart that share a ``doc_id`` or have none."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (BIGINT) of every document."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (BIGINT) of every document."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [fingerprint(text.as_py(), shingle_words) for text in batch.column("text")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": pa.array(made, pa.int64())})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "fingerprint": pa.array(made, pa.int64())})
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of, "doc_id long, fingerprint long")
+    texts = documents.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), F.col("text").cast("string"))
+    return texts.mapInArrow(of, "doc_id long, text_key long, fingerprint long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -151,23 +157,35 @@ def links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return met.mapInArrow(meet, "a long, b long")
 
 
+def _groups_of(made: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint`` and the ``first`` row of its group: the one with the smallest ``doc_id``, rows without one last."""
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    codes = made.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    roots = components(links(codes.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    rooted = codes.join(roots, codes["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    return rooted.select("fingerprint", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root").select("fingerprint", "first")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns one row per row of ``documents``: ``doc_id``, ``fingerprint`` as 16
     hexadecimal digits and ``component_id``, the smallest ``doc_id`` of its
-    group. Empty and NULL texts have fingerprint zero and are linked like any
-    other. A row with a NULL ``doc_id`` joins the group of an equal fingerprint.
+    group (NULL if no row of the group has one). Empty and NULL texts have
+    fingerprint zero and are linked like any other.
     """
     made = stored(fingerprints(documents, shingle_words), "fingerprints")
-    codes = made.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    roots = components(links(codes.where("node is not null"), max_bits))
-    groups = codes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    groups = _groups_of(made, max_bits).select("fingerprint", F.col("first.doc_id").alias("component_id"))
     return made.join(groups, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def first_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group, with all its columns (a repeated row once)."""
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"].cast("long") == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group, with all its columns.
+
+    It is the one with the smallest ``doc_id``; a row without an id stays only
+    where its whole group has none. Different texts under one id are judged apart.
+    """
+    made = stored(fingerprints(documents, shingle_words), "fingerprints")
+    kept = _groups_of(made, max_bits).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")).distinct()
+    same = documents["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (_text_key() == kept["kept_key"])
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

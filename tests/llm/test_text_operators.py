@@ -63,6 +63,14 @@ def test_simhash_groups_match_all_pairs(docs, texts, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Rows without an id, and different texts under one id, are not lost."""
+    one, two, three = (" ".join(f"{name}{n}" for n in range(40)) for name in ("amber", "birch", "cedar"))
+    rows = [(5, one, "a"), (5, two, "b"), (7, one, "c"), (None, two, "d"), (None, three, "e"), (None, three, "f"), (5, one, "a")]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, kept_id string")).collect()
+    assert sorted((row.doc_id or 0, row.text) for row in kept) == sorted([(5, one), (5, two), (0, three)])
+
+
 def test_close_codes_are_all_found():
     rng = np.random.default_rng(3)
     codes = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
