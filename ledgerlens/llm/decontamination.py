@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.simhash import text_key
 from ledgerlens.llm.textbytes import LOWER, byte_set, run_hashes, runs, sequence_hashes, slices, utf8
 
 WINDOW = 10
@@ -119,6 +120,7 @@ def _hits(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": batch.column("doc_id"),
+            "text_key": batch.column("text_key"),
             "n_words": np.diff(first),
             "spans": pa.ListArray.from_arrays(pa.array(of_text), spans),
             "items": pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n_texts + 1)).astype(np.int32)), names),
@@ -129,7 +131,7 @@ def _hits(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatch:
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """Find benchmark passages in every document.
 
     ``benchmark`` has ``item_id`` and ``text``; items without an id or without
@@ -138,7 +140,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     exclusive) and ``items`` (distinct ids, as strings, of the items with a
     passage in it). A NULL text has no words.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _found(documents, benchmark, **settings).drop("text_key")
+
+
+def _found(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``contamination`` with the ``text_key`` of each."""
+    texts = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
 
@@ -150,7 +157,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
                 for part in slices(batch):
                     yield _hits(part, index)
 
-        return texts.mapInArrow(of, f"doc_id long, n_words long, spans {_SPANS}, items array<string>")
+        return texts.mapInArrow(of, f"doc_id long, text_key long, n_words long, spans {_SPANS}, items array<string>")
 
     blocks = [scan(items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).collect()) for block in range(n_blocks)]
     if len(blocks) == 1:
@@ -158,7 +165,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     found = blocks[0]
     for more in blocks[1:]:
         found = found.unionAll(more)
-    return found.groupBy("doc_id", "n_words").agg(_merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    return found.groupBy("doc_id", "text_key", "n_words").agg(_merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
 
 
 def _merged(spans):
@@ -178,6 +185,10 @@ def hit_words(spans="spans"):
 
 
 def clean(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    leaks = contamination(documents, benchmark, **settings).where(F.size("spans") > 0).select(F.col("doc_id").alias("leak_id")).distinct()
-    return documents.join(leaks, documents["doc_id"].cast("long").eqNullSafe(leaks["leak_id"]), "left_anti")
+    """The documents without any benchmark passage, with all their columns.
+
+    Each text is judged by itself, also where several share an id or have none.
+    """
+    leaks = _found(documents, benchmark, **settings).where(F.size("spans") > 0).select(F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key")).distinct()
+    same = documents["doc_id"].cast("long").eqNullSafe(leaks["leak_id"]) & (text_key() == leaks["leak_key"])
+    return documents.join(leaks, same, "left_anti")

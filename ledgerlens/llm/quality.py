@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.simhash import text_key
 from ledgerlens.llm.textbytes import ngrams, slices, utf8
 from ledgerlens.session import stored
 
@@ -122,25 +123,43 @@ def _scores(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
             if len(data):
                 np.cumsum(values[np.searchsorted(known, ngrams(data, offsets, order))], out=sums[1:])
             means.append((sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1))
-    return pa.table({"doc_id": block.column("doc_id"), "lang": block.column("lang"), "surprisal": np.concatenate(means)})
+    return block.select(["doc_id", "lang", "text_key"]).append_column("surprisal", pa.array(np.concatenate(means)))
 
 
 def perplexity(documents: DataFrame, model: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id``, ``lang`` and mean surprisal per byte (log-perplexity) of every document; 0 for an empty or NULL text."""
+    """``doc_id``, ``lang``, ``text_key`` and mean surprisal per byte (log-perplexity) of every document; 0 for an empty or NULL text."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // block_bytes + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"), block.alias("block")).repartition("block")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), text_key().alias("text_key"), F.col("text").cast("string"), block.alias("block")).repartition("block")
     asked = stored(texts.groupBy("block").applyInArrow(lambda rows: _distinct(rows, order), "block long, ngram long"), "quality-asked")
     answers = asked.join(surprisal(asked.select("ngram").distinct(), model, order), "ngram")
     return (
         texts.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda rows, found: _scores(rows, found, order), "doc_id long, lang string, surprisal double")
+        .applyInArrow(lambda rows, found: _scores(rows, found, order), "doc_id long, lang string, text_key long, surprisal double")
     )
 
 
-def classify(documents: DataFrame, labels: DataFrame, order: int = ORDER, quantile: float = QUANTILE, margin: float = MARGIN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _judged(documents: DataFrame, labels: DataFrame, order: int = ORDER, quantile: float = QUANTILE, margin: float = MARGIN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``classify`` with the ``text_key`` of each."""
+    trusted = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    counted = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) != 0
+    model = stored(train(documents.select("doc_id", "text").where(counted).join(trusted, "doc_id", "left_semi"), order), "quality-model")
+    scores = stored(perplexity(documents, model, order, block_bytes), "quality-scores")
+
+    held_out = scores.where(~counted & (F.col("surprisal") > 0)).join(trusted, "doc_id", "left_semi")
+    middle = F.percentile_approx("surprisal", 0.5, 10_000)
+    thresholds = held_out.rollup("lang").agg((middle + margin * (F.percentile_approx("surprisal", quantile, 10_000) - middle)).alias("own"), F.grouping("lang").alias("all"))
+    common = thresholds.where("all = 1").agg(F.max("own")).first()[0]
+    limit = F.coalesce("own", F.lit(float("inf") if common is None else common))
+    return (
+        scores.join(thresholds.where("all = 0 and lang is not null").select("lang", "own"), "lang", "left")
+        .select("doc_id", "lang", "text_key", F.col("surprisal").alias("log_perplexity"), limit.alias("threshold"), ((F.col("surprisal") > 0) & (F.col("surprisal") <= limit)).alias("accepted"))
+    )
+
+
+def classify(documents: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """Judge every document by the perplexity of its text.
 
     ``labels`` marks trusted documents with ``quality`` 1. One in ``HELD_OUT``
@@ -155,23 +174,15 @@ def classify(documents: DataFrame, labels: DataFrame, order: int = ORDER, quanti
     ``log_perplexity`` (0 for an empty or NULL text), ``threshold`` and
     ``accepted``. An empty text is rejected, since it holds nothing to learn.
     """
-    trusted = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    counted = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) != 0
-    model = stored(train(documents.select("doc_id", "text").where(counted).join(trusted, "doc_id", "left_semi"), order), "quality-model")
-    scores = stored(perplexity(documents, model, order, block_bytes), "quality-scores")
-
-    held_out = scores.where(~counted & (F.col("surprisal") > 0)).join(trusted, "doc_id", "left_semi")
-    middle = F.percentile_approx("surprisal", 0.5, 10_000)
-    thresholds = held_out.rollup("lang").agg((middle + margin * (F.percentile_approx("surprisal", quantile, 10_000) - middle)).alias("own"), F.grouping("lang").alias("all"))
-    common = thresholds.where("all = 1").agg(F.max("own")).first()[0]
-    limit = F.coalesce("own", F.lit(float("inf") if common is None else common))
-    return (
-        scores.join(thresholds.where("all = 0 and lang is not null").select("lang", "own"), "lang", "left")
-        .select("doc_id", "lang", F.col("surprisal").alias("log_perplexity"), limit.alias("threshold"), ((F.col("surprisal") > 0) & (F.col("surprisal") <= limit)).alias("accepted"))
-    )
+    return _judged(documents, labels, **settings).drop("text_key")
 
 
 def accepted(documents: DataFrame, labels: DataFrame, **settings) -> DataFrame:
-    """The documents that ``classify`` accepts, with all their columns."""
-    rejected = classify(documents, labels, **settings).where(~F.col("accepted")).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return documents.join(rejected, documents["doc_id"].cast("long").eqNullSafe(rejected["rejected_id"]), "left_anti")
+    """The documents that ``classify`` accepts, with all their columns.
+
+    Each text is judged by itself, also where several share an id or have none.
+    """
+    rejected = _judged(documents, labels, **settings).where(~F.col("accepted"))
+    rejected = rejected.select(F.col("doc_id").alias("rejected_id"), F.col("lang").alias("rejected_lang"), F.col("text_key").alias("rejected_key")).distinct()
+    same = documents["doc_id"].cast("long").eqNullSafe(rejected["rejected_id"]) & documents["lang"].cast("string").eqNullSafe(rejected["rejected_lang"])
+    return documents.join(rejected, same & (text_key() == rejected["rejected_key"]), "left_anti")

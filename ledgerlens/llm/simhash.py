@@ -59,7 +59,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def _text_key() -> Column:
+def text_key() -> Column:
     """Tells rows apart that share a ``doc_id`` or have none."""
     return F.xxhash64(F.col("text").cast("string"))
 
@@ -72,7 +72,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             made = [fingerprint(text.as_py(), shingle_words) for text in batch.column("text")]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "fingerprint": pa.array(made, pa.int64())})
 
-    texts = documents.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
     return texts.mapInArrow(of, "doc_id long, text_key long, fingerprint long")
 
 
@@ -187,5 +187,5 @@ def first_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS
     """
     made = stored(fingerprints(documents, shingle_words), "fingerprints")
     kept = _groups_of(made, max_bits).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")).distinct()
-    same = documents["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (_text_key() == kept["kept_key"])
+    same = documents["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (text_key() == kept["kept_key"])
     return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -71,6 +71,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((row.doc_id or 0, row.text) for row in kept) == sorted([(5, one), (5, two), (0, three)])
 
 
+def test_a_dropped_text_takes_no_other_along(spark):
+    """A rejected or leaked text leaves the others that share its id, or also have none."""
+    good, leak = _text(21), _text(22)
+    rows = [(None, good), (None, ""), (None, leak), (5, good), (5, None), (5, leak)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    kept = quality.accepted(docs, spark.createDataFrame([(9, 1)], "doc_id long, quality int"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, good), (0, leak), (5, good), (5, leak)])
+    kept = decontamination.clean(docs, spark.createDataFrame([(1, leak)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(0, good), (0, ""), (5, good), (5, "")])
+
+
 def test_close_codes_are_all_found():
     rng = np.random.default_rng(3)
     codes = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
