@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,12 +127,25 @@ def _scores(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
     return block.select(["doc_id", "lang", "text_key"]).append_column("surprisal", pa.array(np.concatenate(means)))
 
 
+def _dealt(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """Add ``block``, drawn from a row's place in its file, so that neither equal ids nor equal texts meet in one block.
+
+    The place is the same each time the rows are read. Rows that do not come
+    straight from Parquet files have none and are stored first.
+    """
+    block = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(n_blocks)).alias("block")
+    try:
+        return texts.select("*", block)
+    except AnalysisException:
+        return stored(texts, "quality-texts").select("*", block)
+
+
 def perplexity(documents: DataFrame, model: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``lang``, ``text_key`` and mean surprisal per byte (log-perplexity) of every document; 0 for an empty or NULL text."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // block_bytes + 1
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), text_key().alias("text_key"), F.col("text").cast("string"), block.alias("block")).repartition("block")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), text_key().alias("text_key"), F.col("text").cast("string"))
+    texts = _dealt(texts, n_blocks).repartition("block")
     asked = stored(texts.groupBy("block").applyInArrow(lambda rows: _distinct(rows, order), "block long, ngram long"), "quality-asked")
     answers = asked.join(surprisal(asked.select("ngram").distinct(), model, order), "ngram")
     return (

@@ -82,6 +82,17 @@ def test_a_dropped_text_takes_no_other_along(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(0, good), (0, ""), (5, good), (5, "")])
 
 
+def test_documents_without_an_id_are_spread_over_blocks(spark, scratch):
+    """No task holds all texts that lack an id, whether they are read from files or made on the way."""
+    made = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.lit("en").alias("lang"), F.lit(_text(30)).alias("text"))
+    made.write.parquet(scratch + "/documents")
+    for docs in (made, spark.read.parquet(scratch + "/documents")):
+        sizes = [row["count"] for row in quality._dealt(docs, 8).groupBy("block").count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 100
+        scores = quality.perplexity(docs, quality.train(docs), block_bytes=10_000).collect()
+        assert len(scores) == 400 and len({round(row.surprisal, 9) for row in scores}) == 1
+
+
 def test_close_codes_are_all_found():
     rng = np.random.default_rng(3)
     codes = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
