@@ -11,9 +11,10 @@ on both sides, so matching the kept hashes finds every one. Around each match
 the full windows are then compared. Items shorter than a window have no such
 guarantee; their whole word sequence is looked up at every position.
 
-The benchmark's index is broadcast. Beyond ``BLOCK_BYTES`` of benchmark text the
-items are dealt to blocks below that size and the documents are read once per
-block.
+The passages of the benchmark stay a table. Only a bitmap of their hashes, whose
+size is fixed, goes to every task: it keeps most positions that match nothing out
+of the join of the documents' passages with those of the benchmark. A large
+benchmark fills the bitmap, which makes that join larger but never changes its result.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.simhash import text_key
 from ledgerlens.llm.textbytes import LOWER, byte_set, run_hashes, runs, sequence_hashes, slices, utf8
+from ledgerlens.session import stored
 
 WINDOW = 10
 GRAM = 5
-BLOCK_BYTES = 16 << 20
+# The bitmap has two to this power bits.
+BITMAP_POWER = 27
 
 _WORD = byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 
@@ -60,70 +63,66 @@ def _winnowed(words: np.ndarray, first: np.ndarray, window: int, gram: int) -> t
     return at, least[at]
 
 
-class BenchmarkIndex:
-    """The passages of some benchmark items, by length in words."""
-
-    def __init__(self, item_ids: list[str], texts: list[str], window: int = WINDOW, gram: int = GRAM):
-        self.item_ids, self.window, self.gram = item_ids, window, gram
-        words, first = _words(pa.record_batch({"text": pa.array(texts, pa.string())}))
-        sizes = np.diff(first)
-        self.kept = np.unique(_winnowed(words, first, window, gram)[1])
-        self.passages = {}
-        for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
-            hashes = sequence_hashes(words, length)
-            item = np.repeat(np.arange(len(sizes)), sizes)[: len(hashes)]
-            mine = _whole(first, length, len(hashes)) & ((sizes[item] >= window) if length == window else (sizes[item] == length))
-            pairs = np.unique(np.stack([hashes[mine], item[mine].astype(np.uint64)]), axis=1)
-            found, begin = np.unique(pairs[0], return_index=True)
-            self.passages[length] = found, np.append(begin, pairs.shape[1]), pairs[1].astype(np.int64)
-
-    def occurrences(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Length, first word and passage number of every passage of the index that occurs in the texts."""
-        for length, (found, _, _) in self.passages.items():
-            if length == self.window:
-                at, least = _winnowed(words, first, self.window, self.gram)
-                at = at[_among(least, self.kept)[0]]
-            else:
-                n = max(0, len(words) - length + 1)
-                at = np.flatnonzero(_whole(first, length, n))
-            known, where = _among(sequence_hashes(words, length)[at], found)
-            yield length, at[known], where[known]
-
-
-def _among(values: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether and where each value occurs in a sorted array."""
-    where = np.minimum(np.searchsorted(found, values), max(0, len(found) - 1))
-    return (found[where] == values) if len(found) else np.zeros(len(values), dtype=bool), where
-
-
-def _hits(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatch:
+def _passages(batch: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:
+    """Every passage of a batch of benchmark items: its item, length, hash and winnowed hash (for a short item, its own)."""
     words, first = _words(batch)
-    n_texts = batch.num_rows
-    edges = np.zeros(len(words) + 1, dtype=np.int64)
-    seen = [np.zeros((2, 0), dtype=np.int64)]
-    for length, at, passage in index.occurrences(words, first):
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + length, -1)
-        text = np.searchsorted(first, at, side="right") - 1
-        text, passage = np.unique(np.stack([text, passage]), axis=1)
-        _, begin, items = index.passages[length]
-        count = begin[passage + 1] - begin[passage]
-        inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        seen.append(np.stack([np.repeat(text, count), items[np.repeat(begin[passage], count) + inner]]))
-    text, item = np.unique(np.concatenate(seen, axis=1), axis=1)
-    hit = np.cumsum(edges[:-1]) > 0
-    starts, ends = runs(hit.view(np.uint8), first, byte_set((1, 1)))
-    of_text = np.searchsorted(starts, first).astype(np.int32)
-    base = np.repeat(first[:-1], np.diff(of_text))
-    spans = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(ends - base)], ["start", "end"])
-    names = pa.array(index.item_ids, pa.string()).take(pa.array(item))
+    sizes = np.diff(first)
+    item = np.repeat(np.arange(len(sizes)), sizes)
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64))]
+    for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+        hashes = sequence_hashes(words, length)
+        if length == window:
+            at, kept = _winnowed(words, first, window, gram)
+        else:
+            at = np.flatnonzero(_whole(first, length, len(hashes)) & (sizes[item[: len(hashes)]] == length))
+            kept = hashes[at]
+        found.append((item[at], np.full(len(at), length, dtype=np.int32), hashes[at], kept))
+    item, length, hashes, kept = (np.concatenate(part) for part in zip(*found, strict=True))
+    return pa.record_batch({"item_id": batch.column("item_id").take(pa.array(item)), "length": length, "hash": hashes.view(np.int64), "kept": kept.view(np.int64)})
+
+
+def _bitmap(passages: DataFrame, power: int) -> np.ndarray:
+    """A bitmap of the first ``power`` bits of all hashes of the passages."""
+    place = F.shiftrightunsigned("hash", 64 - power) + 1
+    hashes = passages.select(F.explode(F.array("hash", "kept")).alias("hash"))
+    parts = hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bitmap = np.zeros((max(1, (1 << power) >> 15), 1 << 12), dtype=np.uint8)
+    for row in parts.collect():
+        bitmap[row.part - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bitmap.ravel()
+
+
+def _marked(hashes: np.ndarray, bitmap: np.ndarray, power: int) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    place = hashes >> np.uint64(64 - power)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _candidates(batch: pa.RecordBatch, lengths: list[int], bitmap: np.ndarray, power: int, window: int, gram: int) -> pa.RecordBatch:
+    """The number of words of each text, and its passages that the bitmap does not rule out."""
+    words, first = _words(batch)
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64))]
+    for length in lengths:
+        hashes = sequence_hashes(words, length)
+        if length == window:
+            at, least = _winnowed(words, first, window, gram)
+            at = at[_marked(least, bitmap, power)]
+        else:
+            at = np.flatnonzero(_whole(first, length, len(hashes)))
+        at = at[_marked(hashes[at], bitmap, power)]
+        found.append((at, np.full(len(at), length), hashes[at]))
+    at, length, hashes = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.argsort(at, kind="stable")
+    at, length, hashes = at[order], length[order], hashes[order]
+    start = at - first[np.searchsorted(first, at, side="right") - 1]
+    seen = pa.StructArray.from_arrays([pa.array(start), pa.array(start + length), pa.array(length.astype(np.int32)), pa.array(hashes.view(np.int64))], ["start", "end", "length", "hash"])
     return pa.record_batch(
         {
+            "row": batch.column("row"),
             "doc_id": batch.column("doc_id"),
             "text_key": batch.column("text_key"),
             "n_words": np.diff(first),
-            "spans": pa.ListArray.from_arrays(pa.array(of_text), spans),
-            "items": pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n_texts + 1)).astype(np.int32)), names),
+            "seen": pa.ListArray.from_arrays(pa.array(np.searchsorted(at, first).astype(np.int32)), seen),
         }
     )
 
@@ -143,29 +142,37 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> Dat
     return _found(documents, benchmark, **settings).drop("text_key")
 
 
-def _found(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _found(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM, bitmap_power: int = BITMAP_POWER) -> DataFrame:
     """The rows of ``contamination`` with the ``text_key`` of each."""
-    texts = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-
-    def scan(rows: list) -> DataFrame:
-        index = BenchmarkIndex([row.item_id for row in rows], [row.text for row in rows], window, gram)
-
-        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch):
-                    yield _hits(part, index)
 
-        return texts.mapInArrow(of, f"doc_id long, text_key long, n_words long, spans {_SPANS}, items array<string>")
-
-    blocks = [scan(items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).collect()) for block in range(n_blocks)]
-    if len(blocks) == 1:
-        return blocks[0]
-    found = blocks[0]
-    for more in blocks[1:]:
-        found = found.unionAll(more)
-    return found.groupBy("doc_id", "text_key", "n_words").agg(_merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield _passages(part, window, gram)
+
+    passages = stored(items.mapInArrow(passages_of, "item_id string, length int, hash long, kept long"), "benchmark-passages")
+    lengths = sorted(row.length for row in passages.select("length").distinct().collect())
+    bitmap = _bitmap(passages, bitmap_power)
+
+    def candidates_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield _candidates(part, lengths, bitmap, bitmap_power, window, gram)
+
+    # Stored, so that each row keeps its number.
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
+    seen = "array<struct<start: bigint, end: bigint, length: int, hash: bigint>>"
+    rows = stored(texts.mapInArrow(candidates_of, f"row long, doc_id long, text_key long, n_words long, seen {seen}"), "benchmark-candidates")
+
+    known = passages.groupBy("length", "hash").agg(F.collect_set("item_id").alias("items"))
+    hits = rows.select("row", F.explode("seen").alias("seen")).select("row", "seen.*").join(known, ["length", "hash"])
+    spans = _merged(F.collect_list(F.struct("start", "end"))).alias("spans")
+    by_row = hits.groupBy("row").agg(spans, F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    nothing = F.array()
+    return rows.join(by_row, "row", "left").select(
+        "doc_id", "text_key", "n_words", F.coalesce("spans", nothing.cast(_SPANS)).alias("spans"), F.coalesce("items", nothing.cast("array<string>")).alias("items")
+    )
 
 
 def _merged(spans):

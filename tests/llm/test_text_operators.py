@@ -107,8 +107,8 @@ def test_components_of_a_long_chain(spark):
     assert {(r.node, r.root) for r in components(edges).collect()} == {(n, 1) for n in range(2, 61)} | {(101, 100)}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
-def test_benchmark_passages_match_every_window(spark, docs, texts, empty, block_bytes):
+@pytest.mark.parametrize("bitmap_power", [27, 2])
+def test_benchmark_passages_match_every_window(spark, docs, texts, empty, bitmap_power):
     items = [(1, " ".join(texts[8].split()[5:20])), (2, "Word"), (3, None), (4, "..."), (5, "the " * 11), (6, texts[8].upper() + " else"), (None, "word")]
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -131,13 +131,23 @@ def test_benchmark_passages_match_every_window(spark, docs, texts, empty, block_
                     names |= found
         expected[doc] = (len(own), len(hit), sorted(names))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = decontamination.contamination(docs, benchmark, block_bytes=block_bytes).withColumn("hit", decontamination.hit_words())
+    found = decontamination.contamination(docs, benchmark, bitmap_power=bitmap_power).withColumn("hit", decontamination.hit_words())
     assert {r.doc_id: (r.n_words, r.hit, sorted(r["items"])) for r in found.collect()} == expected
     assert {r.doc_id for r in decontamination.clean(docs, benchmark).collect()} == {doc for doc, (_, hit, _) in expected.items() if not hit}
     assert decontamination.contamination(empty, benchmark).count() == 0
     assert decontamination.contamination(docs, benchmark.limit(0)).where(F.size("spans") > 0).count() == 0
 
 
+def test_each_row_keeps_its_own_benchmark_passages(spark):
+    """Rows with one id, or none, and equally many words stay apart, also with a benchmark of over 16 MB."""
+    one, two = _text(31), _text(32)
+    docs = spark.createDataFrame([(i, text) for i in (None, 5) for text in (one, two, _text(33))], "doc_id long, text string")
+    filler = spark.range(17).select((F.col("id") + 10).cast("string").alias("item_id"), F.repeat(F.concat(F.lit("filler"), "id", F.lit(" ")), 130_000).alias("text"))
+    benchmark = spark.createDataFrame([("1", one), ("2", " ".join(two.split()[:12]))], "item_id string, text string").unionAll(filler)
+    found = decontamination.contamination(docs, benchmark).withColumn("hit", decontamination.hit_words()).collect()
+    assert sorted((r.doc_id or 0, r.hit, r["items"]) for r in found) == [(i, *rest) for i in (0, 5) for rest in ((0, []), (12, ["2"]), (60, ["1"]))]
+
+
 def test_personal_data_is_found_and_replaced(spark, docs, empty):
     # All addresses, numbers and keys here are made up for the test.
     text = "é a.b@mail.example.org, 10.0.0.300 10.0.0.30, 4111 1111 1111 1111 +1 (555) 010-7788 x@y IBAN GB82 WEST 1234 5698 7654 32 token = 'abcdefghij0123456789'"
