@@ -39,24 +39,33 @@ def identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(documents, known).withColumn("held_out", _held_out(4, 2)).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _with_next(documents: DataFrame) -> DataFrame:
-    """Add ``next_text``, the text of the next smaller ``doc_id``; the smallest gets that of the largest.
+def _in_ranges(documents: DataFrame) -> DataFrame:
+    """Send each row once to its ``range`` of the order of ``doc_id``, and the last row of a range also to the one after it.
 
-    Ids are cut into ranges, a few per shuffle partition, and each text is sent
-    once to its range. The last document of a range also goes to the range
-    after it, whose first document needs it.
+    Rows with equal ids are ordered by a hash of their text; ``place`` holds
+    both. Ranges are cut to hold about equally many rows, a few per shuffle
+    partition. ``home`` is -1 for the row from the range before, else 0. The
+    last range comes before the first.
     """
-    spark = documents.sparkSession
-    n_ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least, most = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
-    least, width = least or 0, ((most or 0) - (least or 0)) // n_ranges + 1
-    own = F.floor((F.col("doc_id") - least) / width)
-    edges = documents.groupBy(own.alias("range")).agg(F.max("doc_id").alias("doc_id"))
-    after = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.lit(0).cast("long"))
-    guests = edges.select("doc_id", after.alias("after"))
-    places = F.array_compact(F.array(F.struct(own.alias("range"), F.lit(0).alias("home")), F.when(F.col("after").isNotNull(), F.struct(F.col("after").alias("range"), F.lit(-1).alias("home")))))
-    sent = documents.join(F.broadcast(guests), "doc_id", "left").select(*documents.columns, F.explode(places).alias("place")).select(*documents.columns, "place.*")
-    return sent.withColumn("next_text", F.lag("text").over(Window.partitionBy("range").orderBy("home", "doc_id"))).where("home = 0").drop("range", "home")
+    n_ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.struct(F.col("doc_id").isNotNull().alias("named"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key"))
+    dealt = documents.select(place.alias("place")).repartitionByRange(n_ranges, "place").withColumn("part", F.spark_partition_id())
+    edges = dealt.groupBy("part").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    ranges = edges.agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges")).select(F.col("ranges.first").alias("firsts"), F.col("ranges.last").alias("lasts"))
+
+    # Binary search for the last range that begins at or before the row.
+    steps = F.array(*[F.lit(1 << power) for power in range(20, -1, -1)])
+    own = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at("firsts", at + step) <= F.col("place"), at + step).otherwise(at))
+    found = documents.withColumn("place", place).crossJoin(F.broadcast(ranges)).withColumn("range", own)
+    guest = F.when(F.element_at("lasts", F.col("range")) == F.col("place"), F.struct((F.col("range") % F.size("lasts") + 1).alias("range"), F.lit(-1).alias("home")))
+    sent = F.array_compact(F.array(F.struct("range", F.lit(0).alias("home")), guest))
+    return found.select(*documents.columns, "place", F.explode(sent).alias("sent")).select(*documents.columns, "place", "sent.*")
+
+
+def _with_next(documents: DataFrame) -> DataFrame:
+    """Add ``next_text``, the text of the next smaller ``doc_id``; the smallest gets that of the largest."""
+    before = Window.partitionBy("range").orderBy("home", "place")
+    return _in_ranges(documents).withColumn("next_text", F.lag("text").over(before)).where("home = 0").drop("range", "home", "place")
 
 
 def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import decontamination, language, licences, packing, personal, quality, sharding, simhash, spots, toxicity
+from ledgerlens.llm import decontamination, jobs, language, licences, packing, personal, quality, sharding, simhash, spots, toxicity
 from ledgerlens.llm.graph import components
 from ledgerlens.llm.licence_texts import LICENCES
 
@@ -206,6 +206,16 @@ def test_written_shards_hold_all_rows(spark, docs, scratch):
     assert spark.read.parquet(scratch + "/shards").count() == docs.count()
 
 
+def test_the_next_text_is_found_for_any_ids(spark):
+    """Ids over the whole range of 64 bits, one of them far from the rest, do not crowd one task."""
+    ids = [-(1 << 63), *range(1000), (1 << 63) - 1]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    sizes = [row["count"] for row in jobs._in_ranges(docs).groupBy("range").count().collect()]
+    assert len(sizes) > 16 and max(sizes) < 150
+    found = {row.doc_id: row.next_text for row in jobs._with_next(docs).collect()}
+    assert found == {i: f"text {ids[at - 1]}" for at, i in enumerate(ids)}
+
+
 def test_similar_spots_match_all_pairs(spark, docs):
     rows = [(i, " ".join(_text(i, 80).split()[: 80 - cut])) for i in range(20) for cut in (0,)] + [(100 + i, _text(i, 80) + " quiet harbour" * i) for i in range(6)]
     made = spark.createDataFrame(rows, "doc_id long, text string").unionByName(docs.select("doc_id", "text").where("doc_id = 3").withColumn("doc_id", F.lit(300).cast("long")))
