@@ -63,7 +63,7 @@ def _in_ranges(documents: DataFrame) -> DataFrame:
 
 
 def _with_next(documents: DataFrame) -> DataFrame:
-    """Add ``next_text``, the text of the next smaller ``doc_id``; the smallest gets that of the largest."""
+    """Add ``next_text``, the text of the next smaller ``doc_id``; rows without one follow the smallest, and the last row gets the text of the first."""
     before = Window.partitionBy("range").orderBy("home", "place")
     return _in_ranges(documents).withColumn("next_text", F.lag("text").over(before)).where("home = 0").drop("range", "home", "place")
 
@@ -73,11 +73,11 @@ def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The last third of each text is replaced by the beginning of the next
     document (by descending id), and the fingerprint is compared with that of
-    the edited text and with that of the next document. Rows without an id have
-    no place in that order and are left out.
+    the edited text and with that of the next document. Rows without an id come
+    last in that order.
     """
     text = F.coalesce("text", F.lit(""))
-    documents = _documents(spark, tables_dir).where("doc_id is not null").select("doc_id", text.alias("text"))
+    documents = _documents(spark, tables_dir).select("doc_id", text.alias("text"))
     replaced = "floor(char_length(text) / 3)"
     edited = F.expr(f"concat(left(text, char_length(text) - {replaced}), left(next_text, {replaced}))")
     both = _with_next(documents).withColumn("edited", edited)

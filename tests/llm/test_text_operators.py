@@ -216,6 +216,18 @@ def test_the_next_text_is_found_for_any_ids(spark):
     assert found == {i: f"text {ids[at - 1]}" for at, i in enumerate(ids)}
 
 
+def test_documents_without_an_id_are_fingerprinted(spark, scratch):
+    """They follow the smallest id, and the last of them is followed by the largest."""
+    rows = [(1, "one" * 9), (2, "two" * 9), (None, "red" * 9), (None, "tan" * 9), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    made = jobs.fingerprint_edits(spark, scratch).collect()
+    assert sorted((row.doc_id or 0, row.n_chars) for row in made) == [(0, 0), (0, 27), (0, 27), (1, 27), (2, 27)]
+    keyed = spark.createDataFrame([(i, text or "") for i, text in rows], "doc_id long, text string")
+    nameless = [row.text for row in keyed.where("doc_id is null").orderBy(F.xxhash64("text").desc()).collect()]
+    order = ["two" * 9, "one" * 9, *nameless]
+    assert {row.text: row.next_text for row in jobs._with_next(keyed).collect()} == dict(zip(order, [*order[1:], order[0]], strict=True))
+
+
 def test_similar_spots_match_all_pairs(spark, docs):
     rows = [(i, " ".join(_text(i, 80).split()[: 80 - cut])) for i in range(20) for cut in (0,)] + [(100 + i, _text(i, 80) + " quiet harbour" * i) for i in range(6)]
     made = spark.createDataFrame(rows, "doc_id long, text string").unionByName(docs.select("doc_id", "text").where("doc_id = 3").withColumn("doc_id", F.lit(300).cast("long")))
