@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.licence_texts import LICENCES
+from ledgerlens.llm.licence_texts import DIGESTS, LICENCES
 
 # Spellings that mean the same in a licence, each with the form used here.
 EQUIVALENT = {
@@ -45,11 +45,17 @@ def canonical(text: Column | str) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``license_id`` (SPDX) and ``text`` of the licences this package knows."""
+    """``license_id`` (SPDX) and ``text`` of the licences whose texts this package holds."""
     rows = [F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in LICENCES.items()]
     return spark.range(1).select(F.explode(F.array(*rows)).alias("known")).select("known.*")
 
 
+def _known_digests(spark: SparkSession) -> DataFrame:
+    """``license_id`` (SPDX) and ``digest`` of the longer licences."""
+    rows = [F.struct(F.lit(name).alias("license_id"), F.lit(digest).alias("digest")) for name, digests in DIGESTS.items() for digest in digests]
+    return spark.range(1).select(F.explode(F.array(*rows)).alias("known")).select("known.*")
+
+
 def scan(documents: DataFrame, licences: DataFrame | None = None) -> DataFrame:
     """Name the licence that each document is a copy of.
 
@@ -59,7 +65,10 @@ def scan(documents: DataFrame, licences: DataFrame | None = None) -> DataFrame:
     canonical text) and ``license_id``, NULL for any other text and for a text
     without words.
     """
-    licences = known_licences(documents.sparkSession) if licences is None else licences
-    digests = licences.select("license_id", canonical("text").alias("words")).where("words <> ''").groupBy(F.sha2("words", 256).alias("digest")).agg(F.min("license_id").alias("license_id"))
+    texts = known_licences(documents.sparkSession) if licences is None else licences
+    known = texts.select("license_id", canonical("text").alias("words")).where("words <> ''").select("license_id", F.sha2("words", 256).alias("digest"))
+    if licences is None:
+        known = known.unionByName(_known_digests(documents.sparkSession))
+    digests = known.groupBy("digest").agg(F.min("license_id").alias("license_id"))
     scanned = documents.select(F.col("doc_id").cast("long"), F.sha2(canonical(F.col("text").cast("string")), 256).alias("digest"))
     return scanned.join(digests, "digest", "left").select("doc_id", "digest", "license_id")

@@ -254,6 +254,21 @@ def test_licence_copies_are_named(spark, docs, empty):
     assert re.fullmatch("[0-9a-f]{64}", digest) and digest != hashlib.sha256(mit.encode()).hexdigest()
 
 
+def test_copies_of_long_licences_are_named(spark):
+    """The texts that Debian installs, whole and without their appendix."""
+    folder = "/usr/share/common-licenses"
+    if not os.path.isdir(folder):
+        pytest.skip("no licence texts installed")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}
+    rows = []
+    for file, name in names.items():
+        with open(os.path.join(folder, file), encoding="utf-8") as text:
+            whole = text.read()
+        rows += [(name, whole), (name, whole.partition("END OF TERMS AND CONDITIONS")[0]), (None, whole[: len(whole) // 2])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.license_id for r in licences.scan(docs).collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_odd_rows_get_an_answer_from_every_classifier(spark, docs, empty):
     labels = spark.createDataFrame([(1, 1, 1), (8, None, 0), (10, 1, None), (99, 0, 0)], "doc_id long, quality int, toxic int")
     judged = {r.doc_id: r.accepted for r in quality.classify(docs, labels).collect()}
