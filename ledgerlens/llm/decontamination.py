@@ -133,8 +133,8 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 def contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """Find benchmark passages in every document.
 
-    ``benchmark`` has ``item_id`` and ``text``; items without an id or without
-    words match nothing. Returns one row per row of ``documents``: ``doc_id``,
+    ``benchmark`` has ``item_id`` and ``text``; items without words match
+    nothing, and items without an id match but are not named. Returns one row per row of ``documents``: ``doc_id``,
     ``n_words``, ``spans`` (the runs of hit words as word positions, end
     exclusive) and ``items`` (distinct ids, as strings, of the items with a
     passage in it). A NULL text has no words.
@@ -144,7 +144,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> Dat
 
 def _found(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM, bitmap_power: int = BITMAP_POWER) -> DataFrame:
     """The rows of ``contamination`` with the ``text_key`` of each."""
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
 
     def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -109,7 +109,7 @@ def test_components_of_a_long_chain(spark):
 
 @pytest.mark.parametrize("bitmap_power", [27, 2])
 def test_benchmark_passages_match_every_window(spark, docs, texts, empty, bitmap_power):
-    items = [(1, " ".join(texts[8].split()[5:20])), (2, "Word"), (3, None), (4, "..."), (5, "the " * 11), (6, texts[8].upper() + " else"), (None, "word")]
+    items = [(1, " ".join(texts[8].split()[5:20])), (2, "Word"), (3, None), (4, "..."), (5, "the " * 11), (6, texts[8].upper() + " else"), (None, "word"), (None, "x")]
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
     def words(text):
@@ -119,8 +119,8 @@ def test_benchmark_passages_match_every_window(spark, docs, texts, empty, bitmap
     for item, text in items:
         own = words(text)
         size = min(10, len(own))
-        for i in range(len(own) - size + 1 if size and item else 0):
-            windows.setdefault(tuple(own[i : i + size]), set()).add(str(item))
+        for i in range(len(own) - size + 1 if size else 0):
+            windows.setdefault(tuple(own[i : i + size]), set()).update([str(item)] if item else [])
     expected = {}
     for doc, text in texts.items():
         own, hit, names = words(text), set(), set()
