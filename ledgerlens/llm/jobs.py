@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, language, licences, packing, personal, quality, sharding, simhash, spots, toxicity
+from ledgerlens.llm import clusters, codes, decontamination, language, licences, packing, personal, quality, sharding, simhash, spots, toxicity
 from ledgerlens.sources.billing import read_table
 
 N_SHARDS = 24
@@ -163,3 +163,17 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens, one row per piece."""
     pieces = packing.pack(_documents(spark, tables_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "embeddings")
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster, its squared distance to the centroid, and how tight the clusters are."""
+    return clusters.cluster(_embeddings(spark, tables_dir))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's 16-byte code and what it loses by it."""
+    return codes.compress(_embeddings(spark, tables_dir))
