@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import clusters, codes, decontamination, language, licences, packing, personal, quality, sharding, simhash, spots, toxicity
+from ledgerlens.llm import clusters, codes, decontamination, language, licences, neighbours, packing, personal, quality, sharding, simhash, spots, toxicity
 from ledgerlens.sources.billing import read_table
 
 N_SHARDS = 24
@@ -177,3 +177,8 @@ def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's 16-byte code and what it loses by it."""
     return codes.compress(_embeddings(spark, tables_dir))
+
+
+def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates, the smallest id of its group, and whether it stays when one of a group does."""
+    return neighbours.near_duplicates(_embeddings(spark, tables_dir))
