@@ -28,13 +28,14 @@ from ledgerlens.functions.billing import (
     usage_amount,
     validate_month,
 )
-from ledgerlens.functions.money import MONEY, as_money, cents, money_sum, money_sum_or_zero, ratio, rounded, to_double, zero
+from ledgerlens.functions.money import MONEY, USAGE, as_money, cents, money_sum, money_sum_or_zero, ratio, rounded, to_double, usage_sum, zero
 
 __all__ = [
     "CPU_AND_MEMORY_TEXTS",
     "GKE_LABEL_KEYS",
     "MONEY",
     "PREEMPTIBLE_TEXT",
+    "USAGE",
     "as_money",
     "cents",
     "cost_above",
@@ -64,6 +65,7 @@ __all__ = [
     "sku_matches",
     "to_double",
     "usage_amount",
+    "usage_sum",
     "validate_month",
     "zero",
 ]

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import MONEY, as_money, cents, money_sum, zero
+from ledgerlens.functions.money import MONEY, as_money, cents, money_sum, usage_sum, zero
 
 _MONTH = re.compile(r"[0-9]{4}(0[1-9]|1[0-2])")
 # The same pattern for Spark (Java regex); \z ends at the very end, where $ would also allow a final newline.
@@ -162,7 +162,7 @@ def net_cost() -> Column:
 
 def usage_amount() -> Column:
     """Rounded exact sum of usage in pricing units (decimal)."""
-    return cents(money_sum("usage.amount_in_pricing_units"))
+    return cents(usage_sum())
 
 
 def amount_or_zero(col: Column | str) -> Column:

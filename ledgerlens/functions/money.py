@@ -5,6 +5,10 @@ order of addition, and so on how the data happens to be partitioned. Every
 sum here is taken over decimals instead: each value is cast to ``MONEY``
 (fifteen fractional digits, twelve integral ones), summed exactly, rounded half
 away from zero to two places and only then turned back into a double.
+
+Usage reaches far larger numbers than money (bytes, requests), and a usage sum
+is never added to another sum. It has the wider type ``USAGE``, which keeps as
+many fractional digits and overflows only when a total has over 23 integral ones.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(27, 15)
+USAGE = DecimalType(38, 15)
 
 
 def zero() -> Column:
@@ -37,6 +42,12 @@ def money_sum_or_zero(col: Column | str) -> Column:
     return F.coalesce(money_sum(col), zero())
 
 
+def usage_sum(col: Column | str = "usage.amount_in_pricing_units") -> Column:
+    """Exact sum of a usage amount; NULLs are skipped and an all-NULL group gives NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(USAGE))
+
+
 def cents(col: Column) -> Column:
     """Round an exact amount half away from zero to two places, still as a decimal."""
     return F.round(col, 2)

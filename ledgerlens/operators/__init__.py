@@ -1,6 +1,6 @@
 """Table operators the reports are composed of."""
 
-from ledgerlens.operators.aggregate import cost_breakdown
+from ledgerlens.operators.aggregate import cost_breakdown, with_subtotals
 from ledgerlens.operators.credits import credit_name_or_blank, explode_credits
 from ledgerlens.operators.joins import null_safe_join
 from ledgerlens.operators.labels import label_keys, label_pairs
@@ -19,4 +19,5 @@ __all__ = [
     "null_safe_join",
     "top_k_per_group",
     "top_rows",
+    "with_subtotals",
 ]

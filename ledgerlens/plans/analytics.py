@@ -32,7 +32,7 @@ from ledgerlens.functions.billing import (
     usage_amount,
 )
 from ledgerlens.functions.clock import utc_date, utc_instant, utc_midnight, utc_month_text
-from ledgerlens.functions.money import as_money, cents, money_sum, money_sum_or_zero, ratio, to_double, zero
+from ledgerlens.functions.money import USAGE, as_money, cents, money_sum, money_sum_or_zero, ratio, to_double, usage_sum, zero
 from ledgerlens.operators.joins import null_safe_join
 from ledgerlens.operators.labels import label_keys, label_pairs
 from ledgerlens.operators.ranking import cost_order, top_k_per_group
@@ -156,7 +156,7 @@ def effective_unit_price_by_sku(billing: DataFrame) -> DataFrame:
     agg = billing.groupBy(
         _month_col(), F.col("sku.id").alias("sku_id"), "currency", F.col("usage.pricing_unit").alias("unit")
     ).agg(
-        money_sum("usage.amount_in_pricing_units").alias("amount"),
+        usage_sum().alias("amount"),
         money_sum("cost").alias("gross"),
         credit_sum().alias("credits"),
     )
@@ -460,7 +460,7 @@ def label_key_inventory(billing: DataFrame) -> DataFrame:
 
 # Against the SKU catalog.
 
-_PRICE = DecimalType(18, 12)
+_PRICE = DecimalType(24, 12)
 
 
 def _catalog(sku_catalog: DataFrame, cols: list[str]) -> DataFrame:
@@ -472,7 +472,7 @@ def list_price_deviation(billing: DataFrame, sku_catalog: DataFrame) -> DataFram
     usd = billing.where(F.col("currency") == "USD").select(_month_col(), F.col("sku.id").alias("sku_id"), "cost", "usage")
     catalog = _catalog(sku_catalog, ["sku_id", "list_price_usd"])
     agg = usd.groupBy("invoice_month", "sku_id").agg(
-        money_sum_or_zero("usage.amount_in_pricing_units").alias("amount"), money_sum_or_zero("cost").alias("billed")
+        F.coalesce(usage_sum(), F.lit(0).cast(USAGE)).alias("amount"), money_sum_or_zero("cost").alias("billed")
     )
     priced = agg.join(catalog, "sku_id")
     list_cost = F.col("amount") * F.col("list_price_usd").cast(_PRICE)
@@ -483,7 +483,7 @@ def list_price_deviation(billing: DataFrame, sku_catalog: DataFrame) -> DataFram
         to_double(cents(F.col("amount"))).alias("amount"),
         to_double(cents(F.col("billed"))).alias("billed_cost"),
         to_double(cents(F.col("list_cost"))).alias("list_cost"),
-        # Spark cuts the exact product to eight decimals, too few for the ratio of small costs.
+        # Spark rounds the exact product to six decimals, too few for the ratio of small costs.
         ratio(F.col("billed"), to_double(F.col("amount")) * F.col("list_price_usd")).alias("ratio"),
     )
 
@@ -553,7 +553,7 @@ def sku_price_changes(billing: DataFrame, min_change: float = 0.1) -> DataFrame:
         billing.where(is_valid_month(invoice_month()))
         .groupBy(_month_col(), F.col("sku.id").alias("sku_id"), "currency", F.col("usage.pricing_unit").alias("unit"))
         .agg(
-            money_sum("usage.amount_in_pricing_units").alias("amount"),
+            usage_sum().alias("amount"),
             money_sum("cost").alias("gross"),
             credit_sum().alias("credits"),
         )

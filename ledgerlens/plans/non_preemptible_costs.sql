@@ -6,7 +6,7 @@ FROM (
   SELECT COALESCE(CAST(to_json(labels) AS VARCHAR), '[]') AS labels, sku.description AS description, currency, usage.pricing_unit AS unit,
          COALESCE(credit.name, '') AS credit_name,
          ROUND(SUM(CAST(CAST(cost AS VARCHAR) AS DECIMAL(27,15))), 2) AS total_cost,
-         ROUND(SUM(CAST(CAST(usage.amount_in_pricing_units AS VARCHAR) AS DECIMAL(27,15))), 2) AS amount,
+         ROUND(SUM(CAST(CAST(usage.amount_in_pricing_units AS VARCHAR) AS DECIMAL(38,15))), 2) AS amount,
          ROUND(SUM(COALESCE(CAST(CAST(credit.amount AS VARCHAR) AS DECIMAL(27,15)), 0)), 2) AS credit_amount
   FROM (
     SELECT labels, sku, currency, usage, cost, UNNEST(CASE WHEN len(credits) > 0 THEN credits ELSE [NULL::STRUCT(name VARCHAR, amount DOUBLE)] END) AS credit

@@ -1,7 +1,7 @@
 -- Effective net unit price per SKU, currency, unit and month against the calendar month before.
 WITH monthly AS (
   SELECT invoice.month AS invoice_month, sku.id AS sku_id, currency, usage.pricing_unit AS unit,
-         SUM(CAST(CAST(usage.amount_in_pricing_units AS VARCHAR) AS DECIMAL(27,15))) AS amount,
+         SUM(CAST(CAST(usage.amount_in_pricing_units AS VARCHAR) AS DECIMAL(38,15))) AS amount,
          SUM(CAST(CAST(cost AS VARCHAR) AS DECIMAL(27,15))) AS gross, SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(CAST(c.amount AS VARCHAR) AS DECIMAL(27,15)))), 0)) AS credits
   FROM cost_lines
   WHERE regexp_full_match(invoice.month, '[0-9]{4}(0[1-9]|1[0-2])')

@@ -7,7 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import accounts, analytics, insights, reports
+from ledgerlens.operators import cost_breakdown, with_subtotals
+from ledgerlens.plans import accounts, analytics, blocks, insights, reports
 from ledgerlens.sources.billing import BILLING_DDL
 from ledgerlens.sources.exports import parsed_object
 from ledgerlens.streaming.versioned import PartitionVersions
@@ -125,3 +126,39 @@ def test_a_jump_after_flat_days_is_an_anomaly(bill):
     rows = bill(*days, {"cost": 100_000.0, "usage_start_time": datetime(2025, 6, 29)})
     flagged = insights.daily_cost_anomalies(rows).where("is_anomaly").collect()
     assert {(r.dimension, r.usage_date.day) for r in flagged} == {("service", 29), ("project", 29)}
+
+
+def test_large_and_tiny_usage_add_up(bill):
+    """A month with 1e12 units, and one with many amounts far below a hundredth."""
+    large = {"cost": 200.0, "usage": (None, "b", 1e12, "b")}
+    tiny = {"sku": ("k", "Preemptible Core"), "cost": 200.0, "usage": (None, "b", 4e-10, "b")}
+    rows = bill(large, large, {"cost": 0.0, "usage": (None, "b", 0.25, "b")}, {**tiny, "usage": (None, "b", 0.0049999985, "b")}, *[tiny] * 4)
+    assert {r.sku: r.amount for r in blocks.usage_by_unit(rows, "202506").collect()} == {"Core": 2e12 + 0.25, "Preemptible Core": 0.01}
+    assert {r.description: r.amount for r in reports.compute_costs(rows, "202506").collect()} == {"Core": 2e12 + 0.25, "Preemptible Core": 0.01}
+    by_month = reports.reports_by_month(rows, ["202506"])
+    assert by_month["compute_costs"].where("description = 'Core'").first().amount == 2e12 + 0.25
+    assert by_month["preemptible_costs"].first().amount == 0.01
+
+
+def test_large_list_prices_are_kept(bill, spark):
+    catalog = spark.createDataFrame([("k", 2.5e6)], "sku_id string, list_price_usd double")
+    row = analytics.list_price_deviation(bill({"cost": 5e6, "usage": (3.0, "b", 3.0, "b")}), catalog).first()
+    assert (row.list_cost, row.ratio) == (7.5e6, 5e6 / 7.5e6)
+
+
+def test_subtotals_add_up_and_stand_apart_from_missing_values(bill):
+    rows = bill({"cost": 1.0}, {"cost": 2.0}, {"cost": 4.0, "project": None}, {"cost": 8.0, "service": ("s", "Storage")})
+    keys = [F.col("service.description").alias("service"), F.col("project.id").alias("project"), "currency"]
+    groups = cost_breakdown(rows, keys, [F.sum("cost").alias("cost")])
+    found = {(tuple(r.level), r.service, r.project): r.cost for r in with_subtotals(groups, ["service", "project"], ["cost"], keep=["currency"]).collect()}
+    both = ("service", "project")
+    assert found == {
+        (both, "Compute Engine", "p"): 3.0,
+        (both, "Compute Engine", None): 4.0,
+        (both, "Storage", "p"): 8.0,
+        (("service",), "Compute Engine", None): 7.0,
+        (("service",), "Storage", None): 8.0,
+        (("project",), None, "p"): 11.0,
+        (("project",), None, None): 4.0,
+        ((), None, None): 15.0,
+    }
