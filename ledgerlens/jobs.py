@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import accounts, analytics, blocks, display, exports, insights, reports, runs
+from ledgerlens.plans import accounts, analytics, blocks, commitments, display, exports, insights, intervals, reports, runs
 from ledgerlens.session import apply_session_conf, new_work_dir
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
 from ledgerlens.streaming import cost_alerts, service_totals
@@ -403,3 +403,21 @@ def project_credit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each SKU's effective net price per pricing unit by month, against the calendar month before."""
     return analytics.sku_price_changes(_billing(spark, tables_dir))
+
+
+# Waste: time billed twice, idle resources, uncommitted spend.
+
+
+def double_billed_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources billed more than once for the same time, and the cost at stake."""
+    return intervals.double_billed_usage(_billing(spark, tables_dir))
+
+
+def resource_run_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each resource ran, what each period cost, and how long it stood idle before."""
+    return intervals.resource_run_periods(_billing(spark, tables_dir))
+
+
+def commitment_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly CPU and memory spend each account should commit to, and what that saves."""
+    return commitments.commitment_sizing(_billing(spark, tables_dir))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ledgerlens.session import SESSION_CONF, ensure_checkpoint_dir
+from ledgerlens.sources.billing import BILLING_DDL
 
 
 def _data_root() -> str:
@@ -44,3 +46,29 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="ledgerlens-test-")
+
+
+@pytest.fixture
+def bill(spark):
+    """Makes a billing table of the given rows, each filled up with plain values."""
+
+    def make(*rows: dict):
+        plain = {
+            "billing_account_id": "A",
+            "service": ("s", "Compute Engine"),
+            "sku": ("k", "Core"),
+            "usage_start_time": datetime(2025, 6, 10),
+            "usage_end_time": datetime(2025, 6, 10, 1),
+            "project": ("p", "P"),
+            "labels": [],
+            "location": (None, None),
+            "export_time": datetime(2025, 6, 11),
+            "cost": 1.0,
+            "currency": "USD",
+            "usage": (1.0, "h", 1.0, "hour"),
+            "credits": [],
+            "invoice": ("202506",),
+        }
+        return spark.createDataFrame([tuple((plain | row).values()) for row in rows], BILLING_DDL)
+
+    return make

@@ -9,35 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cost_breakdown, with_subtotals
 from ledgerlens.plans import accounts, analytics, blocks, insights, reports
-from ledgerlens.sources.billing import BILLING_DDL
 from ledgerlens.sources.exports import parsed_object
 from ledgerlens.streaming.versioned import PartitionVersions
 
 
-@pytest.fixture
-def bill(spark):
-    def make(*rows: dict):
-        plain = {
-            "billing_account_id": "A",
-            "service": ("s", "Compute Engine"),
-            "sku": ("k", "Core"),
-            "usage_start_time": datetime(2025, 6, 10),
-            "usage_end_time": datetime(2025, 6, 10, 1),
-            "project": ("p", "P"),
-            "labels": [],
-            "location": (None, None),
-            "export_time": datetime(2025, 6, 11),
-            "cost": 1.0,
-            "currency": "USD",
-            "usage": (1.0, "h", 1.0, "hour"),
-            "credits": [],
-            "invoice": ("202506",),
-        }
-        return spark.createDataFrame([tuple((plain | row).values()) for row in rows], BILLING_DDL)
-
-    return make
-
-
 def test_amounts_far_below_a_cent_add_up(bill):
     rows = bill({"cost": 0.004999999}, *[{"cost": 4e-10}] * 3)
     assert reports.cost_by_service(rows, "202506").first().total_cost == 0.01
