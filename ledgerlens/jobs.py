@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import accounts, analytics, blocks, commitments, display, exports, insights, intervals, reports, runs
+from ledgerlens.plans import accounts, analytics, blocks, changes, commitments, display, exports, insights, intervals, reports, runs, spelling
 from ledgerlens.session import apply_session_conf, new_work_dir
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
 from ledgerlens.streaming import cost_alerts, service_totals
@@ -421,3 +421,21 @@ def resource_run_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commitment_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly CPU and memory spend each account should commit to, and what that saves."""
     return commitments.commitment_sizing(_billing(spark, tables_dir))
+
+
+# Explaining the bill and tidying its labels.
+
+
+def explain_cost_change(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The most specific combinations of service, project, region and label behind a month's change in cost."""
+    return changes.explain_cost_change(_billing(spark, tables_dir), month)
+
+
+def cost_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net cost of every month by service, project and region, with all subtotals."""
+    return changes.cost_cube(_billing(spark, tables_dir))
+
+
+def misspelt_label_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label values that are probably one value spelt differently, each with the spelling to use instead."""
+    return spelling.misspelt_label_values(_billing(spark, tables_dir))

@@ -1,6 +1,7 @@
 """Table operators the reports are composed of."""
 
 from ledgerlens.operators.aggregate import cost_breakdown, with_subtotals
+from ledgerlens.operators.components import components
 from ledgerlens.operators.credits import credit_name_or_blank, explode_credits
 from ledgerlens.operators.joins import null_safe_join
 from ledgerlens.operators.labels import label_keys, label_pairs
@@ -9,6 +10,7 @@ from ledgerlens.operators.running import first_crossing
 
 __all__ = [
     "by_cost",
+    "components",
     "cost_breakdown",
     "cost_order",
     "credit_name_or_blank",
