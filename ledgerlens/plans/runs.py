@@ -5,20 +5,29 @@ billing data is read: names must be plain identifiers, the month a valid
 ``YYYYMM`` (or NULL for the current UTC month), and the table one that
 exists. The runnable months are then reported together, one pass per report
 over just those months, however many requests ask for each month.
+
+Each report is stored in a table of its own, ``<output_root>/<report>``,
+partitioned by ``invoice_month``. A run replaces the partitions of its months
+and no others. Besides the report's rows, a partition holds one row with
+``is_row`` false: it shows that the month was run, also when its report is
+empty, so an interrupted backfill knows which months are left.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions.billing import current_month, invoice_month, is_valid_month
 from ledgerlens.plans.reports import REPORTS, cost_rollup, month_rows, reports_by_month
-from ledgerlens.streaming.versioned import PartitionVersions
+from ledgerlens.session import stored
+from ledgerlens.sources.billing import BILLING_DDL
 
 # Short count-column names of the seven reports, in report order.
 COUNT_COLUMNS = {
@@ -53,13 +62,16 @@ def request_status(requests: DataFrame, dataset: str, table: str, now_month: str
     return checked.withColumn("run_month", run_month)
 
 
-def report_row_counts(reports: dict[str, DataFrame], months: DataFrame) -> DataFrame:
-    """One row per month of ``months`` with each report's row count (0 when it has no rows)."""
-    out = months.select("invoice_month").distinct()
-    for name, column in COUNT_COLUMNS.items():
-        counts = reports[name].groupBy("invoice_month").agg(F.count(F.lit(1)).alias(column))
-        out = out.join(counts, "invoice_month", "left").withColumn(column, F.coalesce(F.col(column), F.lit(0)).cast("bigint"))
-    return out
+def row_counts(reports: dict[str, DataFrame], months: Sequence[str]) -> DataFrame:
+    """``row_count`` of every report for every one of ``months``, 0 when it has no rows."""
+    spark = next(iter(reports.values())).sparkSession
+    found = None
+    for name, report in reports.items():
+        rows = report.select("invoice_month", F.lit(name).alias("report"))
+        found = rows if found is None else found.unionAll(rows)
+    counted = found.groupBy("invoice_month", "report").agg(F.count("*").alias("row_count"))
+    every = spark.createDataFrame([(month, name) for month in months for name in reports], "invoice_month string, report string")
+    return every.join(counted, ["invoice_month", "report"], "left").fillna(0, "row_count")
 
 
 def run_report_requests(
@@ -77,129 +89,110 @@ def run_report_requests(
     table, partitioned by month; a rerun of a month replaces that month.
     """
     checked = request_status(requests, dataset, table, now_month)
-    months = checked.where(F.col("status") == "ok").select(F.col("run_month").alias("invoice_month")).distinct()
-    if output_root is not None:
-        rollup = written_rollup(billing, months, os.path.join(output_root, "_rollup", "requests"))
-        store_reports(reports_by_month(billing, months, rollup), output_root, months)
-        reports = read_reports(billing.sparkSession, output_root, months)
-    else:
-        reports = reports_by_month(billing, months)
-    counts = report_row_counts(reports, months)
-    joined = checked.join(counts, checked["run_month"] == counts["invoice_month"], "left")
-    return joined.select(
-        "request_id",
-        "status",
-        "run_month",
-        *[F.col(c) for c in COUNT_COLUMNS.values()],
-    )
+    months = sorted(row.run_month for row in checked.where("run_month IS NOT NULL").select("run_month").distinct().collect())
+    counts = row_counts(_run(billing, months, output_root), months)
+    columns = [F.max(F.when(F.col("report") == name, F.col("row_count"))).alias(column) for name, column in COUNT_COLUMNS.items()]
+    by_month = counts.groupBy(F.col("invoice_month").alias("run_month")).agg(*columns)
+    return checked.join(by_month, "run_month", "left").select("request_id", "status", "run_month", *COUNT_COLUMNS.values())
 
 
-def written_rollup(billing: DataFrame, months: DataFrame | Sequence[str], path: str) -> DataFrame:
-    """Write the cost rollup of some months to ``path`` and read it back.
+def _run(billing: DataFrame, months: Sequence[str], output_root: str | None) -> dict[str, DataFrame]:
+    """The reports of some months, stored first if there is somewhere to store them."""
+    if output_root is None:
+        return reports_by_month(billing, months)
+    run_months(billing, output_root, months)
+    return read_reports(billing.sparkSession, output_root, months)
 
-    The seven reports are then stored one after another from this table
-    rather than each re-reading the billing rows, and their lineage starts
-    at a table that survives a lost executor.
-    """
-    cost_rollup(month_rows(billing, months)).write.mode("overwrite").parquet(path)
-    return billing.sparkSession.read.parquet(path)
 
+def run_months(billing: DataFrame, output_root: str, months: Sequence[str]) -> None:
+    """Run the seven reports for some months and store them.
 
-def _store(spark: SparkSession, output_root: str, name: str, schema) -> PartitionVersions:
-    return PartitionVersions(spark, os.path.join(output_root, name), "invoice_month", schema)
+    The months' rows are rolled up and stored once; six reports are made from
+    that.
+    """
+    if months:
+        rollup = stored(cost_rollup(month_rows(billing, months)), "cost-rollup")
+        store_reports(reports_by_month(billing, months, rollup), output_root, months)
 
 
-def store_reports(reports: dict[str, DataFrame], output_root: str, months: Sequence[str] | DataFrame) -> None:
-    """Store each report under ``<output_root>/<report>`` as a new version of the given months.
+def store_reports(reports: dict[str, DataFrame], output_root: str, months: Sequence[str]) -> None:
+    """Replace the stored rows of ``months`` in each report's table; other months keep theirs.
 
-    Readers see the latest version of every month, so rerunning a month
-    replaces exactly that month's rows, also when the report is now empty
-    for it; other months keep theirs.
+    The reports are written at the same time, since each alone is too small to
+    keep a cluster busy.
     """
-    if isinstance(months, DataFrame):
-        months = [r[0] for r in months.select(months.columns[0]).distinct().collect()]
-    months = sorted(str(m) for m in months)
-    for name, df in reports.items():
-        table = _store(df.sparkSession, output_root, name, df.schema)
-        table.commit(df.withColumn("invoice_month", F.col("invoice_month").cast("string")), table.next_version(), months)
+    spark = next(iter(reports.values())).sparkSession
+    run = spark.createDataFrame([(month, False) for month in months], "invoice_month string, is_row boolean")
 
+    def store(name: str) -> None:
+        rows = reports[name].withColumn("is_row", F.lit(True)).unionByName(run, allowMissingColumns=True)
+        writer = rows.repartition("invoice_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("invoice_month").parquet(os.path.join(output_root, name))
 
-def read_reports(spark: SparkSession, output_root: str, months: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The stored reports (latest version of each month), optionally limited to some months."""
-    out = {}
-    for name, schema in _report_schemas(spark).items():
-        df = _store(spark, output_root, name, schema).read()
-        if months is not None:
-            df = df.join(months.select("invoice_month").distinct(), "invoice_month", "left_semi")
-        out[name] = df.select("invoice_month", *[c for c in df.columns if c != "invoice_month"])
-    return out
+    with ThreadPoolExecutor(len(reports)) as pool:
+        list(pool.map(store, reports))
 
 
-def _report_schemas(spark: SparkSession) -> dict[str, object]:
-    """The stored schema of each report, taken from the plans themselves (no data is read)."""
-    from ledgerlens.sources.billing import BILLING_DDL
+def _stored(spark: SparkSession, output_root: str, name: str, schema: StructType) -> DataFrame:
+    schema = StructType([*schema.fields]).add("is_row", "boolean")
+    try:
+        return spark.read.schema(schema).parquet(os.path.join(output_root, name)).select(schema.names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-    empty = spark.createDataFrame([], BILLING_DDL)
-    return {name: df.schema for name, df in reports_by_month(empty, []).items()}
 
+def _report_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The stored schema of each report, taken from the plans themselves (no data is read)."""
+    return {name: df.schema for name, df in reports_by_month(spark.createDataFrame([], BILLING_DDL), []).items()}
 
-def table_months(billing: DataFrame) -> DataFrame:
-    """Distinct well-formed invoice months of the billing table."""
-    return billing.select(invoice_month().alias("invoice_month")).where(is_valid_month("invoice_month")).distinct()
+
+def read_reports(spark: SparkSession, output_root: str, months: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """The stored reports, optionally limited to some months."""
+    out = {}
+    for name, schema in _report_schemas(spark).items():
+        rows = _stored(spark, output_root, name, schema).where("is_row").drop("is_row")
+        out[name] = rows if months is None else rows.where(F.col("invoice_month").isin(list(months)))
+    return out
 
 
-def monthly_row_counts(reports: dict[str, DataFrame], months: DataFrame) -> DataFrame:
-    """One row per (month, report): how many rows the report gives for the month."""
-    parts = []
+def months_run(spark: SparkSession, output_root: str) -> set[str]:
+    """Months for which all seven reports are stored."""
+    schema = StructType().add("invoice_month", "string")
+    marks = None
     for name in REPORTS:
-        counts = reports[name].groupBy("invoice_month").agg(F.count(F.lit(1)).alias("row_count"))
-        part = months.join(counts, "invoice_month", "left").select(
-            "invoice_month", F.lit(name).alias("report"), F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
-        )
-        parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        rows = _stored(spark, output_root, name, schema).where("NOT is_row")
+        marks = rows if marks is None else marks.unionAll(rows)
+    return {row.invoice_month for row in marks.groupBy("invoice_month").count().where(F.col("count") >= len(REPORTS)).collect()}
+
+
+def table_months(billing: DataFrame) -> list[str]:
+    """Distinct well-formed invoice months of the billing table, at most twelve per year."""
+    months = billing.select(invoice_month().alias("month")).where(is_valid_month("month")).distinct()
+    return sorted(row.month for row in months.collect())
 
 
 def backfill_monthly_reports(billing: DataFrame, output_root: str | None = None) -> DataFrame:
     """Row counts of all seven reports for every well-formed month of the table.
 
-    With ``output_root`` the reports are stored there by month first
-    (``store_backfill``), and the stored rows are counted.
+    With ``output_root`` the reports are stored there by month first, months
+    already there being left as they are, and the stored rows are counted.
     """
     months = table_months(billing)
     if output_root is None:
-        return monthly_row_counts(reports_by_month(billing, months), months)
+        return row_counts(reports_by_month(billing, months), months)
     store_backfill(billing, output_root, months_per_run=12)
-    return monthly_row_counts(read_reports(billing.sparkSession, output_root), months)
-
-
-def _done_months(spark: SparkSession, log: str) -> set[str]:
-    try:
-        return {r.invoice_month for r in spark.read.parquet(log).select("invoice_month").distinct().collect()}
-    except AnalysisException:
-        return set()
+    return row_counts(read_reports(billing.sparkSession, output_root, months), months)
 
 
 def store_backfill(billing: DataFrame, output_root: str, months_per_run: int = 3, months: Sequence[str] | None = None) -> list[str]:
     """Write every month's reports under ``output_root``, resuming after the months already done.
 
-    Months are processed a few at a time; once all seven reports of a group
-    are written, its months are added to a log, so a restarted backfill
-    continues with the months not yet written. Months that are named are
-    always written anew. The month list itself is
-    small (twelve per year) and is brought to the driver to plan the groups.
+    Months are processed a few at a time, so a backfill that was stopped goes on
+    with those not yet stored. Months that are named are always written anew.
+    Returns the months written.
     """
-    spark = billing.sparkSession
-    log = os.path.join(output_root, "_done_months")
-    wanted = sorted(months) if months is not None else sorted(r.invoice_month for r in table_months(billing).collect())
-    done = _done_months(spark, log) if months is None else set()
-    pending = [m for m in wanted if m not in done]
-    for i in range(0, len(pending), months_per_run):
-        group = pending[i : i + months_per_run]
-        rollup = written_rollup(billing, group, os.path.join(output_root, "_rollup", f"from={group[0]}"))
-        store_reports(reports_by_month(billing, group, rollup), output_root, group)
-        spark.createDataFrame([(m,) for m in group], "invoice_month string").coalesce(1).write.mode("append").parquet(log)
+    done = months_run(billing.sparkSession, output_root) if months is None else set()
+    pending = [month for month in (sorted(months) if months is not None else table_months(billing)) if month not in done]
+    for start in range(0, len(pending), months_per_run):
+        run_months(billing, output_root, pending[start : start + months_per_run])
     return pending

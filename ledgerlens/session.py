@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,17 @@ def _setting(spark: SparkSession, key: str) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the driver and every executor can reach.
 
-    This is ``spark.checkpoint.dir``, or a folder of the warehouse where that
-    is unset. Streaming checkpoints, versioned state tables and stored
-    intermediate tables all live under it, so a lost executor or a restarted
-    job finds them again.
+    This is ``spark.checkpoint.dir``. Streaming checkpoints and stored
+    intermediate tables live under it, so a lost executor or a restarted job
+    finds them again. Only a session that runs in one process may leave it
+    unset; it then uses a folder of the warehouse.
     """
-    return _setting(spark, "spark.checkpoint.dir") or os.path.join(_setting(spark, "spark.sql.warehouse.dir"), "ledgerlens-work")
+    folder = _setting(spark, "spark.checkpoint.dir")
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors can reach")
+    return os.path.join(_setting(spark, "spark.sql.warehouse.dir"), "ledgerlens-work")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
@@ -81,12 +87,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     freed = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         df.write.parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, freed)
+    # A folder can be registered only once it exists.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -105,13 +105,13 @@ def test_stored_request_run_counts_match_and_rerun_replaces(spark, data_root, bi
 def test_rerun_with_no_rows_replaces_the_stored_month(spark, scratch):
     from tests.edge_rows import CE, L0, billing_frame, row
 
-    first = billing_frame(spark, [row("202401", CE, "N1 Core", 500.0, "USD", 1.0, "hour", L0, [])])
-    runs.store_backfill(first, os.path.join(scratch, "a"), months=["202401"])
-    stored = runs.read_reports(spark, os.path.join(scratch, "a"))
-    assert stored["compute_costs"].count() == 1
-    # The same month again, now cheaper than the threshold: the stored rows must go.
+    first = billing_frame(spark, [row(month, CE, "N1 Core", 500.0, "USD", 1.0, "hour", L0, []) for month in ("202401", "202402")])
+    runs.store_backfill(first, scratch)
+    assert runs.read_reports(spark, scratch)["compute_costs"].count() == 2
+    # The first month again, now cheaper than the threshold: its stored rows must go.
     second = billing_frame(spark, [row("202401", CE, "N1 Core", 5.0, "USD", 1.0, "hour", L0, [])])
-    runs.store_reports(reports.reports_by_month(second, ["202401"]), os.path.join(scratch, "a"), ["202401"])
-    stored = runs.read_reports(spark, os.path.join(scratch, "a"))
-    assert stored["compute_costs"].count() == 0
-    assert [r.total_cost for r in stored["cost_by_service"].collect()] == [5.0]
+    runs.run_months(second, scratch, ["202401"])
+    kept = runs.read_reports(spark, scratch)
+    assert [r.invoice_month for r in kept["compute_costs"].collect()] == ["202402"]
+    assert {r.invoice_month: r.total_cost for r in kept["cost_by_service"].collect()} == {"202401": 5.0, "202402": 500.0}
+    assert runs.months_run(spark, scratch) == {"202401", "202402"} and runs.store_backfill(second, scratch) == []
