@@ -5,6 +5,10 @@ Every job takes a session and the folder holding the tables as
 ``report_requests``) and returns a lazy DataFrame. Keyword arguments override
 the query's parameters; without them a monthly job runs for
 ``DEFAULT_MONTH``.
+
+Jobs that store something take the folder for it: a run into the same folder
+replaces the months it covers, and a stream goes on where it stopped. Without
+one, they use a new folder under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -12,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import accounts, analytics, blocks, changes, commitments, display, exports, insights, intervals, reports, runs, spelling
-from ledgerlens.session import apply_session_conf, new_work_dir
+from ledgerlens.session import new_work_dir, own_session
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
-from ledgerlens.streaming import cost_alerts, service_totals
+from ledgerlens.streaming import cost_alerts, export_reports, service_totals
 
 # Invoice month a monthly job runs for when the caller passes none.
 DEFAULT_MONTH = "202506"
@@ -292,7 +296,7 @@ def sku_catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(apply_session_conf(spark), tables_dir, "export_records")
+    return read_table(own_session(spark), tables_dir, "export_records")
 
 
 def quarantine_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,43 +322,49 @@ def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming jobs: each run processes what is available and returns the resulting table.
 
 
-def incremental_service_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_service_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the billing table through the running service totals and return the totals it ends with."""
     source = table_path(tables_dir, "cost_lines")
-    return service_totals.run_service_totals(spark, source, new_work_dir(spark, "service-totals"))
+    return service_totals.run_service_totals(spark, source, work_dir or new_work_dir(spark, "service-totals"))
 
 
-def streaming_cost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_cost_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the billing table through the cost alerts and return every alert raised."""
     source = table_path(tables_dir, "cost_lines")
-    return cost_alerts.run_cost_alerts(spark, source, new_work_dir(spark, "cost-alerts"))
+    return cost_alerts.run_cost_alerts(spark, source, work_dir or new_work_dir(spark, "cost-alerts"))
+
+
+def reports_from_export_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream export lines into the billing table and return the printed reports of every month in it."""
+    source = table_path(tables_dir, "export_records")
+    return export_reports.run_export_reports(spark, source, work_dir or new_work_dir(spark, "export-reports"))
 
 
 # Monthly runs.
 
 
-def run_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_report_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Check every request, run and store the seven reports once per runnable month, and count their rows."""
     requests = read_table(spark, tables_dir, "report_requests")
-    return runs.run_report_requests(requests, _billing(spark, tables_dir), output_root=new_work_dir(spark, "requested-reports"))
+    return runs.run_report_requests(requests, _billing(spark, tables_dir), output_root=output_root or new_work_dir(spark, "requested-reports"))
 
 
-def backfill_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_monthly_reports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Store all seven reports for every well-formed month of the table and count their rows."""
-    return runs.backfill_monthly_reports(_billing(spark, tables_dir), new_work_dir(spark, "monthly-reports"))
+    return runs.backfill_monthly_reports(_billing(spark, tables_dir), output_root or new_work_dir(spark, "monthly-reports"))
 
 
-def monthly_reports(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def monthly_reports(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, output_root: str | None = None) -> DataFrame:
     """Run and store the seven reports of one month and return every row with its printed text."""
-    return accounts.stored_monthly_reports(_billing(spark, tables_dir), month, new_work_dir(spark, "monthly-reports"))
+    return accounts.stored_monthly_reports(_billing(spark, tables_dir), month, output_root or new_work_dir(spark, "monthly-reports"))
 
 
 # Cleaning and allocating the bill.
 
 
-def remove_reexported_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the billing table without repeated rows, and show per month what the repeats had added."""
-    return accounts.remove_reexported_rows(_billing(spark, tables_dir), new_work_dir(spark, "clean-cost-lines"))
+def remove_reexported_rows(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the billing table without repeated rows to the new folder ``output``, and show per month what the repeats had added."""
+    return accounts.remove_reexported_rows(_billing(spark, tables_dir), output or new_work_dir(spark, "clean-cost-lines"))
 
 
 def project_chargeback(spark: SparkSession, tables_dir: str) -> DataFrame:

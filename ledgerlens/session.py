@@ -42,6 +42,11 @@ def apply_session_conf(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application with the settings the jobs expect; the caller's keeps its own."""
+    return apply_session_conf(spark.newSession())
+
+
 def _setting(spark: SparkSession, key: str) -> str | None:
     return spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
 

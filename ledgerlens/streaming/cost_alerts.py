@@ -6,40 +6,42 @@ or before t (credits ignored). The alert carries the first export time at
 which the total exceeds the threshold and the total at that moment; a later
 fall below the threshold neither withdraws nor repeats it.
 
-As a stream, the state keeps what each quiet resource cost per export time, so
-rows that arrive late take their place in time: an alert not yet raised is the
-same as over the whole table at once. A resource that has alerted keeps one row.
-The state is split by month, and a micro-batch rewrites only the months it
-touches. A batch's alerts are written to a folder of its own from the
-committed state, so a replayed batch rewrites the same alerts.
+As a stream, Spark's state keeps what each quiet resource cost per export time,
+so rows that arrive late take their place in time: an alert not yet raised is
+the same as over the whole table at once. Of a resource that has alerted, the
+state keeps only that. The stream's checkpoint holds the state, so an alert is
+raised once, also across restarts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from decimal import Decimal
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from ledgerlens.functions.billing import invoice_month, is_valid_month, label_set, labels_json
+from ledgerlens.functions.billing import invoice_month, label_set, labels_json
 from ledgerlens.functions.money import as_money, cents, to_double
 from ledgerlens.operators.running import first_crossing
 from ledgerlens.streaming.source import billing_stream
-from ledgerlens.streaming.versioned import PartitionVersions
+from ledgerlens.streaming.updates import read_batches, start, write_batch
 
 KEYS = ["invoice_month", "service", "sku", "label_set", "currency"]
 DEFAULT_THRESHOLD = 100
 
-STATE_DDL = (
-    "part STRING, invoice_month STRING, service STRING, sku STRING, label_set ARRAY<STRUCT<key: STRING, value: STRING>>, "
-    "currency STRING, export_time TIMESTAMP, cost DECIMAL(38,15), crossed_at TIMESTAMP, total_at_crossing DECIMAL(38,15), batch BIGINT"
+ALERT_DDL = (
+    "invoice_month STRING, service STRING, sku STRING, labels STRING, currency STRING, "
+    "alert_time TIMESTAMP, total_at_alert DOUBLE"
 )
 
 
-def resource_rows(billing: DataFrame, *more: Column) -> DataFrame:
-    """Billing rows reduced to the resource key, export time and exact cost, and any ``more`` columns."""
+def resource_rows(billing: DataFrame) -> DataFrame:
+    """Billing rows reduced to the resource key, export time and exact cost."""
     return billing.select(
         invoice_month().alias("invoice_month"),
         F.col("service.description").alias("service"),
@@ -48,7 +50,6 @@ def resource_rows(billing: DataFrame, *more: Column) -> DataFrame:
         "currency",
         "export_time",
         as_money("cost").alias("cost"),
-        *more,
     )
 
 
@@ -70,49 +71,35 @@ def cost_alerts(billing: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     return _alert_view(crossings)
 
 
-def _part() -> Column:
-    """The part of the state a row belongs to: its month, with all malformed months together."""
-    return F.when(is_valid_month(invoice_month()), invoice_month()).otherwise("other")
-
-
-def followed(before: DataFrame, billing: DataFrame, threshold: float, batch_id: int) -> DataFrame:
-    """The state after some more billing rows: new alerts carry ``batch_id``, resources that have alerted keep one row."""
-    quiet = [F.lit(None).cast(before.schema[name].dataType).alias(name) for name in ("crossed_at", "total_at_crossing", "batch")]
-    arrived = resource_rows(billing.where("export_time is not null"), _part().alias("part")).select("*", *quiet)
-    alert = [F.max(name).alias(name) for name in ("crossed_at", "total_at_crossing", "batch")]
-    steps = before.unionByName(arrived).groupBy("part", *KEYS, "export_time").agg(F.sum("cost").cast("decimal(38,15)").alias("cost"), *alert)
-    resource = Window.partitionBy("part", *KEYS)
-    running = steps.withColumn("total", F.sum("cost").over(resource.orderBy("export_time")))
-    crossing = F.min(F.when(F.col("total") > threshold, F.col("export_time"))).over(resource)
-    known = running.withColumn("crossed_at", F.coalesce(F.max("crossed_at").over(resource), crossing))
-    kept = known.where("crossed_at is null or export_time = crossed_at")
-    raised = F.col("crossed_at").isNotNull()
-    return kept.select(
-        "part",
-        *KEYS,
-        "export_time",
-        "cost",
-        "crossed_at",
-        F.coalesce("total_at_crossing", F.when(raised, F.col("total"))).cast("decimal(38,15)").alias("total_at_crossing"),
-        F.coalesce("batch", F.when(raised, F.lit(batch_id))).cast("bigint").alias("batch"),
+def _first_alerts(billing: DataFrame, threshold: float) -> DataFrame:
+    """The alerts that a stream of billing rows raises; ``at`` is in microseconds."""
+
+    def follow(resource: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        times, costs, alerted = state.get if state.exists else ([], [], False)
+        if alerted:
+            return
+        steps = dict(zip(times, costs, strict=True))
+        for rows in batches:
+            for at, cost in zip(rows["at"], rows["cost"], strict=True):
+                steps[at] = steps.get(at, 0) + cost
+        total = Decimal(0)
+        for at in sorted(steps):
+            total += steps[at]
+            if total > threshold:
+                state.update(([], [], True))
+                yield pd.DataFrame([(*resource, at, total)], columns=[*keys, "at", "total"])
+                return
+        state.update((list(steps), list(steps.values()), False))
+
+    keys = ["invoice_month", "service", "sku", "labels", "currency"]
+    costs = resource_rows(billing.where("export_time IS NOT NULL AND cost IS NOT NULL"))
+    rows = costs.select("invoice_month", "service", "sku", labels_json("label_set").alias("labels"), "currency", F.unix_micros("export_time").alias("at"), "cost")
+    schema = ", ".join(f"{key} string" for key in keys)
+    return rows.groupBy(*keys).applyInPandasWithState(
+        follow, f"{schema}, at long, total decimal(38,15)", "times array<long>, costs array<decimal(38,15)>, alerted boolean", "append", "NoTimeout"
     )
 
 
-def alert_batch(state: PartitionVersions, alerts_root: str, threshold: float = DEFAULT_THRESHOLD):
-    """A ``foreachBatch`` function: takes one micro-batch into the state and writes the alerts it raises."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not state.is_committed(batch_id):
-            # A few months at most, however many rows the batch has.
-            months = [row[0] for row in batch.select(_part()).distinct().collect()]
-            state.commit(followed(state.read(values=months), batch, threshold, batch_id), batch_id, months)
-        raised = state.read(version=batch_id).where(F.col("batch") == batch_id)
-        # The folder name carries the batch id, so a replay writes the same folder again.
-        _alert_view(raised).write.mode("overwrite").parquet(os.path.join(alerts_root, f"batch={batch_id}"))
-
-    return apply
-
-
 def start_cost_alerts(
     spark: SparkSession,
     source_path: str,
@@ -122,29 +109,19 @@ def start_cost_alerts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the alert stream from ``source_path``; state and alerts live under ``work_dir``."""
-    state = PartitionVersions(spark, os.path.join(work_dir, "resource_costs"), "part", STATE_DDL, keep_replaced=False)
-    alerts_root = os.path.join(work_dir, "alerts")
-    stream = billing_stream(spark, source_path, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(alert_batch(state, alerts_root, threshold)).option(
-        "checkpointLocation", os.path.join(work_dir, "checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start the alert stream from ``source_path``; progress, state and alerts live under ``work_dir``."""
+    raised = _first_alerts(billing_stream(spark, source_path, max_files_per_trigger), threshold)
 
+    def append(alerts: DataFrame, batch_id: int) -> None:
+        shown = alerts.withColumn("alert_time", F.timestamp_micros("at")).withColumn("total_at_alert", to_double(cents(F.col("total"))))
+        write_batch(shown.drop("at", "total"), os.path.join(work_dir, "alerts"), batch_id)
 
-ALERT_DDL = (
-    "invoice_month STRING, service STRING, sku STRING, labels STRING, currency STRING, "
-    "alert_time TIMESTAMP, total_at_alert DOUBLE"
-)
+    return start(raised, append, work_dir, available_now=available_now)
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every alert raised so far; none before the first batch."""
-    try:
-        return spark.read.schema(ALERT_DDL).parquet(os.path.join(work_dir, "alerts")).select(*[column.split()[0] for column in ALERT_DDL.split(", ")])
-    except AnalysisException:
-        return spark.createDataFrame([], ALERT_DDL)
+    return read_batches(spark, os.path.join(work_dir, "alerts"), ALERT_DDL).drop("batch")
 
 
 def run_cost_alerts(spark: SparkSession, source_path: str, work_dir: str, **options) -> DataFrame:

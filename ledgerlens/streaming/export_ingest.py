@@ -1,14 +1,13 @@
 """Loading export files into the billing table as they land.
 
-Each micro-batch holds newly delivered lines. A line replaces the stored one
-only if its delivery is later (``received_at``), so the order in which files
-arrive does not matter and a redelivered file corrects its earlier lines.
-Good lines go to the billing table, partitioned by invoice month; bad lines
-go to the quarantine table, partitioned by reason, each line in exactly one
-of the two. Both tables carry ``file_name``, ``line_no`` and ``received_at``,
-which is all the state the job needs: the stream's checkpoint records which
-files were read, and each table commits a batch's partitions once, so a
-restart neither skips a file nor loads one twice.
+Each micro-batch holds newly delivered lines. They are checked and written as
+they are, split by ``part``: the invoice month of a good line, or the reason why
+a line is bad. Of the deliveries of a line, the latest (by ``received_at``)
+counts, so the order in which files arrive does not matter, a redelivered file
+corrects its earlier lines, and a line that moves to another month or turns bad
+leaves its old place. Nothing that is stored is rewritten. The stream's
+checkpoint records which files were read, so a restart neither skips a file nor
+loads one twice.
 """
 
 from __future__ import annotations
@@ -19,22 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.functions.billing import is_valid_month
+from ledgerlens.session import own_session
 from ledgerlens.sources.billing import BILLING_DDL
 from ledgerlens.sources.exports import latest_checked
-from ledgerlens.streaming.versioned import PartitionVersions
+from ledgerlens.streaming.source import parquet_stream
+from ledgerlens.streaming.updates import newest, read_batches, start, write_batch
 
 KEYS = ["file_name", "line_no"]
 RECORD_DDL = "file_name STRING, line_no BIGINT, received_at TIMESTAMP, record STRING"
-BILLING_TABLE_DDL = f"file_name STRING, line_no BIGINT, received_at TIMESTAMP, {BILLING_DDL}"
-QUARANTINE_DDL = "file_name STRING, line_no BIGINT, received_at TIMESTAMP, record STRING"
+# ``billing`` holds the fields of a good line, ``record`` the text of a bad one.
+LINES_DDL = f"{RECORD_DDL}, billing STRUCT<{BILLING_DDL}>, part STRING"
 
 
-def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines landed as Parquet files of (file_name, line_no, received_at, record)."""
-    reader = spark.readStream.schema(RECORD_DDL)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return parquet_stream(spark, path, RECORD_DDL, max_files_per_trigger)
 
 
 # The logical name of an export file: its path from the export's top folder on. A
@@ -68,47 +67,23 @@ def jsonl_stream(
     return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "received_at", "record")
 
 
-def _upsert(table: PartitionVersions, winners: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
-    """Replace the winners' lines in ``table``: drop their stored rows, add their new rows, rewrite touched partitions."""
-    current = table.read()
-    keys = winners.select(*KEYS)
-    stale = current.join(keys, KEYS, "left_semi").select(table.column)
-    touched = {r[0] for r in stale.unionByName(new_rows.select(table.column)).distinct().collect()}
-    if not touched:
-        return
-    kept = current.where(F.col(table.column).isin(list(touched))).join(keys, KEYS, "left_anti")
-    table.commit(kept.unionByName(new_rows.select(*kept.columns)), batch_id, sorted(touched))
-
-
-def ingest_batch(billing: PartitionVersions, quarantine: PartitionVersions):
-    """A ``foreachBatch`` function applying one batch of delivered lines to both tables."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if billing.is_committed(batch_id) and quarantine.is_committed(batch_id):
-            return
-        latest = latest_checked(batch, with_billing=True)
-        stored = billing.read().select(*KEYS, "received_at").unionByName(quarantine.read().select(*KEYS, "received_at"))
-        stored = stored.join(latest.select(*KEYS), KEYS, "left_semi").withColumnRenamed("received_at", "_stored_at")
-        newer = latest.join(stored, KEYS, "left").where(F.col("_stored_at").isNull() | (F.col("received_at") > F.col("_stored_at")))
-        newer = newer.drop("_stored_at").persist()
-        try:
-            good = newer.where(F.col("reason").isNull())
-            rows = good.select(*KEYS, "received_at", "billing.*").withColumn("invoice_month", F.col("invoice.month"))
-            bad = newer.where(F.col("reason").isNotNull()).select(*KEYS, "received_at", "record", "reason")
-            if not billing.is_committed(batch_id):
-                _upsert(billing, newer, rows, batch_id)
-            if not quarantine.is_committed(batch_id):
-                _upsert(quarantine, newer, bad, batch_id)
-        finally:
-            newer.unpersist()
-
-    return apply
-
-
-def tables(spark: SparkSession, work_dir: str) -> tuple[PartitionVersions, PartitionVersions]:
-    billing = PartitionVersions(spark, os.path.join(work_dir, "billing"), "invoice_month", BILLING_TABLE_DDL)
-    quarantine = PartitionVersions(spark, os.path.join(work_dir, "quarantine"), "reason", QUARANTINE_DDL)
-    return billing, quarantine
+def _lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_batches(spark, os.path.join(work_dir, "lines"), LINES_DDL)
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, work_dir: str) -> None:
+    """Check one batch of delivered lines and store them."""
+    checked = latest_checked(batch, with_billing=True)
+    good = F.col("reason").isNull()
+    lines = checked.select(*KEYS, "received_at", F.when(~good, F.col("record")).alias("record"), "billing", F.when(good, F.col("billing.invoice.month")).otherwise(F.col("reason")).alias("part"))
+    write_batch(lines, os.path.join(work_dir, "lines"), batch_id, "part")
+
+
+def changed_months(spark: SparkSession, work_dir: str, batch_id: int) -> list[str]:
+    """Invoice months in which the lines of a batch are, or were before it."""
+    lines = _lines(spark, work_dir).select(*KEYS, "part", "batch")
+    places = lines.join(lines.where(F.col("batch") == batch_id).select(*KEYS), KEYS, "left_semi").where(is_valid_month("part"))
+    return sorted(row.part for row in places.select("part").distinct().collect())
 
 
 def start_export_ingest(
@@ -121,17 +96,31 @@ def start_export_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading files landing in ``landing`` into the tables under ``work_dir``."""
-    billing, quarantine = tables(spark, work_dir)
     source = jsonl_stream if jsonl else record_stream
-    stream = source(spark, landing, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(ingest_batch(billing, quarantine)).option(
-        "checkpointLocation", os.path.join(work_dir, "checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    stream = source(own_session(spark), landing, max_files_per_trigger)
+    return start(stream, lambda batch, batch_id: ingest_batch(batch, batch_id, work_dir), work_dir, available_now=available_now)
+
+
+def _current(lines: DataFrame) -> DataFrame:
+    return newest(lines, KEYS, ["received_at"])
 
 
-def read_tables(spark: SparkSession, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The current billing and quarantine tables."""
-    billing, quarantine = tables(spark, work_dir)
-    return billing.read(), quarantine.read()
+def read_billing(spark: SparkSession, work_dir: str, months: list[str] | None = None) -> DataFrame:
+    """The billing table, with ``file_name``, ``line_no`` and ``received_at`` of each row and its ``invoice_month``.
+
+    For some ``months``, whole lines are read only from these and from the parts
+    to which lines of theirs have moved since.
+    """
+    lines = _lines(spark, work_dir)
+    if months is not None:
+        keys = lines.where(F.col("part").isin(months)).select(*KEYS).distinct()
+        # One row per month and reason at most.
+        parts = [row.part for row in lines.select(*KEYS, "part").join(keys, KEYS, "left_semi").select("part").distinct().collect()]
+        lines = lines.where(F.col("part").isin(parts))
+    good = _current(lines).where(F.col("billing").isNotNull() if months is None else F.col("part").isin(months))
+    return good.select(*KEYS, "received_at", "billing.*", F.col("part").alias("invoice_month"))
+
+
+def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The lines that cannot become billing rows, each with the first reason."""
+    return _current(_lines(spark, work_dir)).where("billing IS NULL").select(*KEYS, "received_at", F.col("part").alias("reason"), "record")

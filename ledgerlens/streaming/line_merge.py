@@ -1,24 +1,21 @@
 """Upserting file deliveries into a line table keyed by (file_name, line_no), as they land.
 
-The table is split into buckets by a hash of the file name. A micro-batch
-reads only the buckets its files fall in, merges its deliveries into them
-(the later delivery of a line replaces the stored one; applying a delivery
-twice changes nothing) and commits those buckets as a new version. The
-stream's checkpoint and the table's commit log let a stopped job resume
-without losing or doubling a delivery.
+Spark's streaming state keeps the first and the last delivery of every line. A
+micro-batch emits the lines it delivered with their new state; the later
+delivery of a line replaces the stored one, and applying a delivery twice
+changes nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans.exports import line_table, merge_deliveries
 from ledgerlens.streaming.export_ingest import jsonl_stream, record_stream
-from ledgerlens.streaming.versioned import PartitionVersions
+from ledgerlens.streaming.updates import newest, read_batches, start, write_batch
 
 STATE_DDL = (
     "file_name STRING, line_no BIGINT, "
@@ -28,52 +25,21 @@ STATE_DDL = (
 )
 
 
-def bucket_of(file_name: Column, buckets: int) -> Column:
-    """The bucket of a file, as text (it names a partition)."""
-    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("string")
-
-
-def line_state(spark: SparkSession, work_dir: str) -> PartitionVersions:
-    return PartitionVersions(spark, os.path.join(work_dir, "lines"), "bucket", STATE_DDL)
-
-
-def merge_batch(table: PartitionVersions, buckets: int):
-    """A ``foreachBatch`` function merging one batch of deliveries into the touched buckets."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        tagged = batch.withColumn("bucket", bucket_of(F.col("file_name"), buckets))
-        touched = sorted(r[0] for r in tagged.select("bucket").distinct().collect())
-        if not touched:
-            return
-        current = table.read().where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = merge_deliveries(current, tagged.drop("bucket"))
-        table.commit(merged.withColumn("bucket", bucket_of(F.col("file_name"), buckets)), batch_id, touched)
-
-    return apply
-
-
 def start_line_merge(
     spark: SparkSession,
     landing: str,
     work_dir: str,
     *,
     jsonl: bool = False,
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start merging deliveries landing in ``landing`` (JSON-lines files, or Parquet line batches) into the line table."""
     source = jsonl_stream if jsonl else record_stream
-    stream = source(spark, landing, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merge_batch(line_state(spark, work_dir), buckets)).option(
-        "checkpointLocation", os.path.join(work_dir, "checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    merged = merge_deliveries(None, source(spark, landing, max_files_per_trigger))
+    return start(merged, lambda rows, batch: write_batch(rows, os.path.join(work_dir, "lines"), batch), work_dir, output_mode="update", available_now=available_now)
 
 
 def read_line_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The line table: latest line per key, its delivery count and whether it changed."""
-    return line_table(line_state(spark, work_dir).read().drop("bucket"))
+    return line_table(newest(read_batches(spark, os.path.join(work_dir, "lines"), STATE_DDL), ["file_name", "line_no"], []))

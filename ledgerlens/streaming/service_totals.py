@@ -1,11 +1,9 @@
 """Net cost per month, service and currency kept up to date as billing rows stream in.
 
-Spark's stateful streaming aggregation holds the exact running sums per key;
-each micro-batch emits the keys it changed (update mode), and the batch is
-upserted into a versioned table keyed by month, service and currency. Late
-rows simply update the month they belong to. The stream's checkpoint and the
-table's commit log together make a restart resume without losing or
-doubling a row.
+Spark's stateful streaming aggregation holds the exact running sums per key,
+and each micro-batch emits the new sums of the keys it changed. Late rows
+simply update the month they belong to. The stream's checkpoint lets a restart
+go on without losing or doubling a row.
 """
 
 from __future__ import annotations
@@ -19,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.billing import credit_total, invoice_month
 from ledgerlens.functions.money import as_money, cents, to_double
 from ledgerlens.streaming.source import billing_stream
-from ledgerlens.streaming.versioned import VersionedTable, null_safe_anti
+from ledgerlens.streaming.updates import newest, read_batches, start, write_batch
 
 KEYS = ["invoice_month", "service", "currency"]
+STATE_DDL = "invoice_month STRING, service STRING, currency STRING, rows BIGINT, cost_sum DECIMAL(37,15), credit_sum DECIMAL(37,15), last_export_time TIMESTAMP"
 
 
 def service_totals_state(billing: DataFrame) -> DataFrame:
@@ -46,17 +45,6 @@ def service_totals_view(state: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(table: VersionedTable):
-    """A ``foreachBatch`` function replacing the changed keys in the versioned table."""
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        previous = table.read(table.latest_version(below=batch_id))
-        merged = changed if previous is None else null_safe_anti(previous, changed, KEYS).unionByName(changed)
-        table.commit(merged, batch_id)
-
-    return apply
-
-
 def start_service_totals(
     spark: SparkSession,
     source_path: str,
@@ -66,24 +54,13 @@ def start_service_totals(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from ``source_path`` into the table under ``work_dir``."""
-    table = VersionedTable(spark, os.path.join(work_dir, "service_totals"))
-    state = service_totals_state(billing_stream(spark, source_path, max_files_per_trigger))
-    writer = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(upsert_batch(table))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    changed = service_totals_state(billing_stream(spark, source_path, max_files_per_trigger))
+    return start(changed, lambda rows, batch: write_batch(rows, os.path.join(work_dir, "service_totals"), batch), work_dir, output_mode="update", available_now=available_now)
 
 
 def read_service_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The latest committed totals."""
-    table = VersionedTable(spark, os.path.join(work_dir, "service_totals"))
-    state = table.read()
-    if state is None:
-        raise RuntimeError(f"no committed totals under {work_dir}")
-    return service_totals_view(state)
+    """The newest totals of every key."""
+    return service_totals_view(newest(read_batches(spark, os.path.join(work_dir, "service_totals"), STATE_DDL), KEYS, []))
 
 
 def run_service_totals(spark: SparkSession, source_path: str, work_dir: str, **options) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cost_breakdown, with_subtotals
 from ledgerlens.plans import accounts, analytics, blocks, insights, reports
 from ledgerlens.sources.exports import parsed_object
-from ledgerlens.streaming.versioned import PartitionVersions
+from ledgerlens.streaming import updates
 
 
 def test_amounts_far_below_a_cent_add_up(bill):
@@ -31,11 +31,15 @@ def test_text_after_a_json_object_is_rejected(spark):
     assert [r[0] for r in rows.select(parsed_object(F.col("record")).isNotNull()).collect()] == [True, False, False, False, False, True, True]
 
 
-def test_a_stopped_write_leaves_no_rows_behind(spark, scratch):
-    table = PartitionVersions(spark, scratch + "/t", "month", "n int, month string")
-    spark.createDataFrame([(1, "202501"), (2, "202502")], "n int, month string").write.partitionBy("month").parquet(f"{scratch}/t/v={0:020d}")
-    table.commit(spark.createDataFrame([(3, "202502")], "n int, month string"), 0, ["202501", "202502"])
-    assert [tuple(r) for r in table.read().collect()] == [(3, "202502")]
+def test_a_repeated_batch_replaces_what_it_wrote(spark, scratch):
+    """Also when the first attempt stopped after writing other parts."""
+    schema = "n int, month string"
+    updates.write_batch(spark.createDataFrame([(1, "202501"), (2, "202502")], schema), scratch, 0, "month")
+    updates.write_batch(spark.createDataFrame([(3, "202502")], schema), scratch, 0, "month")
+    updates.write_batch(spark.createDataFrame([(4, "202503")], schema), scratch, 1, "month")
+    rows = updates.read_batches(spark, scratch, schema)
+    assert sorted(map(tuple, rows.collect())) == [(3, "202502", 0), (4, "202503", 1)]
+    assert updates.read_batches(spark, scratch + "/none", schema).count() == 0
 
 
 def test_stored_month_has_printed_texts(bill, scratch):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.billing import labels_json
 from ledgerlens.sources.billing import load_billing
 from ledgerlens.streaming import cost_alerts, service_totals
-from ledgerlens.streaming.versioned import PartitionVersions
 from tests.compare import assert_same_rows
 
 
@@ -46,17 +45,6 @@ def test_service_totals_survive_a_restart(spark, odd_billing, scratch):
     assert_same_rows(got.collect(), expected.collect())
 
 
-def test_replayed_batch_changes_nothing(spark, odd_billing, scratch):
-    work = os.path.join(scratch, "replay")
-    table = service_totals.VersionedTable(spark, work)
-    state = service_totals.service_totals_state(odd_billing)
-    apply = service_totals.upsert_batch(table)
-    apply(state, 0)
-    apply(state.limit(3), 0)
-    assert table.is_committed(0) and table.latest_version() == 0
-    assert table.read().count() == state.count()
-
-
 def _brute_force_alerts(rows, threshold=Decimal(100)):
     by_resource = defaultdict(lambda: defaultdict(Decimal))
     for r in rows:
@@ -114,11 +102,3 @@ def test_late_files_take_their_place_in_time(spark, scratch):
         got = cost_alerts.run_cost_alerts(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "work")).collect()
         assert len(got) == alerts
     assert (str(got[0].alert_time), got[0].total_at_alert) == ("2025-01-10 00:00:00", 110.0)
-
-
-def test_replaced_state_is_deleted(spark, scratch):
-    table = PartitionVersions(spark, scratch, "month", "n int, month string", keep_replaced=False)
-    for n in range(3):
-        table.commit(spark.createDataFrame([(n, "202501")], "n int, month string"), n, ["202501"])
-    assert [tuple(r) for r in table.read().collect()] == [(2, "202501")]
-    assert [n for n in range(3) if os.path.exists(os.path.join(scratch, f"v={n:020d}", "month=202501"))] == [2]
