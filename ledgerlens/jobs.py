@@ -15,8 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import accounts, analytics, blocks, changes, commitments, display, exports, insights, intervals, reports, runs, spelling
-from ledgerlens.session import new_work_dir, own_session
+from ledgerlens.plans import accounts, analytics, blocks, changes, commitments, display, exports, history, insights, intervals, reports, runs, spelling
+from ledgerlens.session import new_work_dir, own_session, stored
 from ledgerlens.sources.billing import load_billing_from, read_table, table_path
 from ledgerlens.streaming import cost_alerts, export_reports, service_totals
 
@@ -449,3 +449,16 @@ def cost_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misspelt_label_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label values that are probably one value spelt differently, each with the spelling to use instead."""
     return spelling.misspelt_label_values(_billing(spark, tables_dir))
+
+
+# Looking back over many months.
+
+
+def distinct_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many distinct resources each service had in the 1, 3 and 12 months up to each month, from stored sketches."""
+    return history.distinct_resources(stored(history.resource_sketches(_billing(spark, tables_dir)), "resource-sketches"))
+
+
+def price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each SKU's history of unit prices as periods in which the price stayed the same."""
+    return history.price_periods(_billing(spark, tables_dir))

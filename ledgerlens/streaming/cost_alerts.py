@@ -6,26 +6,22 @@ or before t (credits ignored). The alert carries the first export time at
 which the total exceeds the threshold and the total at that moment; a later
 fall below the threshold neither withdraws nor repeats it.
 
-As a stream, Spark's state keeps what each quiet resource cost per export time,
-so rows that arrive late take their place in time: an alert not yet raised is
-the same as over the whole table at once. Of a resource that has alerted, the
-state keeps only that. The stream's checkpoint holds the state, so an alert is
-raised once, also across restarts.
+As a stream, each micro-batch adds what every resource cost per export time to
+an append-only table, and looks at the resources it touched that have not
+alerted yet. Rows that arrive late thus take their place in time: an alert not
+yet raised is the same as over the whole table at once. A micro-batch that runs
+again sees what it saw before, so an alert is raised once, also across restarts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
-from ledgerlens.functions.billing import invoice_month, label_set, labels_json
+from ledgerlens.functions.billing import invoice_month, is_valid_month, label_set, labels_json
 from ledgerlens.functions.money import as_money, cents, to_double
 from ledgerlens.operators.running import first_crossing
 from ledgerlens.streaming.source import billing_stream
@@ -34,9 +30,9 @@ from ledgerlens.streaming.updates import read_batches, start, write_batch
 KEYS = ["invoice_month", "service", "sku", "label_set", "currency"]
 DEFAULT_THRESHOLD = 100
 
-ALERT_DDL = (
-    "invoice_month STRING, service STRING, sku STRING, labels STRING, currency STRING, "
-    "alert_time TIMESTAMP, total_at_alert DOUBLE"
+_STORED_DDL = (
+    "invoice_month STRING, service STRING, sku STRING, label_set ARRAY<STRUCT<key: STRING, value: STRING>>, "
+    "currency STRING, crossed_at TIMESTAMP, total_at_crossing DECIMAL(38,15)"
 )
 
 
@@ -71,33 +67,22 @@ def cost_alerts(billing: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     return _alert_view(crossings)
 
 
-def _first_alerts(billing: DataFrame, threshold: float) -> DataFrame:
-    """The alerts that a stream of billing rows raises; ``at`` is in microseconds."""
-
-    def follow(resource: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, costs, alerted = state.get if state.exists else ([], [], False)
-        if alerted:
-            return
-        steps = dict(zip(times, costs, strict=True))
-        for rows in batches:
-            for at, cost in zip(rows["at"], rows["cost"], strict=True):
-                steps[at] = steps.get(at, 0) + cost
-        total = Decimal(0)
-        for at in sorted(steps):
-            total += steps[at]
-            if total > threshold:
-                state.update(([], [], True))
-                yield pd.DataFrame([(*resource, at, total)], columns=[*keys, "at", "total"])
-                return
-        state.update((list(steps), list(steps.values()), False))
-
-    keys = ["invoice_month", "service", "sku", "labels", "currency"]
-    costs = resource_rows(billing.where("export_time IS NOT NULL AND cost IS NOT NULL"))
-    rows = costs.select("invoice_month", "service", "sku", labels_json("label_set").alias("labels"), "currency", F.unix_micros("export_time").alias("at"), "cost")
-    schema = ", ".join(f"{key} string" for key in keys)
-    return rows.groupBy(*keys).applyInPandasWithState(
-        follow, f"{schema}, at long, total decimal(38,15)", "times array<long>, costs array<decimal(38,15)>, alerted boolean", "append", "NoTimeout"
-    )
+def alert_batch(batch: DataFrame, batch_id: int, work_dir: str, threshold: float = DEFAULT_THRESHOLD) -> None:
+    """Take one micro-batch into the stored costs and write the alerts it raises."""
+    spark, costs_root, alerts_root = batch.sparkSession, os.path.join(work_dir, "costs"), os.path.join(work_dir, "alerts")
+    resource = F.struct(*KEYS).alias("resource")
+    month = F.when(is_valid_month("invoice_month"), F.col("invoice_month")).otherwise("other").alias("part")
+    added = resource_rows(batch.where("export_time IS NOT NULL")).groupBy(month, resource, "export_time").agg(F.sum("cost").alias("cost"))
+    write_batch(added, costs_root, batch_id, "part")
+
+    costs = read_batches(spark, costs_root, added.schema).where(F.col("batch") <= batch_id)
+    new = costs.where(F.col("batch") == batch_id)
+    # A few months at most, however many rows the batch has.
+    months = [row.part for row in new.select("part").distinct().collect()]
+    alerted = read_batches(spark, alerts_root, _STORED_DDL).where(F.col("batch") < batch_id).select(resource)
+    quiet = new.select("resource").distinct().join(alerted, "resource", "left_anti")
+    history = costs.where(F.col("part").isin(months)).join(quiet, "resource", "left_semi").select("resource.*", "export_time", "cost")
+    write_batch(first_crossing(history, KEYS, "export_time", "cost", threshold), alerts_root, batch_id)
 
 
 def start_cost_alerts(
@@ -109,19 +94,14 @@ def start_cost_alerts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the alert stream from ``source_path``; progress, state and alerts live under ``work_dir``."""
-    raised = _first_alerts(billing_stream(spark, source_path, max_files_per_trigger), threshold)
-
-    def append(alerts: DataFrame, batch_id: int) -> None:
-        shown = alerts.withColumn("alert_time", F.timestamp_micros("at")).withColumn("total_at_alert", to_double(cents(F.col("total"))))
-        write_batch(shown.drop("at", "total"), os.path.join(work_dir, "alerts"), batch_id)
-
-    return start(raised, append, work_dir, available_now=available_now)
+    """Start the alert stream from ``source_path``; progress, costs and alerts live under ``work_dir``."""
+    stream = billing_stream(spark, source_path, max_files_per_trigger)
+    return start(stream, lambda batch, batch_id: alert_batch(batch, batch_id, work_dir, threshold), work_dir, available_now=available_now)
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every alert raised so far; none before the first batch."""
-    return read_batches(spark, os.path.join(work_dir, "alerts"), ALERT_DDL).drop("batch")
+    return _alert_view(read_batches(spark, os.path.join(work_dir, "alerts"), _STORED_DDL))
 
 
 def run_cost_alerts(spark: SparkSession, source_path: str, work_dir: str, **options) -> DataFrame:

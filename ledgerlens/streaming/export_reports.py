@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans.accounts import printed_reports
 from ledgerlens.plans.runs import read_reports, run_months
-from ledgerlens.session import own_session
+from ledgerlens.session import own_session, stored
 from ledgerlens.streaming.export_ingest import changed_months, ingest_batch, jsonl_stream, read_billing, record_stream
 from ledgerlens.streaming.updates import start
 
@@ -23,7 +23,7 @@ def report_batch(batch: DataFrame, batch_id: int, work_dir: str) -> None:
     spark = batch.sparkSession
     ingest_batch(batch, batch_id, work_dir)
     months = changed_months(spark, work_dir, batch_id)
-    run_months(read_billing(spark, work_dir, months), os.path.join(work_dir, "reports"), months)
+    run_months(stored(read_billing(spark, work_dir, months), "changed-months"), os.path.join(work_dir, "reports"), months)
 
 
 def start_export_reports(
