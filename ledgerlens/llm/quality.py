@@ -167,8 +167,10 @@ def _judged(documents: DataFrame, labels: DataFrame, order: int = ORDER, quantil
     thresholds = held_out.rollup("lang").agg((middle + margin * (F.percentile_approx("surprisal", quantile, 10_000) - middle)).alias("own"), F.grouping("lang").alias("all"))
     common = thresholds.where("all = 1").agg(F.max("own")).first()[0]
     limit = F.coalesce("own", F.lit(float("inf") if common is None else common))
+    # One row for each language of the trusted documents.
+    own = F.broadcast(thresholds.where("all = 0 and lang is not null").select("lang", "own"))
     return (
-        scores.join(thresholds.where("all = 0 and lang is not null").select("lang", "own"), "lang", "left")
+        scores.join(own, "lang", "left")
         .select("doc_id", "lang", "text_key", F.col("surprisal").alias("log_perplexity"), limit.alias("threshold"), ((F.col("surprisal") > 0) & (F.col("surprisal") <= limit)).alias("accepted"))
     )
 

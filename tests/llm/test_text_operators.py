@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -107,6 +108,19 @@ def test_components_of_a_long_chain(spark):
     assert {(r.node, r.root) for r in components(edges).collect()} == {(n, 1) for n in range(2, 61)} | {(101, 100)}
 
 
+def test_a_million_hits_in_one_text_are_joined_quickly(spark):
+    """Every second word is an item of one word; the rest of the text is one long passage of another item."""
+    common = "the mill " * 1_000_000
+    docs = spark.createDataFrame([(1, common + _text(40, 30)), (2, "mill")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "The"), (2, _text(40, 30)), (3, "mill pond")], "item_id long, text string")
+    started = time.monotonic()
+    found = {row.doc_id: row for row in decontamination.contamination(docs, items).collect()}
+    assert time.monotonic() - started < 60
+    assert found[1].n_words == 2_000_030 and found[2].spans == []
+    assert len(found[1].spans) == 1_000_001 and sorted(found[1].items) == ["1", "2"]
+    assert tuple(found[1].spans[-1]) == (2_000_000, 2_000_030) and tuple(found[1].spans[1]) == (2, 3)
+
+
 @pytest.mark.parametrize("bitmap_power", [27, 2])
 def test_benchmark_passages_match_every_window(spark, docs, texts, empty, bitmap_power):
     items = [(1, " ".join(texts[8].split()[5:20])), (2, "Word"), (3, None), (4, "..."), (5, "the " * 11), (6, texts[8].upper() + " else"), (None, "word"), (None, "x")]
