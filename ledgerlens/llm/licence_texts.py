@@ -96,7 +96,31 @@ misrepresented as being the original software.
 
 3. This notice may not be removed or altered from any source distribution.
 """,
-    "Apache-2.0 notice": """
+    "BSL-1.0": """
+Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, and to prepare derivative works of the
+Software, and to permit third-parties to whom the Software is furnished to
+do so, all subject to the following:
+
+The copyright notices in the Software and this entire statement, including
+the above license grant, this restriction and the following disclaimer,
+must be included in all copies of the Software, in whole or in part, and
+all derivative works of the Software, unless such copies or derivative
+works are solely in the form of machine-executable object code generated by
+a source language processor.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT
+SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE
+FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE.
+""",
+    # The notice that puts a text under this licence.
+    "Apache-2.0": """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the
 License at
@@ -122,12 +146,12 @@ DIGESTS = {
     "Artistic-1.0-Perl": (
         "e963bc30f4d3c45f45030c34409ee37315564625649c1394e32bb5ddd99e01b2",
     ),
-    "BSD-3-Clause": (
-        "21ce5e311a0ef74591e636cf6d0a236029bcaa0ee86324ac68d5748657aa8651",
-    ),
     "CC0-1.0": (
         "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
     ),
+    "EPL-1.0": (
+        "0a2cb0bcdde4fd19a040ce81ac49166d423c60b78b5b5e6019387edeb4f67285",
+    ),
     "GFDL-1.2": (
         "94541e73869af10ab6bd68a29575eede324e54e7d5237e7386d12444f593af60",
     ),

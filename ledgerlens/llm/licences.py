@@ -1,8 +1,8 @@
 """Find documents that are the text of a known licence.
 
 A whole text is brought to a canonical form, so that copies which differ only
-in case, punctuation, line breaks, copyright lines or spelling variants become
-equal, and its digest is joined with the digests of known licences.
+in case, punctuation, line breaks, spelling, the title or who holds the copyright
+become equal, and its digest is joined with the digests of known licences.
 
 Everything here is built from Spark's own functions.
 """
@@ -30,18 +30,35 @@ EQUIVALENT = {
     "whilst": "while",
 }
 
-# A line that states who holds the copyright: "Copyright (c) 2020 A. Name", "(c) 2020", "All rights reserved."
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|\d|<|\[)|\(c\)|©|all rights reserved)[^\n]*$"
+# Words with which the terms of a short licence begin, after any title and copyright statement.
+OPENINGS = ("permission is hereby granted", "permission to use", "redistribution and use in source", "this software is provided as is")
+
+# A statement of who holds the copyright: "Copyright (c) 2020 A. Name", "(c) 2020", "All rights reserved." It ends with its line, or where the terms begin.
+_TERMS = "|".join(opening.replace(" ", r"\s+") for opening in OPENINGS[:3])
+_COPYRIGHT = rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*(?:copyright\s*(?:\(c\)|©|\d|<|\[)|\(c\)|©|all rights reserved)(?:(?!{_TERMS})[^\n])*"
+
+_WORDS = r"(?:[\p{L}\p{N}]+ )"
+# Parts that differ between copies, in the words of a text, and what stands for them here.
+_NAMED = {
+    # A title such as "The MIT License (MIT)" or one with version and date, and a copyright statement in any other form.
+    rf"^ (?:{_WORDS}{{0,6}}license (?:mit |isc |x11 |version (?:\d+ )+)*(?:\p{{L}}+ \d+\p{{L}}* \d+ )?)?(?:copyright {_WORDS}{{1,40}}?)?(?={'|'.join(OPENINGS)})": " ",
+    rf" neither the names? of {_WORDS}{{1,15}}?nor the names of (?:its|their|other) contributors ": " neither the name of the copyright holder nor the names of its contributors ",
+    rf" provided by {_WORDS}{{1,15}}?and contributors as is ": " provided by the copyright holders and contributors as is ",
+    rf" in no event shall {_WORDS}{{1,15}}?or contributors be liable ": " in no event shall the copyright holder or contributors be liable ",
+}
 
 
 def canonical(text: Column | str) -> Column:
-    """The words of a text in lower case with single blanks, without copyright lines and with one spelling each (NULL: empty)."""
+    """The words of a text in lower case with single blanks and one spelling each, without title and copyright statement (NULL: empty)."""
     text = F.col(text) if isinstance(text, str) else text
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, " ")
+    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, usual in EQUIVALENT.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(words, " +", " "))
+    words = F.regexp_replace(words, " +", " ")
+    for pattern, usual in _NAMED.items():
+        words = F.regexp_replace(words, pattern, usual)
+    return F.trim(words)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:

@@ -268,6 +268,24 @@ def test_licence_copies_are_named(spark, docs, empty):
     assert re.fullmatch("[0-9a-f]{64}", digest) and digest != hashlib.sha256(mit.encode()).hexdigest()
 
 
+def test_licence_files_as_people_write_them_are_named(spark):
+    """With a title, any form of copyright statement, another organisation, or all on one line (names made up)."""
+    mit, isc, bsd = LICENCES["MIT"], LICENCES["ISC"], LICENCES["BSD-3-Clause"]
+    texts = {
+        "MIT License\n\nCopyright (c) 2020 Some Body\n" + mit: "MIT",
+        "The MIT License (MIT)\n\nCopyright A B 2020, C D 2021" + mit: "MIT",
+        "Copyright (c) 2020 Some Body " + " ".join(mit.split()): "MIT",
+        "ISC License\n" + isc: "ISC",
+        "BSD 3-Clause License\n\nCopyright (c) 2011, Some Org\nAll rights reserved.\n" + bsd.replace("the copyright holder nor", "Some Org nor"): "BSD-3-Clause",
+        "Boost Software License - Version 1.0 - August 17th, 2003\n" + LICENCES["BSL-1.0"]: "BSL-1.0",
+        "MIT License\n" + mit[: len(mit) // 2]: None,
+        "We read the MIT license and liked it. " + mit: None,
+        "MIT License": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.license_id for r in licences.scan(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_copies_of_long_licences_are_named(spark):
     """The texts that Debian installs, whole and without their appendix."""
     folder = "/usr/share/common-licenses"
