@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.textbytes import byte_set, mixed, ngrams, slices, utf8
+from ledgerlens.session import stored
 
 ORDER = 4
 # With this many, every one of 2,499 labelled documents kept out of training was named right.
@@ -135,7 +136,8 @@ def learn(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageFilt
     ``per_language`` n-grams of each language.
     """
     known = labelled.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    counts = known.mapInArrow(_counts, "lang string, ngram long, count long").groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
+    counted = known.mapInArrow(_counts, "lang string, ngram long, count long").groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
+    counts = stored(counted, "language-counts")
     sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
     shares = counts.join(F.broadcast(sizes), "lang").withColumn("share", F.col("count") / F.col("size"))
     common = shares.withColumn("most", F.max("share").over(Window.partitionBy("ngram"))).where(F.col("share") >= LEAST_SHARE * F.col("most"))
