@@ -1,7 +1,9 @@
 """Toxicity scores from logistic regression trained by FTRL-proximal.
 
 The features of a text are its distinct words, pairs of neighbouring words and
-pairs with one word skipped, hashed to ``BITS`` bits. FTRL-proximal gives each
+pairs with one word skipped, hashed to ``BITS`` bits. The beginnings of a word
+count as well, so that the inflected forms of an insult teach about each other
+and a form that training never showed is still known. FTRL-proximal gives each
 weight its own learning rate and sets weights without enough evidence to zero,
 so the trained model is a short list of weights that every task can hold.
 
@@ -25,6 +27,8 @@ from ledgerlens.llm.textbytes import LOWER, byte_set, mixed, run_hashes, runs, s
 BITS = 20
 SAMPLE = 12_000
 EPOCHS = 5
+# Lengths in bytes of the beginnings of a word that are features of their own.
+STEMS = range(3, 11)
 
 _WORD = byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 
@@ -47,6 +51,10 @@ def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     words = run_hashes(data, starts, ends)
     text = np.searchsorted(offsets, starts, side="right") - 1
     codes, texts = [words], [text]
+    for length in STEMS:
+        longer = ends - starts > length
+        codes.append(mixed(run_hashes(data, starts[longer], starts[longer] + length) + np.uint64(length)))
+        texts.append(text[longer])
     for gap in (1, 2):
         pairs = mixed(words[:-gap] * np.uint64(2 * gap + 1) + words[gap:])
         inside = text[:-gap] == text[gap:]
