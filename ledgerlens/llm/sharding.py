@@ -73,9 +73,11 @@ def assign_shards(sizes: DataFrame, n_shards: int, key: str = "doc_id", size: st
 def write_shards(documents: DataFrame, n_shards: int, path: str, overhead: int = 8) -> None:
     """Write documents as Parquet under ``path``, one folder ``shard=N`` per shard, in order of ``doc_id``.
 
-    Repeated rows of one ``doc_id`` stay together in the shard of the first.
+    Repeated rows of one ``doc_id`` stay together in the shard of the first. A
+    column ``shard`` that the documents already have is replaced.
     """
+    documents = documents.drop("shard")
     sizes = documents.groupBy("doc_id").agg(F.sum(text_bytes() + overhead).alias("size"))
-    shards = assign_shards(sizes, n_shards).select(F.col("doc_id").alias("sharded_id"), "shard")
-    placed = documents.join(shards, documents["doc_id"].eqNullSafe(shards["sharded_id"])).drop("sharded_id")
+    shards = assign_shards(sizes, n_shards).select("doc_id", "shard")
+    placed = documents.join(shards, documents["doc_id"].eqNullSafe(shards["doc_id"])).select(documents["*"], "shard")
     placed.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
