@@ -4,7 +4,7 @@ from ledgerlens.operators.aggregate import cost_breakdown, with_subtotals
 from ledgerlens.operators.components import components
 from ledgerlens.operators.credits import credit_name_or_blank, explode_credits
 from ledgerlens.operators.joins import null_safe_join
-from ledgerlens.operators.labels import label_keys, label_pairs
+from ledgerlens.operators.labels import label_pairs
 from ledgerlens.operators.ranking import by_cost, cost_order, top_k_per_group, top_rows
 from ledgerlens.operators.running import first_crossing
 
@@ -16,7 +16,6 @@ __all__ = [
     "credit_name_or_blank",
     "explode_credits",
     "first_crossing",
-    "label_keys",
     "label_pairs",
     "null_safe_join",
     "top_k_per_group",

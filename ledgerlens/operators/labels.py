@@ -14,8 +14,3 @@ def label_pairs(billing: DataFrame, keep: list[str]) -> DataFrame:
     """
     pairs = billing.select(*[F.col(c) for c in keep], F.explode(F.array_distinct("labels")).alias("label"))
     return pairs.select(*[F.col(c) for c in keep], F.col("label.key").alias("key"), F.col("label.value").alias("value"))
-
-
-def label_keys(billing: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per distinct label key of each billing row (NULL a key of its own)."""
-    return billing.select(*[F.col(c) for c in keep], F.explode(F.array_distinct("labels.key")).alias("key"))

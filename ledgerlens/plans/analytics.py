@@ -34,7 +34,7 @@ from ledgerlens.functions.billing import (
 from ledgerlens.functions.clock import utc_date, utc_instant, utc_midnight, utc_month_text
 from ledgerlens.functions.money import USAGE, as_money, cents, money_sum, money_sum_or_zero, ratio, to_double, usage_sum, zero
 from ledgerlens.operators.joins import null_safe_join
-from ledgerlens.operators.labels import label_keys, label_pairs
+from ledgerlens.operators.labels import label_pairs
 from ledgerlens.operators.ranking import cost_order, top_k_per_group
 
 COMPUTE = "Compute Engine"
@@ -414,23 +414,18 @@ def month_over_month_service_change(billing: DataFrame) -> DataFrame:
         .groupBy(_month_col(), F.col("service.description").alias("service"), "currency")
         .agg(_net_or_zero().alias("net"))
     )
-    cur = monthly.select(
-        F.col("invoice_month").alias("_m1"), F.col("service").alias("_s1"), F.col("currency").alias("_c1"), "net"
-    )
-    prev = monthly.select(
-        _next_month(F.col("invoice_month")).alias("_m2"), F.col("service").alias("_s2"), F.col("currency").alias("_c2"),
-        F.col("net").alias("prev"),
-    )
-    same = cur["_m1"].eqNullSafe(prev["_m2"]) & cur["_s1"].eqNullSafe(prev["_s2"]) & cur["_c1"].eqNullSafe(prev["_c2"])
-    both = cur.join(prev, same, "full").select(
-        F.coalesce("_m1", "_m2").alias("invoice_month"),
-        F.coalesce("_s1", "_s2").alias("service"),
-        F.coalesce("_c1", "_c2").alias("currency"),
-        F.coalesce("net", zero()).alias("net"),
-        F.coalesce("prev", zero()).alias("prev"),
-    )
-    present = monthly.select("invoice_month").distinct()
-    kept = both.join(present, "invoice_month", "left_semi")
+    # Each total counts in its own month and, as the previous one, in the next.
+    missing = F.lit(None).cast(monthly.schema["net"].dataType)
+    own = F.struct("invoice_month", "net", missing.alias("prev"), F.lit(True).alias("billed"))
+    later = F.struct(_next_month(F.col("invoice_month")).alias("invoice_month"), missing.alias("net"), F.col("net").alias("prev"), F.lit(False).alias("billed"))
+    both = (
+        monthly.select("service", "currency", F.inline(F.array(own, later)))
+        .groupBy("invoice_month", "service", "currency")
+        .agg(F.coalesce(F.max("net"), zero()).alias("net"), F.coalesce(F.max("prev"), zero()).alias("prev"), F.max("billed").alias("billed"))
+    )
+    # One row per service and currency of a month: small.
+    present = F.max("billed").over(Window.partitionBy("invoice_month"))
+    kept = both.withColumn("present", present).where("present")
     return kept.select(
         "invoice_month",
         "service",
@@ -448,14 +443,23 @@ def label_key_inventory(billing: DataFrame) -> DataFrame:
     ``variants`` counts the exact keys that share that form, so ``Team``,
     ``team `` and ``team`` show up as three variants of ``team``.
     """
-    with_rows = label_keys(billing, keep=[]).groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
-    values = label_pairs(billing, keep=[]).groupBy("key").agg(F.countDistinct("value").alias("values"))
-    keys = null_safe_join(with_rows, values, ["key"], how="left")
+    lists = billing.where(F.size("labels") > 0).groupBy("labels").agg(F.count(F.lit(1)).alias("n"))
+    # Each list gives its row count once per key, and each of its pairs without one.
+    counts = F.transform(
+        F.array_distinct("labels.key"),
+        lambda key: F.struct(key.alias("key"), F.lit(None).cast("string").alias("value"), F.col("n").alias("rows")),
+    )
+    pairs = F.transform(
+        F.array_distinct("labels"),
+        lambda label: F.struct(label["key"].alias("key"), label["value"].alias("value"), F.lit(0).cast("bigint").alias("rows")),
+    )
+    by_value = lists.select(F.inline(F.concat(counts, pairs))).groupBy("key", "value").agg(F.sum("rows").alias("rows"))
+    keys = by_value.groupBy("key").agg(F.sum("rows").alias("rows"), F.count("value").alias("values"))
     normalized = F.lower(F.regexp_replace(F.col("key"), r"(?U)^\s+|\s+$", ""))
     keys = keys.withColumn("normalized", normalized)
     # One row per distinct key: small, so a window over the normalized form is cheap.
     variants = F.when(F.col("key").isNull(), F.lit(1)).otherwise(F.count(F.lit(1)).over(Window.partitionBy("normalized")))
-    return keys.select("key", "rows", F.coalesce(F.col("values"), F.lit(0)).alias("values"), "normalized", variants.cast("bigint").alias("variants"))
+    return keys.select("key", "rows", "values", "normalized", variants.cast("bigint").alias("variants"))
 
 
 # Against the SKU catalog.
