@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cost_breakdown, with_subtotals
+from ledgerlens.operators import cost_breakdown, repeats, with_subtotals
 from ledgerlens.plans import accounts, analytics, blocks, insights, reports
 from ledgerlens.sources.exports import parsed_object
 from ledgerlens.streaming import updates
@@ -62,6 +62,16 @@ def test_repeated_rows_are_dropped_once(bill, scratch, spark):
     assert accounts.remove_reexported_rows(clean, scratch + "/again").first().repeated_rows == 0
 
 
+def test_the_clean_table_is_written_by_more_tasks_the_more_rows_there_are(bill, scratch, spark, monkeypatch):
+    """With two rows for each task; the row with five copies is one that tasks add up where they read it."""
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 2)
+    rows = bill(*[{"cost": 2.0}] * 5, *[{"cost": 10.0 + n} for n in range(20)], {"cost": 10.0})
+    row = accounts.remove_reexported_rows(rows, scratch + "/clean").first()
+    assert tuple(row)[3:] == (26, 5, 410.0, 392.0, 18.0)
+    clean = spark.read.parquet(scratch + "/clean")
+    assert clean.count() == 21 and len(clean.inputFiles()) > 5
+
+
 def test_account_charges_follow_positive_projects(bill):
     rows = bill({"cost": 30.0}, {"cost": 10.0, "project": ("q", "Q")}, {"cost": -5.0, "project": ("r", "R")}, {"cost": 8.0, "project": None}, {"cost": 7.0, "project": None, "currency": "EUR"})
     found = {(r.currency, r.project_id): (r.own_cost, r.shared_cost, r.total_cost) for r in accounts.project_chargeback(rows).collect()}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import as_money
-from ledgerlens.operators import cost_order, first_crossing, null_safe_join, top_k_per_group
+from ledgerlens.operators import cost_order, count_copies, first_crossing, null_safe_join, repeats, top_k_per_group
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2025, 3, 1, 0, 0)
@@ -80,3 +81,18 @@ def test_exact_money_does_not_drift(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     total = df.agg(F.round(F.sum(as_money("v")), 2).cast("double")).first()[0]
     assert total == float((sum(Decimal(repr(v)) for v in values)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP"))
+
+
+def test_copies_are_counted_by_tasks_that_hold_few_rows(spark, monkeypatch):
+    """One file's worth of 1,000 pairs of copies, a row that fills many tasks' share, and rows with NULL and both zeros."""
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 50)
+    rows = [(n % 1000, [(float(n % 1000),)]) for n in range(2000)] + [(-1, [(0.5,)])] * 400 + [(-2, [(0.0,)]), (-2, [(-0.0,)]), (None, None), (None, None), (None, [])]
+    df = spark.createDataFrame(rows, "n int, amounts array<struct<amount: double>>").coalesce(1)
+    counted = count_copies(df).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, [(float(n),)], 2) for n in range(1000)] + [(-1, [(0.5,)], 400), (-2, [(0.0,)], 2), (None, None, 2), (None, [], 1)]
+    assert sorted(map(repr, expected)) == sorted(repr((r.n, r.amounts and [tuple(a) for a in r.amounts], r.copies)) for r in counted)
+    assert max(Counter(r.task for r in counted).values()) <= 50
+
+
+def test_no_rows_have_no_copies(spark):
+    assert count_copies(spark.createDataFrame([], "n int")).collect() == []
