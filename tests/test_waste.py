@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from ledgerlens.operators import repeats
 from ledgerlens.plans import commitments, intervals
 
 T0 = datetime(2025, 6, 1)
@@ -38,6 +39,16 @@ def test_rows_of_the_same_hour_are_all_but_one_excess(bill):
     assert [(r.project_id, r.labels, r.rows, r.overlap_hours, r.excess_cost) for r in intervals.double_billed_usage(rows).collect()] == [(None, "[]", 3, 1.0, 3.0)]
 
 
+def test_rows_are_dealt_out_before_a_task_compares_them(bill, monkeypatch, capsys):
+    """So that no task holds all rows of the files it reads; a row with many copies still counts once."""
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 2)
+    rows = bill(*[_row(0, 2, 2.0)] * 5, _row(1, 3, 4.0), _row(1, 3, 4.0), _row(5, 6, 1.0))
+    found = intervals.double_billed_usage(rows)
+    assert [(r.rows, r.overlap_hours, r.excess_cost) for r in found.collect()] == [(2, 1.0, 1.0)]
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_sweep_equals_a_minute_by_minute_count():
     rng = random.Random(5)
     for _ in range(60):
