@@ -6,7 +6,7 @@ from ledgerlens.operators.credits import credit_name_or_blank, explode_credits
 from ledgerlens.operators.joins import null_safe_join
 from ledgerlens.operators.labels import label_pairs
 from ledgerlens.operators.ranking import by_cost, cost_order, top_k_per_group, top_rows
-from ledgerlens.operators.repeats import count_copies
+from ledgerlens.operators.repeats import count_copies, deal_groups
 from ledgerlens.operators.running import first_crossing
 
 __all__ = [
@@ -16,6 +16,7 @@ __all__ = [
     "cost_order",
     "count_copies",
     "credit_name_or_blank",
+    "deal_groups",
     "explode_credits",
     "first_crossing",
     "label_pairs",

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import as_money
-from ledgerlens.operators import cost_order, count_copies, first_crossing, null_safe_join, repeats, top_k_per_group
+from ledgerlens.operators import cost_order, count_copies, deal_groups, first_crossing, null_safe_join, repeats, top_k_per_group
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2025, 3, 1, 0, 0)
@@ -96,3 +96,15 @@ def test_copies_are_counted_by_tasks_that_hold_few_rows(spark, monkeypatch):
 
 def test_no_rows_have_no_copies(spark):
     assert count_copies(spark.createDataFrame([], "n int")).collect() == []
+
+
+def test_small_groups_stay_whole_and_large_ones_apart(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 40)
+    df = spark.createDataFrame([(n % 100,) for n in range(500)] + [(-1,)] * 11, "n int")
+    small, large = deal_groups(df, "n")
+    dealt = Counter((r.n, r.task) for r in small.withColumn("task", F.spark_partition_id()).collect())
+    assert sorted((n, rows) for (n, _), rows in dealt.items()) == [(n, 5) for n in range(100)]
+    assert len({task for _, task in dealt}) > 12
+    assert [r.n for r in large.collect()] == [-1] * 11
+    small, large = deal_groups(df.where("n < -1"), "n")
+    assert (small.count(), large) == (0, None)

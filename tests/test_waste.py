@@ -49,6 +49,27 @@ def test_rows_are_dealt_out_before_a_task_compares_them(bill, monkeypatch, capsy
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_resources_with_few_rows_are_shuffled_once(bill, monkeypatch, capsys):
+    """Only what was found is added up after one more shuffle."""
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 8)
+    intervals.double_billed_usage(bill(*[_row(start, start + 2, 2.0, project=(f"p{n}", "P")) for n in range(9) for start in (0, 1)])).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("REPARTITION_BY_NUM"), plan.count("ENSURE_REQUIREMENTS")) == (1, 1)
+
+
+def test_resources_with_few_and_with_many_rows_are_measured_alike(bill, monkeypatch):
+    """With and without copies, a project and labels; NULL and empty label lists are one resource of either size."""
+    few = [_row(0, 2, 2.0), _row(0, 2, 2.0), _row(1, 3, 4.0, labels=None)]
+    many = [{**row, "project": None, "labels": row["labels"] if "labels" in row else []} for row in few * 3]
+    rows = bill(*few, *many, _row(0, 1, 1.0, currency="EUR"))
+    expected = {("p", "[]", 2, 1.0, 1.0), (None, "[]", 2, 1.0, 1.0)}
+    for share in (100, 16, 1):  # both resources have few rows, one has, none has
+        monkeypatch.setattr(repeats, "ROWS_PER_TASK", share)
+        found = intervals.double_billed_usage(rows).collect()
+        assert len(found) == 2
+        assert {(r.project_id, r.labels, r.rows, r.overlap_hours, r.excess_cost) for r in found} == expected
+
+
 def test_sweep_equals_a_minute_by_minute_count():
     rng = random.Random(5)
     for _ in range(60):
