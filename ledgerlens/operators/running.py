streaming_cost_alerts: shuffle stored costs once for each micro-batch

Symptom: The stream wrote nine times as much shuffle data as it read: 807 MB for 90 MB of billing rows.
Evidence: Stored costs were shuffled by resource to find those to look at, then by resource and time to add them up again, then by resource for the running totals. The first micro-batch also compared its resources with themselves.
Fix: The running totals use the first of these shuffles, since every micro-batch stores its costs already added up by time. The first micro-batch skips the comparison, as there is nothing before it.
Effect: at 1 GB of input CPU 918 -> 666 s, shuffle 8.57 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.36 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 3685 -> 2298 s, shuffle 52.84 -> 24.73 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 8.18 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 955 -> 602 s, shuffle 8.57 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -18,6 +18,7 @@ def first_crossing(
     threshold: float,
     *,
     start: DataFrame | None = None,
+    summed: bool = False,
 ) -> DataFrame:
     """For each key, the earliest time at which the running total of ``amount_col`` exceeds ``threshold``.
 
@@ -29,6 +30,8 @@ def first_crossing(
 
     Rows are summed per key and time first, before and after the shuffle, so a
     key brings one row per distinct time to its window however many rows it has.
+    That takes a shuffle of its own, which ``summed`` leaves out for rows that
+    are few for each key and time already.
     """
     amount = F.coalesce(F.col(amount_col), zero()).alias("_amount")
     rows = df.where(F.col(time_col).isNotNull()).select(*keys, F.col(time_col).alias("_t"), amount)
@@ -36,7 +39,8 @@ def first_crossing(
         # A NULL time sorts first, so the start total is part of every later one.
         before = F.lit(None).cast(rows.schema["_t"].dataType).alias("_t")
         rows = rows.unionByName(start.select(*keys, before, F.col("_start").alias("_amount")))
-    steps = rows.groupBy(*keys, "_t").agg(F.sum("_amount").alias("_amount"))
+    steps = rows if summed else rows.groupBy(*keys, "_t").agg(F.sum("_amount").alias("_amount"))
+    # Rows of the same time are in each other's running total.
     running = steps.withColumn("_running", F.sum("_amount").over(Window.partitionBy(*keys).orderBy("_t")))
     crossed = running.where(F.col("_t").isNotNull() & (F.col("_running") > F.lit(threshold)))
     first = crossed.groupBy(*keys).agg(F.min(F.struct("_t", "_running")).alias("_first"))

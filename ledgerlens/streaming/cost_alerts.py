@@ -71,18 +71,24 @@ def alert_batch(batch: DataFrame, batch_id: int, work_dir: str, threshold: float
     """Take one micro-batch into the stored costs and write the alerts it raises."""
     spark, costs_root, alerts_root = batch.sparkSession, os.path.join(work_dir, "costs"), os.path.join(work_dir, "alerts")
     resource = F.struct(*KEYS).alias("resource")
-    month = F.when(is_valid_month("invoice_month"), F.col("invoice_month")).otherwise("other").alias("part")
-    added = resource_rows(batch.where("export_time IS NOT NULL")).groupBy(month, resource, "export_time").agg(F.sum("cost").alias("cost"))
+    month = F.when(is_valid_month("resource.invoice_month"), F.col("resource.invoice_month")).otherwise("other").alias("part")
+    sums = resource_rows(batch.where("export_time IS NOT NULL")).groupBy(resource, "export_time").agg(F.sum("cost").alias("cost"))
+    added = sums.select(month, "resource", "export_time", "cost")
     write_batch(added, costs_root, batch_id, "part")
 
     costs = read_batches(spark, costs_root, added.schema).where(F.col("batch") <= batch_id)
-    new = costs.where(F.col("batch") == batch_id)
-    # A few months at most, however many rows the batch has.
-    months = [row.part for row in new.select("part").distinct().collect()]
-    alerted = read_batches(spark, alerts_root, _STORED_DDL).where(F.col("batch") < batch_id).select(resource)
-    quiet = new.select("resource").distinct().join(alerted, "resource", "left_anti")
-    history = costs.where(F.col("part").isin(months)).join(quiet, "resource", "left_semi").select("resource.*", "export_time", "cost")
-    write_batch(first_crossing(history, KEYS, "export_time", "cost", threshold), alerts_root, batch_id)
+    history = costs
+    # The first batch is all there is, and nothing has alerted before it.
+    if batch_id > 0:
+        new = costs.where(F.col("batch") == batch_id)
+        # A few months at most, however many rows the batch has.
+        months = [row.part for row in new.select("part").distinct().collect()]
+        alerted = read_batches(spark, alerts_root, _STORED_DDL).where(F.col("batch") < batch_id).select(resource)
+        quiet = new.select("resource").distinct().join(alerted, "resource", "left_anti")
+        history = costs.where(F.col("part").isin(months)).join(quiet, "resource", "left_semi")
+    # One shuffle by resource does for the join and the running totals, as each batch was added up by time.
+    crossings = first_crossing(history, ["resource"], "export_time", "cost", threshold, summed=True)
+    write_batch(crossings.select("resource.*", "crossed_at", "total_at_crossing"), alerts_root, batch_id)
 
 
 def start_cost_alerts(

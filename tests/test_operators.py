@@ -48,6 +48,13 @@ def test_first_crossing_cases(spark):
     assert_same_rows(got, expected)
 
 
+def test_first_crossing_of_summed_rows_is_the_same(spark):
+    """Rows that share a time enter together, summed or not."""
+    df = spark.createDataFrame([(None, 1, 60.0), (None, 1, 60.0), (None, 2, 1.0), ("a", 2, 99.0), ("a", None, 50.0), ("a", 3, None), ("b", 5, 101.0), ("b", 5, -50.0)], "k string, t int, v double").withColumn("amount", as_money("v"))
+    found = [first_crossing(df, ["k"], "t", "amount", 100, summed=summed).withColumn("total_at_crossing", F.col("total_at_crossing").cast("double")).collect() for summed in (False, True)]
+    assert [list(map(tuple, rows)) for rows in found] == [[(None, 1, 120.0)]] * 2
+
+
 def test_first_crossing_with_carried_totals(spark):
     df = spark.createDataFrame([("A", _minutes(0), 30.0), ("B", _minutes(0), 30.0)], "k string, t timestamp, amount double")
     df = df.withColumn("amount", as_money("amount"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.billing import labels_json
 from ledgerlens.sources.billing import load_billing
 from ledgerlens.streaming import cost_alerts, service_totals
+from ledgerlens.streaming.updates import write_batch
 from tests.compare import assert_same_rows
 
 
@@ -102,3 +103,30 @@ def test_late_files_take_their_place_in_time(spark, scratch):
         got = cost_alerts.run_cost_alerts(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "work")).collect()
         assert len(got) == alerts
     assert (str(got[0].alert_time), got[0].total_at_alert) == ("2025-01-10 00:00:00", 110.0)
+
+
+def test_alerts_need_one_shuffle_of_all_costs(spark, bill, scratch, monkeypatch, capsys):
+    """In the first batch, and beside the resources of a later one, which are joined without a broadcast here."""
+    written = []
+    monkeypatch.setattr(cost_alerts, "write_batch", lambda rows, *where: (written.append(rows), write_batch(rows, *where)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch, joined in ((0, 0), (1, 2)):
+            cost_alerts.alert_batch(bill({"cost": 60.0}, {"cost": 30.0}), batch, scratch)
+            written[-1].explain()
+            assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1 + joined
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [row.total_at_alert for row in cost_alerts.read_alerts(spark, scratch).collect()] == [180.0]
+
+
+def test_odd_resources_alert_once_across_batches(spark, bill, scratch):
+    """Missing texts, a malformed month and a NULL cost; rows exported at one time enter together, and a repeated row counts again."""
+    odd = {"invoice": (None,), "service": (None, None), "sku": ("k", None), "labels": None, "cost": 60.0}
+    first = bill(odd, {**odd, "cost": None}, {"invoice": ("2025-6",), "cost": 70.0}, {"invoice": ("2025-6",), "cost": 70.0})
+    for batch, rows in enumerate((first, bill(odd, odd), first)):
+        cost_alerts.alert_batch(rows, batch, scratch)
+    alerts = cost_alerts.read_alerts(spark, scratch).collect()
+    assert {(r.invoice_month, r.service, r.sku, r.labels, r.total_at_alert) for r in alerts} == {(None, None, None, "[]", 180.0), ("2025-6", "Compute Engine", "Core", "[]", 140.0)}
+    assert len(alerts) == 2
